@@ -224,3 +224,20 @@ def report_documents(cases: DataFrame) -> DataFrame:
     return cases.filter(F.col("report_name").isNotNull() & F.col("report_text").isNotNull()).select(
         F.col("report_name").alias("name"), F.col("report_text").alias("text"), F.length("report_text").cast("int").alias("n_chars")
     )
+
+
+def extract_element_metadata(stored: DataFrame, cde: str = "cde", xml: str = "xml") -> DataFrame:
+    """Label and definition of each data element from its stored metadata XML.
+
+    Takes the last ``longName`` and ``preferredDefinition`` fields; elements
+    missing either are dropped.
+    """
+    label = F.xpath_string(F.col(xml), F.lit('(//field[@name="longName"])[last()]'))
+    definition = F.xpath_string(F.col(xml), F.lit('(//field[@name="preferredDefinition"])[last()]'))
+    out = stored.select(cde, label.alias("label"), definition.alias("definition"))
+    return out.filter((F.col("label") != "") & (F.col("definition") != ""))
+
+
+def enrich_data_elements(fields: DataFrame, elements: DataFrame, cde: str = "cde") -> DataFrame:
+    """Fields with the label and definition of their data element; fields without either are dropped."""
+    return fields.filter(F.col(cde).isNotNull()).join(elements, cde)
