@@ -117,3 +117,17 @@ def is_ascii(c: str | Column) -> Column:
 def is_number_text(c: str | Column) -> Column:
     """True when the trimmed text reads as a decimal number."""
     return F.coalesce(col_(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), F.lit(False))
+
+
+def computed_once(df, **cols: Column):
+    """Add columns that Spark evaluates once per row.
+
+    The optimizer inlines a column's expression into every place that uses
+    it, including inside lambdas of higher-order functions, so a costly
+    value (a parsed map, a regex result) referenced many times would be
+    recomputed each time. Emitting the values through a one-element
+    ``inline`` (a generator) makes them real row values that later
+    expressions read instead of recompute.
+    """
+    fields = [c.alias(name) for name, c in cols.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.functions.columns import html_escape, non_empty_lines, stem
+from clinspark.functions.columns import computed_once, html_escape, non_empty_lines, stem
 from clinspark.operators.terminology import first_evidence
 
 UNKNOWN_COLOR = "black"
@@ -99,15 +99,20 @@ def annotate_reports(cases: DataFrame, mentions: DataFrame, semantic_types: Data
     joined = reps.join(per, stem("report_name") == per["barcode"], "left")
     alternation = F.array_join(F.transform("_terms", lambda s: _quote(s["t"])), "|")
     pattern = F.concat(F.lit("(?U)(?<!\\w)(?:"), alternation, F.lit(")(?!\\w)"))
-    tips = F.map_from_entries(F.transform("_terms", lambda s: F.struct(s["t"], s["html"])))
-    pieces = F.split(F.col("report_text"), pattern, -1)
-    found = F.regexp_extract_all(F.col("report_text"), pattern, F.lit(0))
+    staged = computed_once(
+        joined,
+        _pattern=pattern,
+        _tips=F.map_from_entries(F.transform("_terms", lambda s: F.struct(s["t"], s["html"]))),
+    )
+    staged = computed_once(
+        staged,
+        _pieces=F.split(F.col("report_text"), F.col("_pattern"), -1),
+        _found=F.regexp_extract_all(F.col("report_text"), F.col("_pattern"), F.lit(0)),
+    )
     body_marked = F.array_join(
         F.transform(
-            pieces,
-            lambda p, i: F.concat(
-                html_escape(p), F.coalesce(F.element_at(tips, F.get(found, i)), F.lit(""))
-            ),
+            "_pieces",
+            lambda p, i: F.concat(html_escape(p), F.coalesce(F.element_at(F.col("_tips"), F.get(F.col("_found"), i)), F.lit(""))),
         ),
         "",
     )
@@ -127,7 +132,7 @@ def annotate_reports(cases: DataFrame, mentions: DataFrame, semantic_types: Data
         F.lit(", terms: "), F.coalesce("n_terms", F.lit(0)).cast("string"),
         F.lit("</p><ul class=\"legend\">"), legend, F.lit("</ul></body></html>"),
     )
-    return joined.select(
+    return staged.select(
         "doc_id", "report_name", F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"),
         n_lines.cast("int").alias("n_text_lines"), html.alias("html"),
     )

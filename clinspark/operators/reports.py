@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.functions.columns import is_calendar_date, trim_unicode
+from clinspark.functions.columns import computed_once, is_calendar_date, trim_unicode
 
 START, HEADER_END, END = "S_O_H", "E_O_H", "E_O_R"
 # Cut right after a line that is exactly E_O_R (the line break is consumed).
@@ -40,13 +40,13 @@ def cut_blocks(files: DataFrame, id_col: str = "file_id", text_col: str = "raw_t
     ``E_O_R``) and ``n_start``. ``E_O_R`` inside a longer line is body text.
     """
     pieces = F.filter(F.split(_lf(F.col(text_col)), _CUT_AFTER_END, -1), lambda p: p.rlike(r"\S"))
-    exploded = files.select(id_col, F.posexplode(pieces).alias("_pos", "piece"))
-    lines = F.split(F.col("piece"), "\n", -1)
+    piece_lines = F.transform(pieces, lambda p: F.split(p, "\n", -1))
+    exploded = files.select(id_col, F.posexplode(piece_lines).alias("_pos", "lines"))
     first_line = F.get(F.filter("lines", lambda x: x.rlike(r"\S")), 0)
     n_start = F.size(F.filter("lines", lambda x: x == START))
     last_line = F.get(F.col("lines"), F.size("lines") - 1)
     return (
-        exploded.select(id_col, (F.col("_pos") + 1).cast("int").alias("block_no"), lines.alias("lines"))
+        exploded.select(id_col, (F.col("_pos") + 1).cast("int").alias("block_no"), "lines")
         .withColumn("n_start", n_start.cast("int"))
         .withColumn(
             "accepted",
@@ -68,21 +68,18 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
     acc = blocks.filter("accepted")
     s = F.array_position("lines", START)  # 1-based
     n = F.size("lines")
-    names_line = F.element_at("lines", (s + 1).cast("int"))
-    values_line = F.element_at("lines", (s + 2).cast("int"))
     eoh = F.array_position("lines", HEADER_END)
-    parsed = acc.select(
-        "*",
-        F.transform(F.split(names_line, "\t", -1), _normalise_name).alias("_names"),
-        F.transform(F.split(values_line, "\t", -1), trim_unicode).alias("_values"),
-        (eoh > 0).alias("has_header_end"),
-        F.when(eoh > 0, F.array_join(F.slice("lines", (eoh + 1).cast("int"), (n - eoh - 1).cast("int")), "\n"))
+    located = computed_once(
+        acc,
+        _names=F.transform(F.split(F.element_at("lines", (s + 1).cast("int")), "\t", -1), _normalise_name),
+        _values=F.transform(F.split(F.element_at("lines", (s + 2).cast("int")), "\t", -1), trim_unicode),
+        has_header_end=eoh > 0,
+        rtext=F.when(eoh > 0, F.array_join(F.slice("lines", (eoh + 1).cast("int"), (n - eoh - 1).cast("int")), "\n"))
         .otherwise(
             F.when(
                 n - s - 3 > 0, F.array_join(F.slice("lines", (s + 3).cast("int"), (n - s - 3).cast("int")), "\n")
             ).otherwise(F.lit(""))
-        )
-        .alias("rtext"),
+        ),
     )
     entries = F.transform(
         "_names", lambda name, i: F.struct(name.alias("name"), F.coalesce(F.get(F.col("_values"), i), F.lit("")).alias("value"))
@@ -91,13 +88,13 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
         entries,
         lambda e, i: ~F.exists(F.slice("_names", i + 2, F.greatest(F.size("_names"), F.lit(1))), lambda x: x == e["name"]),
     )
-    return parsed.select(
-        *blocks.columns,
-        "has_header_end",
-        "rtext",
-        F.coalesce(F.map_from_entries(last_wins), F.create_map().cast("map<string,string>")).alias("headers"),
-        F.coalesce(F.size("_values") > F.size("_names"), F.lit(False)).alias("surplus"),
-    ).drop("lines", "accepted", "n_start")
+    parsed = computed_once(
+        located,
+        headers=F.coalesce(F.map_from_entries(last_wins), F.create_map().cast("map<string,string>")),
+        surplus=F.coalesce(F.size("_values") > F.size("_names"), F.lit(False)),
+    )
+    keep = [c for c in blocks.columns if c not in ("lines", "accepted", "n_start")]
+    return parsed.select(*keep, "has_header_end", "rtext", "headers", "surplus")
 
 
 def header(name: str) -> Column:
@@ -132,12 +129,11 @@ def validation_errors() -> Column:
 
 def with_validation(parsed: DataFrame) -> DataFrame:
     """Add ``errors`` and the defaulted ``subtype`` and ``facility`` ('unk' when absent)."""
-    return parsed.withColumns(
-        {
-            "errors": validation_errors(),
-            "subtype": F.when(has("subtype"), header("subtype")).otherwise(F.lit("unk")),
-            "facility": F.when(has("facility"), header("facility")).otherwise(F.lit("unk")),
-        }
+    return computed_once(
+        parsed,
+        errors=validation_errors(),
+        subtype=F.when(has("subtype"), header("subtype")).otherwise(F.lit("unk")),
+        facility=F.when(has("facility"), header("facility")).otherwise(F.lit("unk")),
     )
 
 
@@ -211,7 +207,8 @@ def audit_frame_markers(files: DataFrame, id_col: str = "file_id", text_col: str
     """
     lines = F.split(_lf(F.col(text_col)), "\n", -1)
     numbered = F.transform(lines, lambda l, i: F.struct((i + 1).alias("line_no"), l.alias("marker")))
-    markers = F.filter(numbered, lambda m: m["marker"].isin(START, END))
+    marked = computed_once(files.select(id_col, text_col), _m=F.filter(numbered, lambda m: m["marker"].isin(START, END)))
+    markers = F.col("_m")
     flagged = F.filter(
         F.transform(
             markers,
@@ -228,7 +225,7 @@ def audit_frame_markers(files: DataFrame, id_col: str = "file_id", text_col: str
         last["marker"] == START, F.array(F.struct(last["line_no"].alias("line_no"), F.lit("missing_end").alias("marker")))
     ).otherwise(F.array().cast("array<struct<line_no:int,marker:string>>"))
     found = F.concat(F.transform(flagged, lambda m: F.struct(m["line_no"], m["marker"])), tail)
-    return files.select(id_col, F.inline(found)).select(id_col, F.col("line_no").cast("int"), "marker")
+    return marked.select(id_col, F.inline(found)).select(id_col, F.col("line_no").cast("int"), "marker")
 
 
 def duplicate_reports(parsed: DataFrame, attribute: str = "checksum") -> DataFrame:

@@ -29,3 +29,44 @@ def test_matches_sql(spark, sf_dir, odd_dir, name, sql, json_cols, which):
     if name == "number_repeats":
         df = df.select("rec_seq", "record_id", "redcap_repeat_instrument", "redcap_repeat_instance")
     assert_same(df, duck_for(folder), sql, json_cols)
+
+
+def test_hand_worked_merge(spark):
+    from clinspark.operators import records
+
+    rows = [(1, "1", "lung", "I"), (2, "1", "colon", None), (3, "1", "lung", "I"), (4, "1", "lung", "II"), (5, "2", "skin", "I"),
+            (6, None, "bone", "NA")]
+    df = spark.createDataFrame(rows, "ord long, ID string, site string, stage string")
+    widths = {r.column_name: r.width for r in records.repeat_widths(df, "ID", "ord", ["site", "stage"]).collect()}
+    assert widths == {"site": 2, "stage": 3}
+    wide = records.merge_duplicates_wide(df, "ID", "ord", ["site", "stage"])
+    got = sorted((tuple(r) for r in wide.collect()), key=lambda r: (r[0] is None, r[0] or ""))
+    assert got == [
+        ("1", "colon", "lung", None, "I", "II"),
+        ("2", "skin", None, "I", None, None),
+        (None, "bone", None, "NA", None, None),
+    ]
+    first = records.number_repeats(df.filter("ID IS NOT NULL"), "ID", "ord").orderBy("ord").collect()
+    assert [(r.ord, r.redcap_repeat_instance) for r in first] == [(1, 1), (2, 2), (4, 3), (5, 1)]
+    clash = df.withColumn("site_1", df.site)
+    with pytest.raises(ValueError):
+        records.merge_duplicates_wide(clash, "ID", "ord", ["site", "stage"])
+
+
+def test_numbering_is_independent_of_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from clinspark.operators.ranking import number_within
+
+    base = spark.range(0, 20000).select(
+        (F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string"))).alias("k"),
+        (F.col("id") * 7).alias("pos"),
+    )
+    want = None
+    for parts in (1, 5, 13):
+        got = number_within(base.repartition(parts), ["k"], ["pos"], out="n", width=1000).orderBy("k", "pos").collect()
+        if want is None:
+            want = got
+            hot = [r.n for r in got if r.k == "hot"]
+            assert hot == list(range(1, len(hot) + 1))
+        assert got == want
