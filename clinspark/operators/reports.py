@@ -273,16 +273,21 @@ def edit_report_headers(parsed: DataFrame, changes: Mapping[str, str]) -> DataFr
     return parsed.select("file_id", "block_no", F.map_concat(kept, change_map).alias("headers"))
 
 
-def select_reports(parsed: DataFrame, wanted: Sequence[str], on: str = "checksum") -> DataFrame:
+def select_reports(parsed: DataFrame, wanted: Sequence[str] | DataFrame, on: str = "checksum") -> DataFrame:
     """Reports whose attribute equals a member of the caller's request set.
 
-    The request set is a semi-join side; it is broadcast only when the
-    caller's list is small, otherwise Spark shuffles it like any table.
+    ``wanted`` is a list of strings or a one-column DataFrame. It is only a
+    semi-join side, so repeated members never repeat a report. A list is
+    broadcast when it is short; a DataFrame is left to adaptive execution,
+    which broadcasts it at run time only when its measured size is small.
     """
-    spark = parsed.sparkSession
-    req = spark.createDataFrame([(w,) for w in dict.fromkeys(wanted)], "v string")
-    if len(wanted) <= 100_000:
-        req = F.broadcast(req)
+    if isinstance(wanted, DataFrame):
+        req = wanted.select(wanted.columns[0]).toDF("v")
+    else:
+        members = list(dict.fromkeys(wanted))
+        req = parsed.sparkSession.createDataFrame([(w,) for w in members], "v string")
+        if len(members) <= 100_000:
+            req = F.broadcast(req)
     keyed = parsed.withColumn("_v", header(on))
     hit = keyed.join(req, keyed["_v"] == req["v"], "left_semi")
     return hit.select("file_id", "block_no", header("checksum").alias("checksum"), header("reportid").alias("report_id"))

@@ -101,17 +101,16 @@ def select_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports whose checksum is in a request set.
 
     The request set here is every checksum that starts with 'SP' together
-    with one value no report holds, read from the same files, so the job
-    runs over the whole table.
+    with one value no report holds, derived from the same files by Spark,
+    so the job runs over the whole table and nothing passes through the
+    driver.
     """
     parsed = _parsed(spark, data_dir)
-    wanted = [
-        r[0]
-        for r in parsed.select(reports.header("checksum").alias("c"))
-        .filter(F.col("c").startswith("SP"))
-        .distinct()
-        .collect()
-    ] + ["NO-SUCH-CHECKSUM"]
+    wanted = (
+        parsed.select(reports.header("checksum").alias("v"))
+        .filter(F.col("v").startswith("SP"))
+        .unionByName(spark.createDataFrame([("NO-SUCH-CHECKSUM",)], "v string"))
+    )
     return reports.select_reports(parsed, wanted, on="checksum")
 
 

@@ -130,11 +130,22 @@ def write_documents(
 
 
 def read_manifest_files(spark: SparkSession, manifest: str, root: str, name_col: int = 1) -> DataFrame:
-    """Files named in a TSV manifest's second column that contain '.xml', with load status."""
+    """Files named in a TSV manifest's second column that contain '.xml', with load status.
+
+    A manifest name is a relative path (``dir/file``). Each file found under
+    ``root`` is keyed by every trailing run of its path segments (a path of
+    depth d gives d keys), so matching a name to the file whose path ends
+    with ``/<name>`` is an equi-join, never a nested-loop comparison.
+    """
     m = spark.read.csv(manifest, sep="\t", header=True)
     names = m.select(F.col(m.columns[name_col]).alias("name")).filter(F.col("name").contains(".xml"))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select(
-        F.col("path"), F.decode("content", "UTF-8").alias("xml")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    files = listing.select(F.col("path"), F.decode("content", "UTF-8").alias("xml"))
+    parts = F.split(F.col("path"), "/")
+    n = F.size(parts)
+    suffixes = F.transform(
+        F.sequence(F.lit(1), n - 1), lambda k: F.array_join(F.slice(parts, n - k + 1, k), "/")
     )
-    joined = names.join(files, F.col("path").endswith(F.concat(F.lit("/"), F.col("name"))), "left")
-    return joined.select("name", "xml", F.when(F.col("xml").isNull(), "missing").otherwise("loaded").alias("status"))
+    keys = files.select("path", F.explode(suffixes).alias("name"))
+    found = names.join(keys, "name", "left").join(files, "path", "left")
+    return found.select("name", "xml", F.when(F.col("xml").isNull(), "missing").otherwise("loaded").alias("status"))

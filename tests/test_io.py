@@ -116,3 +116,23 @@ def test_framed_writer_round_trip(spark, sf_dir):
     assert a.count() == b.count()
     assert a.select(F.to_json(F.map_entries(F.map_from_entries(F.array_sort(F.map_entries("headers"))))).alias("h"), "rtext") \
         .exceptAll(b.select(F.to_json(F.map_entries(F.map_from_entries(F.array_sort(F.map_entries("headers"))))).alias("h"), "rtext")).count() == 0
+
+
+def test_manifest_names_match_files_by_trailing_path(spark):
+    d = _tmp()
+    os.makedirs(os.path.join(d, "ov", "nationwide"))
+    os.makedirs(os.path.join(d, "brca"))
+    with open(os.path.join(d, "ov", "nationwide", "p1.xml"), "w") as f:
+        f.write("<a>1</a>")
+    with open(os.path.join(d, "brca", "p2.xml"), "w") as f:
+        f.write("<a>2</a>")
+    manifest = os.path.join(_tmp(), "manifest.tsv")
+    with open(manifest, "w") as f:
+        f.write("id\tfilename\n1\tnationwide/p1.xml\n2\tbrca/p2.xml\n3\tbrca/gone.xml\n4\tbrca/p2.pdf\n5\tp1.xml\n")
+    got = {r.name: (r.status, r.xml) for r in files.read_manifest_files(spark, manifest, d).collect()}
+    assert got == {
+        "nationwide/p1.xml": ("loaded", "<a>1</a>"),
+        "brca/p2.xml": ("loaded", "<a>2</a>"),
+        "brca/gone.xml": ("missing", None),
+        "p1.xml": ("loaded", "<a>1</a>"),
+    }

@@ -109,3 +109,16 @@ def test_hand_worked_block(spark):
     dt = ops.report_datetime(parsed).first()
     assert (str(dt.date), dt.time) == ("2016-02-29", "09:30:00")
     assert ops.infer_record_type(parsed).first().inferred == "SP"
+
+
+def test_select_and_filter(spark, folder):
+    rows = ref.report_rows(_files(folder))
+    sp = {h["checksum"] for _, _, h, *_ in rows if h.get("checksum", "").startswith("SP")}
+    want = [(f, b, h.get("checksum"), h.get("reportid")) for f, b, h, *_ in rows if h.get("checksum") in sp]
+    _same(reports.select_reports(spark, folder), want)
+    parsed = ops.parse_blocks(ops.cut_blocks(spark.read.parquet(f"{folder}/report_files.parquet")))
+    listed = sorted(sp)[:3] + sorted(sp)[:1] + ["NOT-THERE"]
+    want_listed = [(f, b, h.get("checksum"), h.get("reportid")) for f, b, h, *_ in rows if h.get("checksum") in listed]
+    _same(ops.select_reports(parsed, listed), want_listed)
+    want_sp = [(f, b, h.get("reportid"), h.get("recordtype")) for f, b, h, *_ in rows if h.get("recordtype") == "SP"]
+    _same(reports.filter_documents(spark, folder), want_sp)
