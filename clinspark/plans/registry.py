@@ -156,12 +156,15 @@ SELECT column_name, CAST(max(n) AS INT) AS width FROM w GROUP BY 1
 
 NUMBER_REPEATS_SQL = """
 WITH d AS (
-  SELECT min(rec_seq) AS rec_seq, subj_id
+  SELECT min(rec_seq) AS rec_seq, subj_id, study_id, age, sex, race, primary_site, site_desc, histology, stage,
+         grade, laterality, dx_date, contact_date, dx_code, cui_set, comments, source_file, received_at
   FROM abstracts
   GROUP BY subj_id, study_id, age, sex, race, primary_site, site_desc, histology, stage, grade,
            laterality, dx_date, contact_date, dx_code, cui_set, comments, source_file, received_at)
-SELECT rec_seq, subj_id AS record_id, 'abstract' AS redcap_repeat_instrument,
-       CAST(row_number() OVER (PARTITION BY subj_id ORDER BY rec_seq) AS INT) AS redcap_repeat_instance
+SELECT subj_id AS record_id, 'abstract' AS redcap_repeat_instrument,
+       CAST(row_number() OVER (PARTITION BY subj_id ORDER BY rec_seq) AS INT) AS redcap_repeat_instance,
+       rec_seq, study_id, age, sex, race, primary_site, site_desc, histology, stage, grade, laterality,
+       dx_date, contact_date, dx_code, cui_set, comments, source_file, received_at
 FROM d WHERE subj_id IS NOT NULL
 """
 

@@ -26,8 +26,6 @@ CASES = [
 def test_matches_sql(spark, sf_dir, odd_dir, name, sql, json_cols, which):
     folder = sf_dir if which == "sf" else odd_dir
     df = getattr(registry, name)(spark, folder)
-    if name == "number_repeats":
-        df = df.select("rec_seq", "record_id", "redcap_repeat_instrument", "redcap_repeat_instance")
     assert_same(df, duck_for(folder), sql, json_cols)
 
 
@@ -70,3 +68,20 @@ def test_numbering_is_independent_of_partitioning(spark):
             hot = [r.n for r in got if r.k == "hot"]
             assert hot == list(range(1, len(hot) + 1))
         assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_approx_distinct_within_bound(spark, sf_dir, odd_dir, which):
+    folder = sf_dir if which == "sf" else odd_dir
+    got = {r.column_name: (r["count"], r.approx_distinct) for r in registry.approx_distinct_profile(spark, folder).collect()}
+    con = duck_for(folder)
+    cols = [c for c, t in con.execute("SELECT column_name, column_type FROM (DESCRIBE abstracts)").fetchall() if t == "VARCHAR"]
+    assert set(got) == set(cols)
+    for c in cols:
+        n, exact = con.execute(f"SELECT count({c}), count(DISTINCT {c}) FROM abstracts").fetchone()
+        count, approx = got[c]
+        assert count == n, c
+        if exact < 100:
+            assert approx == exact, c
+        else:
+            assert abs(approx - exact) <= 0.05 * exact, (c, approx, exact)
