@@ -48,13 +48,14 @@ class Study:
     def patients(self) -> DataFrame:
         return warehouse.patient_dimension(self.extract, PROJECT, LOAD_TS)
 
-    def resolved_cells(self) -> DataFrame:
+    def resolved_cells(self, nodes: DataFrame | None = None) -> DataFrame:
         cells = warehouse.extract_cells(self.extract, self.columns, self.numeric)
-        return warehouse.resolve_concepts(cells, warehouse.concept_keys(self.nodes()), self.mapping)
+        keys = warehouse.concept_keys(self.nodes() if nodes is None else nodes)
+        return warehouse.resolve_concepts(cells, keys, self.mapping)
 
-    def facts(self) -> DataFrame:
+    def facts(self, nodes: DataFrame | None = None) -> DataFrame:
         resolved = warehouse.resolve_patients(self.extract, self.patients(), PROJECT)
-        return warehouse.observation_facts(self.resolved_cells(), resolved, PROJECT)
+        return warehouse.observation_facts(self.resolved_cells(nodes), resolved, PROJECT)
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +126,15 @@ def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     st = Study(spark, data_dir)
     out_dir = out_dir or warehouse_dir(spark)
-    nodes = st.nodes()
+    # The nodes feed the ontology, the concept table and the concept keys of
+    # the facts; a reliable checkpoint (in the session's checkpoint
+    # directory) computes them once and survives lost executors.
+    nodes = st.nodes().checkpoint(eager=True)
     tables = {
         "ontology": warehouse.ontology_table(nodes, PROJECT, LOAD_TS),
         "concept_dimension": warehouse.concept_dimension(nodes, PROJECT, LOAD_TS),
         "patient_dimension": st.patients(),
-        "observation_fact": st.facts(),
+        "observation_fact": st.facts(nodes),
     }
     parts = []
     for name, df in tables.items():
