@@ -122,12 +122,18 @@ def widen_merged(
 
 
 def merge_duplicates_wide(
-    df: DataFrame, key: str, ord: str, columns: Sequence[str], widths: Mapping[str, int] | None = None
+    df: DataFrame,
+    key: str,
+    ord: str,
+    columns: Sequence[str],
+    widths: Mapping[str, int] | None = None,
+    max_width: int = 10_000,
 ) -> DataFrame:
     """Flagship merge, wide form: one row per key, then the unmerged null-key rows."""
     if widths is None:
         widths = {r["column_name"]: r["width"] for r in repeat_widths(df, key, ord, columns).collect()}
-    wide = widen_merged(merge_long(df, key, ord, columns), key, columns, widths, existing=df.columns)
+    merged = merge_long(df, key, ord, columns)
+    wide = widen_merged(merged, key, columns, widths, existing=df.columns, max_width=max_width)
     loose = df.filter(F.col(key).isNull()).select(key, *[F.col(c).cast("string") for c in columns])
     return wide.unionByName(loose, allowMissingColumns=True)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clinspark.functions.columns import strip_non_ascii as strip_col
 from clinspark.operators import clinical_xml as cx
 from clinspark.operators import records
+from clinspark.sources.files import write_delimited
 from clinspark.sources.tables import read_table
 
 
@@ -50,6 +51,32 @@ def attach_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return cx.attach_reports(patients, cases).select("doc_id", "barcode", "report_name")
 
 
+def write_cohort_files(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write one wide delimited file set per disease and return the manifest entries that failed to load.
+
+    ``<out_dir>/<disease>`` has SSN first, one column per field found in
+    that disease's documents (sorted by name) and the disease as ``tag``
+    last. The flattened fields are checkpointed once, so the documents are
+    parsed once for all diseases. The field lists brought to the driver
+    are element names, bounded by the XML schema, not by the number of
+    documents.
+    """
+    cases = _cases(spark, data_dir).filter(F.col("manifest_name").contains(".xml"))
+    fields = cx.flatten_clinical_xml(cases).checkpoint(eager=True)
+    export = cx.cohort_export(cx.pivot_fields(fields), cases)
+    by_disease: dict[str, list[str]] = {}
+    for r in export.select("cohort_tag", "field").distinct().collect():
+        by_disease.setdefault(r["cohort_tag"], []).append(r["field"])
+    for disease, names in sorted(by_disease.items()):
+        names = sorted(names)
+        clash = {"SSN", "tag"} & set(names)
+        if clash:
+            raise ValueError(f"fields {sorted(clash)} of {disease!r} clash with the export's own columns")
+        wide = export.filter(F.col("cohort_tag") == disease).groupBy("SSN").pivot("field", names).agg(F.first("value"))
+        write_delimited(wide.select("SSN", *names, F.lit(disease).alias("tag")), f"{out_dir}/{disease}")
+    return cx.load_status(cases, fields).filter(F.col("status") != "loaded")
+
+
 def observation_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """HL7 OBX segments, one per non-empty report line."""
     return cx.observation_segments(_cases(spark, data_dir))

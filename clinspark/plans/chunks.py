@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinspark.operators import chunks
 from clinspark.sources.tables import read_table
@@ -18,6 +19,26 @@ def assemble_epic_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.frame_runs(assemble_reports(spark, data_dir))
 
 
+def write_framed_runs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the framed reports of each input file under ``<out_dir>/file_name=<name>/``, runs in order.
+
+    Rows are range-partitioned on (file, run) and sorted within each task,
+    so a large file is written by several tasks and reading a folder's part
+    files in name order gives its runs in order.
+    """
+    framed = assemble_epic_reports_job(spark, data_dir)
+    # Each framed report ends with a line break, which the text writer adds back.
+    value = F.regexp_replace(F.col("framed"), "\n$", "")
+    (
+        framed.repartitionByRange("file_name", "run_no")
+        .sortWithinPartitions("file_name", "run_no")
+        .select("file_name", value.alias("value"))
+        .write.mode("overwrite")
+        .partitionBy("file_name")
+        .text(out_dir)
+    )
+
+
 _RUNS = """
   o AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY chunk_no)
                   - row_number() OVER (PARTITION BY file_name, medipac_mrn ORDER BY chunk_no) AS island

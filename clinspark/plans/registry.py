@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinspark.functions.columns import format_icd9 as format_icd9_col
 from clinspark.operators import profile, records
+from clinspark.sources.files import write_delimited
 from clinspark.sources.tables import read_table
 
 KEY = "subj_id"
@@ -57,6 +58,22 @@ def merged_records_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.merge_duplicates_wide(df, KEY, ORD, merged_columns(df))
 
 
+def write_merged_file(spark: SparkSession, data_dir: str, out_dir: str, max_width: int = 10_000) -> DataFrame:
+    """Write the merged extract as delimited text and return the duplicate-key counts.
+
+    One line per subject with columns ``c, c_1, ...`` widened to each
+    column's largest slot, then the rows with a null subject unmerged.
+    Fails when a generated column name already exists or a column needs
+    more than ``max_width`` slots; the long form has no such limit.
+    """
+    df = abstracts(spark, data_dir)
+    cols = merged_columns(df)
+    widths = {r["column_name"]: r["width"] for r in records.repeat_widths(df, KEY, ORD, cols).collect()}
+    wide = records.merge_duplicates_wide(df, KEY, ORD, cols, widths=widths, max_width=max_width)
+    write_delimited(wide, out_dir)
+    return records.duplicate_key_summary(df, KEY, ORD)
+
+
 def number_repeats(spark: SparkSession, data_dir: str, form: str = "abstract") -> DataFrame:
     """Abstract rows as numbered repeat instances of one import form."""
     return records.number_repeats(abstracts(spark, data_dir), KEY, ORD, form=form)

@@ -135,3 +135,30 @@ def filter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report documents whose record type is SP."""
     out = reports.filter_documents(documents(spark, data_dir), "rtype", ["SP"])
     return out.select("file_id", "block_no", "report_id", "rtype")
+
+
+def write_report_json(spark: SparkSession, data_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
+    """Write report documents as JSON and quarantine rejected blocks; return row counts per output.
+
+    ``<out_dir>/documents`` holds one JSON object per accepted report (null
+    fields omitted). ``<out_dir>/quarantine`` holds every block whose
+    markers do not balance, with its file, position and text, so nothing
+    read is lost silently. In strict mode the run fails before writing when
+    any report has validation errors.
+    """
+    files = _files(spark, data_dir)
+    blocks = reports.cut_blocks(files)
+    docs = reports.report_documents(reports.parse_blocks(blocks))
+    if strict:
+        reports.raise_on_errors(docs)
+    rejected = blocks.filter(~F.col("accepted")).select(
+        "file_id", "block_no", "n_start", F.array_join("lines", "\n").alias("text")
+    )
+    docs_path, quarantine_path = f"{out_dir}/documents", f"{out_dir}/quarantine"
+    docs.write.mode("overwrite").json(docs_path)
+    rejected.write.mode("overwrite").json(quarantine_path)
+    counts = [
+        spark.read.schema(df.schema).json(path).groupBy().count().select(F.lit(name).alias("output"), F.col("count").alias("rows"))
+        for name, df, path in (("documents", docs, docs_path), ("quarantine", rejected, quarantine_path))
+    ]
+    return counts[0].unionByName(counts[1])

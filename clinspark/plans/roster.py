@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinspark.operators import records, roster
+from clinspark.sources.files import write_delimited
 from clinspark.sources.tables import read_table
 
 ORD = "row_no"
@@ -62,6 +63,20 @@ def reconcile_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.reconcile(master, incoming, ORD)
 
 
+def write_roster_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the returning-patient list, the master additions and the import rows as delimited files.
+
+    Additions are globally sorted by study id (a range-partitioned sort, so
+    part files in name order hold ascending ids); each output is a folder of
+    part files under ``out_dir``.
+    """
+    master, incoming = _sides(spark, data_dir)
+    enrolled = roster.enrol_new_patients(master, incoming)
+    write_delimited(roster.match_roster(master, incoming, ORD), f"{out_dir}/returning")
+    write_delimited(roster.master_additions(enrolled, incoming, ORD).orderBy("study_id"), f"{out_dir}/master_additions")
+    write_delimited(enrolled, f"{out_dir}/import")
+
+
 def pad_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master record numbers left-padded with zeros to nine characters."""
     master, _ = roster.split_roster(read_table(spark, data_dir, "roster_rows"))

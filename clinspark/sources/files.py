@@ -72,13 +72,18 @@ def read_json_envelope(
     array_path: str = "ingest_data.gmeta",
     id_field: str = "subject",
     multiline: bool = True,
+    schema=None,
 ) -> DataFrame:
     """One row per entry of each envelope's array, keyed by ``id_field``; the entry kept as JSON.
 
     ``multiline`` reads one (possibly pretty-printed) envelope per file;
-    without it every line is an envelope.
+    without it every line is an envelope and large files split across
+    tasks. A ``schema`` skips the inference pass over the input.
     """
-    raw = spark.read.option("multiLine", multiline).option("pathGlobFilter", "*.json").json(path)
+    reader = spark.read.option("multiLine", multiline).option("pathGlobFilter", "*.json")
+    if schema is not None:
+        reader = reader.schema(schema)
+    raw = reader.json(path)
     entries = raw.select(F.explode(F.col(array_path)).alias("e"))
     return entries.select(F.col(f"e.{id_field}").cast("string").alias(id_field), F.to_json("e").alias("entry"))
 
