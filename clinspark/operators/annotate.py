@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinspark.functions.columns import computed_once, html_escape, non_empty_lines, stem
+from clinspark.operators.joins import broadcast_if_small
 from clinspark.operators.terminology import first_evidence
 
 UNKNOWN_COLOR = "black"
@@ -23,8 +24,9 @@ def first_mentions(mentions: DataFrame) -> DataFrame:
 def enrich_mentions(mentions: DataFrame, semantic_types: DataFrame) -> DataFrame:
     """First evidence's concept, name and type, with the type's name and colour ('black' when unknown)."""
     ev = first_evidence(mentions)
-    # The semantic type vocabulary is a short fixed list, so it is broadcast.
-    types = F.broadcast(semantic_types.select(F.col("code").alias("stype"), F.col("name").alias("type_name"), "color"))
+    # The semantic type vocabulary is a short list; broadcasting it keeps a
+    # type shared by many mentions from landing in one shuffle task.
+    types = broadcast_if_small(semantic_types.select(F.col("code").alias("stype"), F.col("name").alias("type_name"), "color"))
     out = ev.join(types, "stype", "left")
     return out.select(
         "mention_no",
