@@ -9,6 +9,7 @@ from clinspark.functions.columns import strip_non_ascii as strip_col
 from clinspark.operators import clinical_xml as cx
 from clinspark.operators import records
 from clinspark.sources.files import write_delimited
+from clinspark.sources.scratch import checkpoint_root
 from clinspark.sources.tables import read_table
 
 
@@ -62,6 +63,7 @@ def write_cohort_files(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     documents.
     """
     cases = _cases(spark, data_dir).filter(F.col("manifest_name").contains(".xml"))
+    checkpoint_root(spark)
     fields = cx.flatten_clinical_xml(cases).checkpoint(eager=True)
     export = cx.cohort_export(cx.pivot_fields(fields), cases)
     by_disease: dict[str, list[str]] = {}

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinspark.sources.scratch import shared_dir
 from clinspark.streaming import index_stream
 
 
@@ -18,7 +19,7 @@ def report_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     once more to show that a restart adds nothing, and returns what the
     sink holds.
     """
-    run = index_stream.shared_dir(spark, f"index-stream-{uuid.uuid4().hex}")
+    run = shared_dir(spark, f"index-stream-{uuid.uuid4().hex}")
     sink, checkpoint = os.path.join(run, "actions"), os.path.join(run, "checkpoint")
     for _ in range(2):
         index_stream.run_index_load(spark, data_dir, sink, checkpoint, glob="report_files.parquet")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clinspark.operators import terminology, warehouse
 from clinspark.plans.concepts import DESCRIPTION_MARKER
+from clinspark.sources.scratch import checkpoint_root, shared_dir
 from clinspark.sources.tables import read_table
 
 PROJECT = "DEMO"
@@ -113,8 +114,7 @@ def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_dir(spark: SparkSession) -> str:
     """A fresh folder under the session's checkpoint directory (shared storage on a cluster)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(base, f"star-{uuid.uuid4().hex}")
+    return shared_dir(spark, f"star-{uuid.uuid4().hex}")
 
 
 def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,6 +129,7 @@ def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     # The nodes feed the ontology, the concept table and the concept keys of
     # the facts; a reliable checkpoint (in the session's checkpoint
     # directory) computes them once and survives lost executors.
+    checkpoint_root(spark)
     nodes = st.nodes().checkpoint(eager=True)
     tables = {
         "ontology": warehouse.ontology_table(nodes, PROJECT, LOAD_TS),

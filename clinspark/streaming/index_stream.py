@@ -9,9 +9,6 @@ commit log keeps every action exactly once.
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -22,14 +19,6 @@ REPORT_FILE_SCHEMA = StructType(
 )
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the session's checkpoint directory; a fresh local one only when none is set."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="clinspark-")
-    return os.path.join(base, name)
-
-
 def actions_stream(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None, glob: str | None = None
 ) -> DataFrame:
