@@ -148,6 +148,25 @@ def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return out
 
 
+def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append patient and fact rows to warehouse tables, then scan the facts back with projection and predicate.
+
+    The tables are Parquet folders under ``out_dir`` (default: a new folder
+    under the session's checkpoint folder). Facts are partitioned by value
+    type, so the scan's predicate prunes whole folders and its projection
+    reads four columns. Returns the numeric facts as stored. For a
+    relational database every executor can reach, use
+    ``clinspark.sources.jdbc`` with the same tables.
+    """
+    st = Study(spark, data_dir)
+    out_dir = out_dir or warehouse_dir(spark)
+    patients_path, facts_path = os.path.join(out_dir, "patient_dimension"), os.path.join(out_dir, "observation_fact")
+    st.patients().write.mode("append").parquet(patients_path)
+    st.facts().write.mode("append").partitionBy("valtype_cd").parquet(facts_path)
+    facts = spark.read.parquet(facts_path)
+    return facts.filter(F.col("valtype_cd") == "N").select("rec_seq", "patient_num", "concept_cd", "nval_num")
+
+
 _COLS = """
   cols AS (SELECT * FROM (VALUES ('SUBJ_ID',1),('STUDY_ID',2),('AGE',3),('SEX',4),('RACE',5),('PRIMARY_SITE',6),
            ('SITE_DESC',7),('HISTOLOGY',8),('STAGE',9),('GRADE',10),('LATERALITY',11),('DX_DATE',12),

@@ -1,3 +1,6 @@
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +91,14 @@ def test_hand_worked_star(spark):
     facts = ops.observation_facts(resolved, ops.resolve_patients(extract, patients, "DEMO"), "DEMO")
     assert facts.count() == 5
     assert facts.filter("column_name = 'AGE' AND nval_num = 0").count() == 1
+
+
+def test_load_warehouse_scans_back_what_was_appended(spark, odd_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="clinspark-wh-"), "wh")
+    got = warehouse.load_warehouse(spark, odd_dir, out)
+    want = warehouse.observation_facts(spark, odd_dir).filter("valtype_cd = 'N'").select(*got.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(valtype_cd" in plan and "ReadSchema: struct<rec_seq:bigint,patient_num:bigint,concept_cd:string,nval_num:double>" in plan
+    warehouse.load_warehouse(spark, odd_dir, out)
+    assert spark.read.parquet(os.path.join(out, "patient_dimension")).count() == 2 * warehouse.patient_dimension(spark, odd_dir).count()
