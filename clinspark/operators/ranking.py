@@ -10,8 +10,8 @@ compute the same numbers in two levels:
    holds at most ``width`` rows of a group when positions are unique);
 2. a window over ``(group, bucket)`` numbers rows inside the bucket, so no
    window partition is larger than one bucket;
-3. totals per ``(group, bucket)`` (an aggregate, combined map-side) and a
-   running sum over the buckets of each group give every bucket its offset;
+3. totals per ``(group, bucket)`` (taken in the same window partitions) and
+   a running sum over the buckets of each group give every bucket its offset;
    that table has one row per bucket, and is joined back on
    ``(group, bucket)``.
 
@@ -53,12 +53,16 @@ def running_within(
     order = list(order)
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     b = df.withColumn("_bk", _bucket(order, bucket, width)).withColumn("_w", w)
-    in_bucket = Window.partitionBy(*keys, "_bk").orderBy(*[F.col(c) for c in order])
+    bucket_rows = Window.partitionBy(*keys, "_bk")
+    in_bucket = bucket_rows.orderBy(*[F.col(c) for c in order])
     if weight is None:
         local = b.withColumn("_loc", F.row_number().over(in_bucket).cast("long"))
     else:
         local = b.withColumn("_loc", F.sum("_w").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    totals = b.groupBy(*keys, "_bk").agg(F.sum("_w").alias("_n"))
+    # Bucket totals come from the same window partitions, so the input is
+    # evaluated once and the aggregate below needs no shuffle of its own.
+    local = local.withColumn("_bn", F.sum("_w").over(bucket_rows))
+    totals = local.groupBy(*keys, "_bk").agg(F.max("_bn").alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     names = {k: f"_k{i}" for i, k in enumerate(keys + ["_bk"])}
     offsets = totals.select(
