@@ -1,11 +1,12 @@
 """Report texts exported in chunks: rebuild one report per run of chunks.
 
 A run is a maximal sequence of consecutive chunks (in file order) sharing a
-record number; a number that returns later starts a new run. Runs are found
-with the gaps-and-islands rule: a row's position in its file minus its
-position among the file's rows of the same number is constant along a run.
-Both positions come from :func:`number_within`, so neither a very large
-file nor a very frequent record number is numbered inside one task.
+record number; a number that returns later starts a new run. A chunk starts
+a run when the previous chunk of its file has another number (or there is
+none); the running count of starts along the file is then both the run's
+number and its grouping key. Both steps work in buckets of the position
+(:mod:`clinspark.operators.ranking`), so neither a very large file nor a very
+frequent record number is handled inside one task.
 """
 
 from __future__ import annotations
@@ -13,29 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.operators.ranking import number_within
+from clinspark.operators.ranking import DEFAULT_WIDTH, previous_within, running_within
 from clinspark.operators.reports import frame_pipe
 
 
 def assemble_reports(
-    chunks: DataFrame, within: str = "file_name", key: str = "medipac_mrn", text: str = "note_text", ord: str = "chunk_no"
+    chunks: DataFrame,
+    within: str = "file_name",
+    key: str = "medipac_mrn",
+    text: str = "note_text",
+    ord: str = "chunk_no",
+    width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
     """One row per run: run_no, key, first and last position, chunk count and the joined text.
 
     The text joins the run's chunks in order with no separator, null as ''.
-    A null key forms runs like any other value.
+    A null key forms runs like any other value. ``width`` is the bucket
+    width of the position used by the window steps.
     """
     rows = chunks.select(within, key, ord, F.coalesce(F.col(text), F.lit("")).alias("_t"))
-    in_file = number_within(rows, [within], [ord], out="_p")
-    in_key = number_within(in_file, [within, key], [ord], out="_q")
-    runs = in_key.groupBy(within, key, (F.col("_p") - F.col("_q")).alias("_island")).agg(
+    prev = previous_within(rows, [within], [ord], [key], width=width)
+    starts = (~F.col("_has_prev") | ~F.col(key).eqNullSafe(F.col(f"_prev_{key}"))).cast("long")
+    numbered = running_within(prev.withColumn("_s", starts), [within], [ord], "run_no", weight=F.col("_s"), width=width)
+    runs = numbered.groupBy(within, F.col("run_no").cast("int").alias("run_no")).agg(
+        F.min_by(key, ord).alias(key),
         F.min(ord).alias("first_chunk"),
         F.max(ord).alias("last_chunk"),
         F.count(F.lit(1)).cast("int").alias("n_chunks"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(F.col(ord), F.col("_t")))), lambda s: s["_t"]), "").alias("text"),
     )
-    numbered = number_within(runs, [within], ["first_chunk"], out="run_no")
-    return numbered.select(within, "run_no", key, "first_chunk", "last_chunk", "n_chunks", "text")
+    return runs.select(within, "run_no", key, "first_chunk", "last_chunk", "n_chunks", "text")
 
 
 def frame_runs(runs: DataFrame, within: str = "file_name", key: str = "medipac_mrn") -> DataFrame:

@@ -105,3 +105,38 @@ def dense_first_seen(
     firsts = df.groupBy(*keys, value).agg(F.min(order).alias("_first_seen"))
     numbered = number_within(firsts, keys, ["_first_seen"], out="_k", width=width)
     return numbered.select(*keys, value, "_first_seen", (F.col("_k") - 1).alias(out))
+
+
+def previous_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    bucket: Column | None = None,
+    width: int = DEFAULT_WIDTH,
+) -> DataFrame:
+    """Add ``_has_prev`` and ``_prev_<c>`` for each of ``cols``: the previous row within ``keys`` along ``order``.
+
+    ``lag`` runs inside buckets; the first row of a bucket takes the last
+    row of the nearest earlier bucket of its group, found from one row per
+    bucket. No window partition is larger than one bucket.
+    """
+    keys = list(keys)
+    order = list(order)
+    b = df.withColumn("_bk", _bucket(order, bucket, width))
+    in_bucket = Window.partitionBy(*keys, "_bk").orderBy(*[F.col(c) for c in order])
+    local = b.withColumn("_first_in_bk", F.row_number().over(in_bucket) == 1)
+    for c in cols:
+        local = local.withColumn(f"_lp_{c}", F.lag(c).over(in_bucket))
+    last = b.groupBy(*keys, "_bk").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_last"))
+    names = {k: f"_k{i}" for i, k in enumerate(keys + ["_bk"])}
+    carry = last.select(
+        *[F.col(k).alias(names[k]) for k in keys + ["_bk"]],
+        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bk")).alias("_carry"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(names[k])) for k in keys + ["_bk"]]
+    joined = local.join(carry, on=cond, how="inner")
+    first = F.col("_first_in_bk")
+    prev = [F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lp_{c}")).alias(f"_prev_{c}") for c in cols]
+    has_prev = (~first | F.col("_carry").isNotNull()).alias("_has_prev")
+    return joined.select(*df.columns, has_prev, *prev)
