@@ -64,13 +64,14 @@ def shared_identities(incoming: DataFrame, master: DataFrame) -> DataFrame:
 def allocate_ids(new: DataFrame, start: int, order: Sequence[str], out: str = "study_id") -> DataFrame:
     """Consecutive ids ``start+1, start+2, ...`` along ``order``.
 
-    Numbered in buckets of the first order column's two-character prefix,
-    a value that never decreases along the order, so no single task numbers
-    the whole table.
+    The rows are range-partitioned on the order (boundaries from a sample,
+    so ranges hold similar numbers of rows however the values cluster); the
+    range index never decreases along the order and serves as the bucket of
+    :func:`number_within`, so no single task numbers the whole table.
     """
-    bucket = F.substring(F.col(order[0]), 1, 2)
-    numbered = number_within(new, [], list(order), out="_n", bucket=bucket)
-    return numbered.withColumn(out, (F.col("_n") + F.lit(start)).cast("bigint")).drop("_n")
+    ranged = new.repartitionByRange(*[F.col(c).asc() for c in order]).withColumn("_range", F.spark_partition_id())
+    numbered = number_within(ranged, [], list(order), out="_n", bucket=F.col("_range"))
+    return numbered.withColumn(out, (F.col("_n") + F.lit(start)).cast("bigint")).drop("_n", "_range")
 
 
 def largest_id(master: DataFrame, id_col: str = "study_id") -> int:
