@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading/trailing white space the roster and header rules trim: space, tab, CR, LF.
-EDGE_WHITESPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+EDGE_CHARS = " \t\r\n"
 
 
 def col_(c: str | Column) -> Column:
@@ -18,8 +18,8 @@ def col_(c: str | Column) -> Column:
 
 
 def trim_edges(c: str | Column) -> Column:
-    """Trim space, tab, CR and LF from both ends (``trim`` alone leaves tabs)."""
-    return F.regexp_replace(col_(c), EDGE_WHITESPACE, "")
+    """Trim space, tab, CR and LF from both ends (``trim`` with its default set leaves tabs)."""
+    return F.trim(col_(c), F.lit(EDGE_CHARS))
 
 
 def trim_unicode(c: str | Column) -> Column:
