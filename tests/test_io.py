@@ -136,3 +136,11 @@ def test_manifest_names_match_files_by_trailing_path(spark):
         "brca/gone.xml": ("missing", None),
         "p1.xml": ("loaded", "<a>1</a>"),
     }
+
+
+def test_stream_job_equals_batch_feed(spark, odd_dir):
+    from clinspark.plans import streams
+
+    got = sorted(tuple(r) for r in streams.report_index_stream(spark, odd_dir).collect())
+    want = sorted(tuple(r) for r in report_jobs.report_index_feed(spark, odd_dir).collect())
+    assert got == want

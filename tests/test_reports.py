@@ -1,3 +1,4 @@
+import json
 import re
 
 import pandas as pd
@@ -122,3 +123,32 @@ def test_select_and_filter(spark, folder):
     _same(ops.select_reports(parsed, listed), want_listed)
     want_sp = [(f, b, h.get("reportid"), h.get("recordtype")) for f, b, h, *_ in rows if h.get("recordtype") == "SP"]
     _same(reports.filter_documents(spark, folder), want_sp)
+
+
+def test_header_export_cardinality_edits_and_metadata(spark, folder):
+    rows = ref.report_rows(_files(folder))
+    _same(
+        reports.report_headers_export(spark, folder),
+        [(f, b, h.get("patientid"), h.get("subtype", "unk"), h.get("recordtype")) for f, b, h, *_ in rows],
+    )
+    card = reports.attribute_cardinality(spark, folder).collect()
+    patients = {h["patientid"] for _, _, h, *_ in rows if h.get("patientid") is not None}
+    types = sorted({h["recordtype"] for _, _, h, *_ in rows if h.get("recordtype") is not None})
+    assert [tuple(r) for r in card] == [("patientid", len(patients), types)]
+    edited = {(r.file_id, r.block_no): r.headers for r in reports.edit_report_headers(spark, folder).collect()}
+    want = {(f, b): {**h, "facility": "FAC000", "source": "registry"} for f, b, h, *_ in rows}
+    assert edited == want
+    attrs = ["patientid", "recordtype", "subtype", "facility", "principaldate"]
+    triples = {(h["checksum"], a, h[a]) for _, _, h, *_ in rows if "checksum" in h for a in attrs if a in h}
+    _same(reports.new_report_metadata(spark, folder), sorted(triples))
+
+
+def test_index_feed_documents(spark, folder):
+    rows = ref.report_rows(_files(folder))
+    got = {r._id: (r._index, r._type, json.loads(r.source)) for r in reports.report_index_feed(spark, folder).collect()}
+    want = {}
+    for f, b, h, s, e, t in rows:
+        doc = {"report_id": h.get("reportid"), "patient_id": h.get("patientid"), "rsub_type": h.get("subtype", "unk"),
+               "rtype": h.get("recordtype"), "rtext": t}
+        want[f"{f}:{b}"] = ("reports", "report", {k: v for k, v in doc.items() if v is not None})
+    assert got == want

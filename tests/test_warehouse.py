@@ -102,3 +102,26 @@ def test_load_warehouse_scans_back_what_was_appended(spark, odd_dir):
     assert "PartitionFilters: [isnotnull(valtype_cd" in plan and "ReadSchema: struct<rec_seq:bigint,patient_num:bigint,concept_cd:string,nval_num:double>" in plan
     warehouse.load_warehouse(spark, odd_dir, out)
     assert spark.read.parquet(os.path.join(out, "patient_dimension")).count() == 2 * warehouse.patient_dimension(spark, odd_dir).count()
+
+
+def test_star_schema_load_stores_every_table(spark, odd_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="clinspark-star-"), "star")
+    counts = {r.table: r.rows for r in warehouse.star_schema_load(spark, odd_dir, out).collect()}
+    assert counts == {
+        "ontology": warehouse.build_ontology(spark, odd_dir).count(),
+        "concept_dimension": warehouse.concept_dimension(spark, odd_dir).count(),
+        "patient_dimension": warehouse.patient_dimension(spark, odd_dir).count(),
+        "observation_fact": warehouse.observation_facts(spark, odd_dir).count(),
+    }
+
+
+def test_field_catalog_covers_every_described_column(spark, odd_dir):
+    cat = {r.name: r for r in warehouse.field_catalog(spark, odd_dir).collect()}
+    described = {r.column_name: r for r in warehouse.describe_columns(spark, odd_dir).collect()}
+    mapping = {r.column_number: r for r in warehouse.column_mapping(spark, odd_dir).collect()}
+    assert set(cat) == set(described)
+    for name, r in cat.items():
+        d = described[name]
+        assert (r.position, r.type, r.phi) == (d.position, d.data_type, d.phi)
+        assert r.namespace == ("key" if d.is_key else "study")
+        assert (r.label, r.definition) == (mapping[d.position].label, mapping[d.position].description)
