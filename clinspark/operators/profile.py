@@ -35,15 +35,18 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _long_text(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("freq"))
 
 
-def top_values(df: DataFrame, cols: Sequence[str], k: int = 3, salt_buckets: int = 64) -> DataFrame:
+def top_values(
+    df: DataFrame, cols: Sequence[str], k: int = 3, salt_buckets: int = 64, counts: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` most frequent non-null values per column (count desc, value asc).
 
     Two-level top-k: a window over ``(column, hash bucket of value)`` keeps
     ``k`` candidates per bucket, then a window over the column ranks at most
     ``k * salt_buckets`` rows. A column with millions of distinct values is
-    never ranked in one task.
+    never ranked in one task. ``counts`` (from :func:`value_counts`) may be
+    passed in when the caller already has them.
     """
-    counts = value_counts(df, cols).withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(salt_buckets)))
+    counts = (value_counts(df, cols) if counts is None else counts).withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(salt_buckets)))
     by_count = [F.col("freq").desc(), F.col("value").asc()]
     local = counts.withColumn("_r", F.row_number().over(Window.partitionBy("column_name", "_b").orderBy(*by_count)))
     cand = local.filter(F.col("_r") <= k)
@@ -112,18 +115,20 @@ def fill_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(df: DataFrame, k: int = 1) -> DataFrame:
+def profile_columns(df: DataFrame, tops: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Per column: count, percentage; text: distinct count, top value and count; numeric: p75.
 
     Columns of other types get only count and percentage. Ties of the top
-    value go to the smaller value in code-point order.
+    value go to the smaller value in code-point order. A caller that also
+    needs more top values or the value counts passes them in, so they are
+    aggregated once.
     """
     texts = text_columns(df)
     nums = numeric_columns(df)
     base = fill_counts(df)
-    counts = value_counts(df, texts)
+    counts = value_counts(df, texts) if counts is None else counts
     distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("unique_values"))
-    tops = top_values(df, texts, k=max(k, 1))
+    tops = top_values(df, texts, k=1, counts=counts) if tops is None else tops
     top1 = tops.filter(F.col("rank") == 1).select("column_name", F.col("value").alias("top_value"), F.col("freq").alias("top_freq"))
     out = base.join(distinct, "column_name", "left").join(top1, "column_name", "left")
     out = out.withColumn(
@@ -208,8 +213,9 @@ def audit_registry_dates(df: DataFrame, cols: Sequence[str], ord: str) -> DataFr
 def registry_profile(df: DataFrame, date_cols: Sequence[str], ord: str) -> DataFrame:
     """Full profile: fill rate, top three values, percentile and invalid registry dates per column."""
     texts = text_columns(df)
-    base = profile_columns(df)
-    tops = top_values(df, texts, k=3)
+    counts = value_counts(df, texts)
+    tops = top_values(df, texts, k=3, counts=counts)
+    base = profile_columns(df, tops=tops, counts=counts)
     second = tops.filter(F.col("rank") == 2).select(
         "column_name", F.col("value").alias("second_top_value"), F.col("freq").alias("second_top_value_freq")
     )
