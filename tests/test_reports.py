@@ -6,7 +6,7 @@ import pytest
 
 from clinspark.operators import reports as ops
 from clinspark.plans import reports
-from tests import framed_reference as ref
+from tests import framed_plain as ref
 from tests.compare import _key, spark_rows, _row
 
 
