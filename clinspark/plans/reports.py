@@ -35,6 +35,21 @@ def framed_report_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.select("file_id", "block_no", "accepted", "n_start")
 
 
+def quarantined_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks whose markers do not balance, with file, position, start-marker count and text.
+
+    These are the pieces the report reader rejects; keeping them whole
+    lets a person see exactly what was not loaded.
+    """
+    return _rejected(reports.cut_blocks(_files(spark, data_dir)))
+
+
+def _rejected(blocks: DataFrame) -> DataFrame:
+    return blocks.filter(~F.col("accepted")).select(
+        "file_id", "block_no", "n_start", F.array_join("lines", "\n").alias("text")
+    )
+
+
 def parse_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header attributes of accepted blocks as (name, value) rows."""
     parsed = _parsed(spark, data_dir)
@@ -151,9 +166,7 @@ def write_report_json(spark: SparkSession, data_dir: str, out_dir: str, strict:
     docs = reports.report_documents(reports.parse_blocks(blocks))
     if strict:
         reports.raise_on_errors(docs)
-    rejected = blocks.filter(~F.col("accepted")).select(
-        "file_id", "block_no", "n_start", F.array_join("lines", "\n").alias("text")
-    )
+    rejected = _rejected(blocks)
     docs_path, quarantine_path = f"{out_dir}/documents", f"{out_dir}/quarantine"
     docs.write.mode("overwrite").json(docs_path)
     rejected.write.mode("overwrite").json(quarantine_path)

@@ -152,3 +152,14 @@ def test_index_feed_documents(spark, folder):
                "rtype": h.get("recordtype"), "rtext": t}
         want[f"{f}:{b}"] = ("reports", "report", {k: v for k, v in doc.items() if v is not None})
     assert got == want
+
+
+def test_quarantined_blocks(spark, folder):
+    want = [
+        (fid, k, n, "\n".join(ls))
+        for fid, raw in _files(folder)
+        for k, (ls, acc, n) in enumerate(ref.blocks(raw), 1)
+        if not acc
+    ]
+    assert want
+    _same(reports.quarantined_blocks(spark, folder), want)
