@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.functions.columns import is_number_text, trim_edges
+from clinspark.operators.joins import salted_lookup_join
 from clinspark.operators.ranking import number_within
 
 # Value metadata attached to numeric leaf nodes (i2b2 ValueMetadata layout).
@@ -263,7 +264,9 @@ def resolve_patients(extract: DataFrame, patients: DataFrame, project: str, key:
     """Smallest patient number per project-qualified subject, joined to each extract row; unknowns drop."""
     per = patients.filter(F.col("sourcesystem_cd").isNotNull()).groupBy("sourcesystem_cd").agg(F.min("patient_num").alias("patient_num"))
     rows = extract.filter(F.col(key).isNotNull()).select(ord, F.concat(F.lit(project + ":"), F.col(key)).alias("sourcesystem_cd"))
-    return rows.join(per, "sourcesystem_cd").select(ord, "patient_num")
+    # One subject may hold a large share of the rows: its rows are salted.
+    # Finding hot subjects reads only the key column.
+    return salted_lookup_join(rows, per, ["sourcesystem_cd"], spread=ord).select(ord, "patient_num")
 
 
 def extract_cells(extract: DataFrame, columns: DataFrame, numeric: Sequence[str], ord: str = "rec_seq") -> DataFrame:
@@ -296,6 +299,10 @@ def resolve_concepts(cells: DataFrame, keys: DataFrame, labels: DataFrame) -> Da
     lab = labels.select("column_number", F.trim(F.coalesce(F.col("label"), F.col("column_name"))).alias("_label"))
     c = cells.join(F.broadcast(lab), "column_number", "left")  # one row per extract column
     c = c.withColumn("node", F.when(F.col("numeric"), F.col("_label")).otherwise(F.col("value")))
+    # A common value (or a numeric column's single leaf) is a hot key. Finding
+    # hot keys up front would unpivot the whole extract a second time, so this
+    # join leaves them to adaptive execution, which splits skewed partitions
+    # from shuffle statistics.
     return c.join(keys, ["column_number", "node"]).drop("_label")
 
 
