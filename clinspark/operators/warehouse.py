@@ -27,13 +27,18 @@ ROOT_PREFIX = "\\Public Studies\\"
 MISSING_TEXT = ["", "NA"]
 
 
+def study_column_sources(extract: DataFrame, first: str, last: str) -> dict[str, str]:
+    """Upper-cased study column name -> source column, for the columns ``first``..``last``, in order."""
+    names = extract.columns
+    return {c.upper(): c for c in names[names.index(first) : names.index(last) + 1]}
+
+
 def study_columns(spark: SparkSession, extract: DataFrame, first: str, last: str) -> DataFrame:
     """(column_name, position, source) of the extract's columns ``first``..``last``, names upper-cased.
 
     Built from the schema alone: one row per column.
     """
-    names = extract.columns
-    cols = names[names.index(first) : names.index(last) + 1]
+    cols = list(study_column_sources(extract, first, last).values())
     return spark.createDataFrame(
         [(c.upper(), i + 1, c) for i, c in enumerate(cols)], "column_name string, position int, source string"
     )

@@ -41,7 +41,7 @@ class Study:
         self.mapping = warehouse.column_mapping(self.described, self.registry, FILENAME)
         # One row per extract column: small by construction.
         self.numeric = [r[0] for r in self.described.filter(F.col("data_type") == "NUMERIC").select("column_name").collect()]
-        self.sources = {r["column_name"]: r["source"] for r in self.columns.collect()}
+        self.sources = warehouse.study_column_sources(self.extract, FIRST_COLUMN, LAST_COLUMN)
 
     def nodes(self) -> DataFrame:
         return warehouse.ontology_nodes(self.extract, self.mapping, self.sources, self.numeric, PROJECT, DISEASE)
