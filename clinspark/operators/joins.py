@@ -36,7 +36,8 @@ def salted_lookup_join(
 
     Keys holding more than ``hot_rows`` rows of ``big`` are found by a
     count (combined map-side); at most ``count(big) / hot_rows`` keys can
-    qualify, and the list is broadcast only after a row-count check. Rows of
+    qualify, and the list is read (at most ``max_hot_keys + 1`` rows) and
+    broadcast only when it holds at most ``max_hot_keys`` keys. Rows of
     a hot key are spread over ``fanout`` salts by a hash of ``spread`` (a
     column that varies within a key, e.g. a position), and the lookup rows
     of hot keys are copied once per salt, so no hot key is joined in one
@@ -47,9 +48,7 @@ def salted_lookup_join(
     on = list(on)
     counted = big.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(*on)
     found = counted.limit(max_hot_keys + 1).collect()
-    if not found:
-        return big.join(lookup, on, how)
-    if len(found) > max_hot_keys:
+    if not found or len(found) > max_hot_keys:
         return big.join(lookup, on, how)
     # The checked, bounded key list becomes a literal table, so neither side
     # is evaluated again to build it.
