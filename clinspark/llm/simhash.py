@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinspark.llm.words import id_and_text, text_column, text_slices
-from clinspark.sources.scratch import checkpoint_root
+from clinspark.sources.scratch import stored
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -200,12 +200,10 @@ def connected(links: DataFrame, low: str = "low") -> DataFrame:
     replace chains, so the number of steps grows with the logarithm of the
     longest chain.
     """
-    checkpoint_root(links.sparkSession)
-
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("b", "a"))).first())
 
-    edges = links.filter("a <> b").select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a")).distinct().checkpoint()
+    edges = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a")).distinct())
     before = state(edges)
     while True:
         both = edges.union(edges.select(F.col("a").alias("b"), F.col("b").alias("a")))
@@ -215,7 +213,7 @@ def connected(links: DataFrame, low: str = "low") -> DataFrame:
         near = larger.groupBy("b").agg(F.min("a").alias("least"))
         moved = F.when(F.col("a") == F.col("least"), F.col("b")).otherwise(F.col("a"))
         smaller = larger.join(near, "b").select(moved.alias("b"), F.col("least").alias("a"))
-        edges = smaller.filter("a <> b").distinct().checkpoint()
+        edges = stored(smaller.filter("a <> b").distinct())
         before, last = state(edges), before
         if before == last:
             return edges.select("b", F.col("a").alias(low))
@@ -232,8 +230,7 @@ def near_duplicates(
     the fingerprint zero and are linked like any other. A row without an id
     gets its group's smallest id.
     """
-    checkpoint_root(docs.sparkSession)
-    marks = fingerprints(docs, shingle).checkpoint()
+    marks = stored(fingerprints(docs, shingle))
     distinct = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
     roots = connected(fingerprint_links(distinct.select("fingerprint"), radius, bucket_rows), "root")
     groups = distinct.join(roots.withColumnRenamed("b", "fingerprint"), "fingerprint", "left")
