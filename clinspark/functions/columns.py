@@ -24,7 +24,7 @@ def trim_edges(c: str | Column) -> Column:
 
 def trim_unicode(c: str | Column) -> Column:
     """Trim any Unicode white space from both ends."""
-    return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(col_(c), r"(?U)^\s+|\s+\z", "")
 
 
 def strip_non_ascii(c: str | Column) -> Column:
@@ -47,11 +47,11 @@ def format_icd9(c: str | Column) -> Column:
     c = col_(c)
     n = F.length(c)
     dotted = F.concat(c.substr(F.lit(1), n - 2), F.lit("."), c.substr(n - 1, F.lit(2)))
-    return F.when(n <= 2, F.lit(None).cast("string")).otherwise(F.regexp_replace(dotted, "0$", ""))
+    return F.when(n <= 2, F.lit(None).cast("string")).otherwise(F.regexp_replace(dotted, r"0\z", ""))
 
 
 def is_eight_digits(c: str | Column) -> Column:
-    return col_(c).rlike(r"^[0-9]{8}$")
+    return col_(c).rlike(r"^[0-9]{8}\z")
 
 
 def is_calendar_date(c: str | Column) -> Column:
@@ -111,12 +111,12 @@ def html_escape(c: str | Column) -> Column:
 
 
 def is_ascii(c: str | Column) -> Column:
-    return col_(c).rlike(r"^[\x00-\x7F]*$")
+    return col_(c).rlike(r"^[\x00-\x7F]*\z")
 
 
 def is_number_text(c: str | Column) -> Column:
     """True when the trimmed text reads as a decimal number."""
-    return F.coalesce(col_(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), F.lit(False))
+    return F.coalesce(col_(c).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), F.lit(False))
 
 
 def computed_once(df, **cols: Column):

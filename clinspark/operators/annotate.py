@@ -75,7 +75,7 @@ def annotate_reports(cases: DataFrame, mentions: DataFrame, semantic_types: Data
     One pass per report with one alternation of literal terms, longest first,
     so the leftmost-longest mention wins and inserted markup is never
     matched again. Text is HTML-escaped and newlines become ``<br>``; the
-    report's line and term counts and a legend of its types follow.
+    report's line and term counts and a legend of its coloured types follow.
     """
     firsts = first_mentions(mentions)
     enriched = enrich_mentions(mentions, semantic_types)
@@ -92,7 +92,9 @@ def annotate_reports(cases: DataFrame, mentions: DataFrame, semantic_types: Data
         F.array_sort(
             F.collect_list(F.struct((-F.length("matchedtext")).alias("_l"), F.col("matchedtext").alias("t"), tip.alias("html"))),
         ).alias("_terms"),
-        F.array_sort(F.collect_set(F.struct(F.coalesce("type_name", F.lit("unavailable")).alias("name"), "color"))).alias("_legend"),
+        F.array_sort(
+            F.collect_set(F.when(F.col("type_name").isNotNull() & (F.col("color") != ""), F.struct(F.col("type_name").alias("name"), "color")))
+        ).alias("_legend"),
         F.count_distinct("matchedtext").alias("n_terms"),
     )
     reps = cases.filter(F.col("report_name").isNotNull() & F.col("report_text").isNotNull()).select(
@@ -130,7 +132,7 @@ def annotate_reports(cases: DataFrame, mentions: DataFrame, semantic_types: Data
     html = F.concat(
         F.lit("<html><body><div class=\"report\">"),
         F.replace(body, F.lit("\n"), F.lit("<br>")),
-        F.lit("</div><p>lines: "), (F.length("report_text") - F.length(F.replace("report_text", F.lit("\n"), F.lit(""))) + 1).cast("string"),
+        F.lit("</div><p>lines: "), line_count(F.col("report_text")).cast("string"),
         F.lit(", terms: "), F.coalesce("n_terms", F.lit(0)).cast("string"),
         F.lit("</p><ul class=\"legend\">"), legend, F.lit("</ul></body></html>"),
     )

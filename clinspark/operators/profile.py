@@ -142,40 +142,19 @@ def profile_columns(df: DataFrame, tops: DataFrame | None = None, counts: DataFr
     return out.select("column_name", "count", "percentage", "unique_values", "top_value", "top_freq", "p75")
 
 
-def approx_distinct_profile(df: DataFrame, cols: Sequence[str], rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct count per column (HyperLogLog++), exact where small.
+def approx_distinct_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Approximate distinct count per column, from one sketch per column in a single pass.
 
-    Columns whose estimate is below ``exact_below`` are counted exactly in a
-    second, cheap pass restricted to those columns; the one-row-per-column
-    estimate is the only thing brought to the driver.
+    Sketches of 2^14 registers are exact for a few hundred values and within
+    about 1% beyond.
     """
-    long = _long_text(df, cols)
-    est = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("count"),
-        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
-    )
-    rows = est.collect()
-    small = [r["column_name"] for r in rows if r["approx_distinct"] < exact_below]
-    spark = df.sparkSession
-    est_df = spark.createDataFrame(rows, est.schema)
-    missing = [c for c in cols if c not in {r["column_name"] for r in rows}]
-    if missing:
-        est_df = est_df.unionByName(
-            spark.createDataFrame([(c, 0, 0.0) for c in missing], est.schema)
-        )
-    if not small:
-        return est_df
-    exact = (
-        long.filter(F.col("column_name").isin(small))
-        .groupBy("column_name", "value")
-        .agg(F.lit(1).alias("_x"))
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).cast("double").alias("_exact"))
-    )
-    return (
-        est_df.join(exact, "column_name", "left")
-        .select("column_name", "count", F.coalesce("_exact", "approx_distinct").alias("approx_distinct"))
-    )
+    # The sketch passes over empty strings, so every value gets a first letter.
+    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(c)), 14)) for c in cols]
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.count(c).alias("count"), F.coalesce(s, F.lit(0)).cast("double").alias("approx_distinct"))
+        for c, s in zip(cols, sketches, strict=True)
+    ]
+    return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
 
 
 def audit_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:

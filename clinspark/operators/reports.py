@@ -63,16 +63,24 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
     """Accepted blocks with ``headers`` (map), ``surplus``, ``has_header_end`` and ``rtext``.
 
     Names are lower-cased, lose spaces and are trimmed; values are trimmed.
-    A missing value is ''; the last repeated name wins.
+    A missing value is ''; the last repeated name wins. A block that ends
+    before its name or value line has no names or values.
     """
     acc = blocks.filter("accepted")
     s = F.array_position("lines", START)  # 1-based
     n = F.size("lines")
     eoh = F.array_position("lines", HEADER_END)
+
+    def header_cells(k: int, clean) -> Column:
+        """Cells of the k-th line after the start marker, unless a marker stands at or before it."""
+        ahead = F.slice("lines", (s + 1).cast("int"), k)
+        present = (F.size(ahead) == k) & ~F.exists(ahead, lambda x: x.isin(HEADER_END, END))
+        return F.when(present, F.transform(F.split(F.get(ahead, k - 1), "\t", -1), clean)).otherwise(F.array().cast("array<string>"))
+
     located = computed_once(
         acc,
-        _names=F.transform(F.split(F.element_at("lines", (s + 1).cast("int")), "\t", -1), _normalise_name),
-        _values=F.transform(F.split(F.element_at("lines", (s + 2).cast("int")), "\t", -1), trim_unicode),
+        _names=header_cells(1, _normalise_name),
+        _values=header_cells(2, trim_unicode),
         has_header_end=eoh > 0,
         rtext=F.when(eoh > 0, F.array_join(F.slice("lines", (eoh + 1).cast("int"), (n - eoh - 1).cast("int")), "\n"))
         .otherwise(
@@ -115,7 +123,7 @@ def validation_errors() -> Column:
     """Errors in a fixed order; an empty array when the block is valid."""
     src = date_source()
     first = F.substring(src, 1, 8)
-    date_ok = src.rlike(r"^[0-9]{8}( .*)?$") & is_calendar_date(first)
+    date_ok = src.rlike(r"^[0-9]{8}( .*)?\z") & is_calendar_date(first)
     checks = [
         (~F.col("has_header_end"), "no_header_end"),
         (F.col("surplus"), "surplus_values"),
@@ -142,8 +150,8 @@ def report_datetime(parsed: DataFrame) -> DataFrame:
     tokens = F.split(date_source(), " ", -1)
     d = F.get(tokens, 0)
     t = F.get(tokens, 1)
-    date = F.when(d.rlike(r"^[0-9]{8}$") & is_calendar_date(d), F.to_date(d, "yyyyMMdd"))
-    hhmm_ok = F.coalesce(t.rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]$"), F.lit(False))
+    date = F.when(d.rlike(r"^[0-9]{8}\z") & is_calendar_date(d), F.to_date(d, "yyyyMMdd"))
+    hhmm_ok = F.coalesce(t.rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]\z"), F.lit(False))
     time = (
         F.when(has("time"), header("time"))
         .when(hhmm_ok, F.concat(F.substring(t, 1, 2), F.lit(":"), F.substring(t, 3, 2), F.lit(":00")))
@@ -193,7 +201,7 @@ def scrub_patient_identifier(parsed: DataFrame, name: str = "mainpatientidentifi
     raw = header(name)
     tokens = F.filter(F.split(raw, r"(?U)\s+", -1), lambda x: x != "")
     first = F.get(tokens, 0)
-    cut = (F.size(tokens) == 3) & ~first.rlike(r"^[0-9]+$")
+    cut = (F.size(tokens) == 3) & ~first.rlike(r"^[0-9]+\z")
     return parsed.filter(has(name)).select(
         "file_id", "block_no", raw.alias("raw"), F.when(cut, first).otherwise(raw).alias("scrubbed")
     )

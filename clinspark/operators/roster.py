@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clinspark.functions.columns import pad_identifier, trim_edges
 from clinspark.operators.ranking import number_within
+from clinspark.sources.scratch import checkpoint_root
 
 IDENTITY = ["last_name", "first_name", "dob"]
 
@@ -65,11 +66,15 @@ def allocate_ids(new: DataFrame, start: int, order: Sequence[str], out: str = "s
     """Consecutive ids ``start+1, start+2, ...`` along ``order``.
 
     The rows are range-partitioned on the order (boundaries from a sample,
-    so ranges hold similar numbers of rows however the values cluster); the
+    so ranges hold similar numbers of rows however the values cluster) and
+    checkpointed, because another run of the sample may draw other
+    boundaries; the
     range index never decreases along the order and serves as the bucket of
     :func:`number_within`, so no single task numbers the whole table.
     """
     ranged = new.repartitionByRange(*[F.col(c).asc() for c in order]).withColumn("_range", F.spark_partition_id())
+    checkpoint_root(new.sparkSession)
+    ranged = ranged.checkpoint()
     numbered = number_within(ranged, [], list(order), out="_n", bucket=F.col("_range"))
     return numbered.withColumn(out, (F.col("_n") + F.lit(start)).cast("bigint")).drop("_n", "_range")
 

@@ -117,7 +117,7 @@ def enrich_registry_items(fields: DataFrame, items: DataFrame, descriptions: Dat
     first = descriptions.groupBy("item").agg(F.min_by("text", "line_no").alias("description"))
     reg = items.select("item", "name").join(first, "item", "left").withColumn("found", F.lit(True))
     coded = fields.filter(F.col(code).isNotNull()).withColumn(
-        "_item", F.when(F.col(code).rlike("^[0-9]+$"), F.col(code).try_cast("int"))
+        "_item", F.when(F.col(code).rlike(r"^[0-9]+\z"), F.col(code).try_cast("int"))
     )
     out = coded.join(reg, coded["_item"] == reg["item"], "left")
     return out.select(

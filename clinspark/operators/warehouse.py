@@ -76,7 +76,7 @@ def column_mapping(described: DataFrame, registry: DataFrame, filename: str) ->
     keyed by item number.
     """
     reg = registry.select(F.col("item").alias("_item"), F.col("name").alias("_rname"), F.col("description").alias("_rdesc"))
-    item = F.when(F.col("naaccr_code").rlike("^[0-9]+$"), F.col("naaccr_code").try_cast("int"))
+    item = F.when(F.col("naaccr_code").rlike(r"^[0-9]+\z"), F.col("naaccr_code").try_cast("int"))
     d = described.withColumn("_item", item).join(reg, "_item", "left")
     found = F.col("_rname").isNotNull()
     has_code = F.col("naaccr_code").isNotNull()
@@ -180,7 +180,7 @@ def ontology_nodes(
     values = (
         extract.select(*[trim_edges(F.col(c)).alias(c.upper()) for c in text_cols])
         .unpivot([], [c.upper() for c in text_cols], "column_name", "value")
-        .filter(F.col("value").isNotNull() & ~F.col("value").isin(MISSING_TEXT) & ~F.col("value").rlike("^[0-9]+$"))
+        .filter(F.col("value").isNotNull() & ~F.col("value").isin(MISSING_TEXT) & ~F.col("value").rlike(r"^[0-9]+\z"))
         .distinct()
     )
     vals = values.join(cols.filter(~F.col("numeric")), "column_name")
@@ -291,7 +291,7 @@ def extract_cells(extract: DataFrame, columns: DataFrame, numeric: Sequence[str]
     is_num = F.col("column_name").isin(list(numeric))
     cells = cells.withColumn("numeric", is_num).withColumn("column_number", F.element_at(number, F.col("column_name")))
     return cells.filter(
-        (F.col("numeric") & is_number_text(F.col("value"))) | (~F.col("numeric") & ~F.col("value").rlike("^[0-9]+$"))
+        (F.col("numeric") & is_number_text(F.col("value"))) | (~F.col("numeric") & ~F.col("value").rlike(r"^[0-9]+\z"))
     )
 
 

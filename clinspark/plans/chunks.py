@@ -28,7 +28,7 @@ def write_framed_runs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """
     framed = assemble_epic_reports_job(spark, data_dir)
     # Each framed report ends with a line break, which the text writer adds back.
-    value = F.regexp_replace(F.col("framed"), "\n$", "")
+    value = F.regexp_replace(F.col("framed"), r"\n\z", "")
     (
         framed.repartitionByRange("file_name", "run_no")
         .sortWithinPartitions("file_name", "run_no")

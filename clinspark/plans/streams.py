@@ -7,20 +7,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinspark.sources.scratch import shared_dir
+from clinspark.sources.scratch import is_folder, shared_dir
 from clinspark.streaming import index_stream
 
 
 def report_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk index actions produced by the incremental load over the report files.
 
-    The stream reads the ``report_files.parquet`` table from ``data_dir``, writes
-    actions under a new folder of the session's checkpoint directory, runs
+    The stream reads the ``report_files.parquet`` table from ``data_dir``, a
+    folder of part files or a single file, writes actions under a new folder of the session's checkpoint directory, runs
     once more to show that a restart adds nothing, and returns what the
     sink holds.
     """
     run = shared_dir(spark, f"index-stream-{uuid.uuid4().hex}")
     sink, checkpoint = os.path.join(run, "actions"), os.path.join(run, "checkpoint")
+    table = os.path.join(data_dir, "report_files.parquet")
+    # A stream reads folders only; a single file is picked by name from the folder it is in.
+    source, glob = (table, None) if is_folder(spark, table) else (data_dir, "report_files.parquet")
     for _ in range(2):
-        index_stream.run_index_load(spark, data_dir, sink, checkpoint, glob="report_files.parquet")
+        index_stream.run_index_load(spark, source, sink, checkpoint, glob=glob)
     return index_stream.read_index_actions(spark, sink)

@@ -114,7 +114,7 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
 def write_framed(parsed_docs: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Framed text files that the block reader accepts unchanged."""
     # Each framed report ends with a line break, which the text writer adds back.
-    framed = F.regexp_replace(F.col("framed"), "\n$", "")
+    framed = F.regexp_replace(F.col("framed"), r"\n\z", "")
     frame_tab(parsed_docs).select(framed.alias("value")).write.mode(mode).text(path)
 
 

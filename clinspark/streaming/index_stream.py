@@ -2,7 +2,7 @@
 
 A Structured Streaming query over a folder of report tables (Parquet rows
 of ``file_id, raw_text``). Each micro-batch cuts and parses its files and
-appends the index actions to a file sink; progress lives in a checkpoint,
+appends the bulk lines of its index actions to a file sink; progress lives in a checkpoint,
 so a restart takes only files that arrived since, and the file sink's
 commit log keeps every action exactly once.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clinspark.operators import reports
+from clinspark.sources.bulk import bulk_lines, read_bulk
 
 REPORT_FILE_SCHEMA = StructType(
     [StructField("file_id", LongType()), StructField("file_name", StringType()), StructField("raw_text", StringType())]
@@ -46,8 +47,8 @@ def run_index_load(
 ) -> None:
     """Process everything that has arrived, then stop (``availableNow``); safe to rerun."""
     query = (
-        actions_stream(spark, source, max_files_per_trigger, glob)
-        .writeStream.format("json")
+        bulk_lines(actions_stream(spark, source, max_files_per_trigger, glob))
+        .writeStream.format("text")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -59,4 +60,4 @@ def run_index_load(
 
 def read_index_actions(spark: SparkSession, sink: str) -> DataFrame:
     """The actions the sink holds (only committed files are read)."""
-    return spark.read.schema("_index string, _type string, _id string, source string").json(sink)
+    return read_bulk(spark, sink)
