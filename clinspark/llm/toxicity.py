@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from clinspark.llm.words import WordMemo, Words, id_and_text, split_words, text_column, text_slices
 
 BUCKETS = 1 << 17
-DIMENSIONS = 8
+DIMENSIONS = 4
 NGRAM_LENGTHS = (3, 4, 5)
-SPAN_WORDS = 50
+SPAN_WORDS = 30
 THRESHOLD = 0.3
 #: Squared gradient that every row is taken to have seen: n-grams of a few texts then move little.
-SEEN_BEFORE = 1e-10
+SEEN_BEFORE = 1e-9
 #: Training reads at most so many labelled documents of each class, none longer than so many characters.
 TRAIN_ROWS_PER_CLASS = 3_000
 TRAIN_MAX_CHARS = 20_000
@@ -95,7 +95,7 @@ def span_words(words: Words) -> Spans:
     return Spans(pairs % width, np.searchsorted(pairs, np.arange(len(starts)) * width), text, starts)
 
 
-def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 128, seed: int = 7) -> Model:
+def train(texts: list[str], toxic: np.ndarray, steps: int = 600, batch: int = 128, seed: int = 7) -> Model:
     """Fit embeddings and softmax on labelled texts.
 
     After a first pass over all spans, each document teaches by the span
