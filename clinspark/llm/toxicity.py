@@ -31,7 +31,7 @@ THRESHOLD = 0.3
 #: Squared gradient that every row is taken to have seen: n-grams of a few texts then move little.
 SEEN_BEFORE = 1e-9
 #: Training reads at most so many labelled documents of each class, none longer than so many characters.
-TRAIN_ROWS_PER_CLASS = 3_000
+TRAIN_ROWS_PER_CLASS = 2_000
 TRAIN_MAX_CHARS = 20_000
 
 
@@ -51,11 +51,17 @@ def ngram_rows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             whole = (left[: len(value)] >= n) if n > 2 else (lengths[owner[: len(value)]] == 2) & (left[: len(value)] == 2)
             rows.append((value[whole] ^ (value[whole] >> np.uint64(29))) % np.uint64(BUCKETS))
             owners.append(owner[: len(value)][whole])
-    rows, owners = np.concatenate(rows).astype(np.int64), np.concatenate(owners)
+    rows, owners = np.concatenate(rows).astype(np.int32), np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
     return rows[order], np.bincount(owners, minlength=len(words))
 
 
+def ngram_rows_in_blocks(words: list[str], block: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """``ngram_rows`` of many words without holding the intermediate arrays of all."""
+    parts = [ngram_rows(words[at : at + block]) for at in range(0, max(1, len(words)), block)]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
 class Model(NamedTuple):
     """``weights[row]`` is an n-gram's embedding times the classifier; a span's logit is their mean plus ``bias``."""
 
@@ -105,7 +111,7 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 600, batch: int = 12
     """
     rng = np.random.default_rng(seed)
     words = split_words(pc.utf8_lower(pa.array(texts, pa.string())))
-    rows, sizes = ngram_rows(words.distinct)
+    rows, sizes = ngram_rows_in_blocks(words.distinct)
     first = np.cumsum(sizes) - sizes
     members, starts, owner, first_word = spans = span_words(words)
     ends = np.append(starts[1:], len(members))
@@ -121,8 +127,9 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 600, batch: int = 12
     queue = rng.permutation(len(starts))[: batch * steps // 8]
     for step in range(steps):
         if not len(queue):
-            model = Model(embedding @ (classifier[:, 1] - classifier[:, 0]), float(bias[1] - bias[0]))
-            logits = span_logits(words, spans, word_evidence(words.distinct, model), model.bias)
+            weights = (embedding @ (classifier[:, 1] - classifier[:, 0])).astype(np.float32)
+            evidence = np.stack([np.add.reduceat(weights[rows], first), sizes.astype(np.float32)], axis=1)
+            logits = span_logits(words, spans, evidence, float(bias[1] - bias[0]))
             order = np.lexsort((-logits, owner))
             top = order[np.concatenate([[True], np.diff(owner[order]) > 0])]
             worst = top[label[top] == 1]
