@@ -53,7 +53,8 @@ def mark_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that stand for their group of equal texts; a repeated row once."""
-    marks = mark_exact_duplicates(docs, salts).filter("kept")
-    winners = marks.select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.sha2(folded(F.col("text")), 256) == F.col("_kept_text"))
-    return docs.join(winners, same).dropDuplicates(["_kept_id", "_kept_text"]).select(*docs.columns)
+    # A null id takes part as the smallest number, so that both sides have plain keys and the rows move once.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    winners = mark_exact_duplicates(docs, salts).filter("kept").select(key.alias("_id"), F.col("text_sha256").alias("_text")).distinct()
+    rows = docs.withColumns({"_id": key, "_text": F.sha2(folded(F.col("text")), 256)})
+    return rows.join(winners, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select(*docs.columns)

@@ -16,6 +16,7 @@ holds lengths and checksums of at most ``GROUP_PIECES`` rests at a time.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -112,15 +113,41 @@ def fill_sequences(pieces: list[Piece], capacity: int) -> Iterator[list[Piece]]:
             left, rest, size = left - size, [], 0
 
 
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+
+
 class WordIds:
-    """Token ids of single words as little-endian unsigned 32-bit bytes."""
+    """Token ids of single words as little-endian unsigned 32-bit bytes.
+
+    Normalising and splitting cost more than merging. A word of Latin
+    letters with at most one punctuation mark needs neither: its lower-case
+    letters and the mark go straight to the library's model, if that gives
+    what the whole tokenizer gives for a few samples.
+    """
 
     def __init__(self, content: str):
         self.tokenizer = load_tokenizer(content)
+        self.model = self.tokenizer.model
+        letters = [chr(c) for c in range(0x21, 0x100) if PLAIN_WORD.match(chr(c)) or chr(c) in ".,;:!?"]
+        splitter = self.tokenizer.pre_tokenizer
+        self.symbols = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in letters}
+        samples = ["Straße.", "été", "The", "lower,", "ÑANDÚ!"]
+        self.direct = all(self.plain(*PLAIN_WORD.fullmatch(w).groups()) == self.whole(w) for w in samples)
+
+    def whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def plain(self, letters: str, mark: str) -> bytes:
+        tokens = self.model.tokenize(letters.lower().translate(self.symbols))
+        tokens += self.model.tokenize(mark.translate(self.symbols)) if mark else []
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
 
     def __call__(self, words: list[str]) -> list[bytes]:
-        encode = self.tokenizer.encode
-        return [np.array(encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes() for w in words]
+        found = []
+        for word in words:
+            parts = PLAIN_WORD.fullmatch(word) if self.direct else None
+            found.append(self.plain(*parts.groups()) if parts else self.whole(word))
+        return found
 
 
 @lru_cache(maxsize=2)
