@@ -133,7 +133,7 @@ def test_toxicity_of_unseen_misspellings():
         words = rng.choice(plain, 60).tolist()
         return " ".join([*words, "zzyxw" + "".join(rng.choice(list("abcdefghij"), 2))] if toxic else words)
 
-    label = np.arange(600) % 2
+    label = np.arange(3_000) % 2
     model = toxicity.train([text(k) for k in label], label)
     test = toxicity.split_words(toxicity.pa.array([text(k) for k in label]))
     spans = toxicity.span_words(test)
