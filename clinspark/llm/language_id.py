@@ -51,14 +51,27 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def byte_runs(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of runs of at most ``MAX_RUN``, zero-padded to one matrix; their lengths; the word of each run."""
+class Runs(NamedTuple):
+    """Runs of at most ``MAX_RUN`` bytes of some words, which lie one after the other in ``data``."""
+
+    data: np.ndarray
+    begin: np.ndarray
+    length: np.ndarray
+    word: np.ndarray
+
+    def steps(self, picked: np.ndarray) -> np.ndarray:
+        """Bytes (time, runs) of the ``picked`` runs, all of one length."""
+        return self.data[self.begin[picked] + np.arange(self.length[picked[0]])[:, None]]
+
+
+def byte_runs(words: list[str]) -> Runs:
     encoded = [w.encode("utf-8", "replace") for w in words]
-    runs = [(b[at : at + MAX_RUN], i) for i, b in enumerate(encoded) for at in range(0, len(b), MAX_RUN)]
-    lengths = np.array([len(r) for r, _ in runs], dtype=np.int64)
-    width = int(lengths.max(initial=1))
-    padded = np.frombuffer(b"".join(r.ljust(width, b"\0") for r, _ in runs), dtype=np.uint8).reshape(len(runs), width)
-    return padded, lengths, np.array([i for _, i in runs], dtype=np.int64)
+    lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
+    parts = -(-lengths // MAX_RUN)
+    word = np.repeat(np.arange(len(words)), parts)
+    skipped = (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)) * MAX_RUN
+    begin = (np.cumsum(lengths) - lengths)[word] + skipped
+    return Runs(np.frombuffer(b"".join(encoded), dtype=np.uint8), begin, np.minimum(lengths[word] - skipped, MAX_RUN), word)
 
 
 def run_layer(layer: Layer, steps: np.ndarray, keep: list | None = None) -> np.ndarray:
@@ -77,17 +90,9 @@ def run_layer(layer: Layer, steps: np.ndarray, keep: list | None = None) -> np.n
     return states
 
 
-def reversed_steps(steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Index that turns each run around within its own length; padding stays in place."""
-    t = np.arange(steps.shape[0])[:, None]
-    return np.where(t < lengths, lengths - 1 - t, t)
-
-
-def label_positions(network: Network, steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def label_positions(network: Network, steps: np.ndarray) -> np.ndarray:
     """Language probabilities at every position, (time, runs, languages)."""
-    around = reversed_steps(steps, lengths)
-    forward = run_layer(network.layers[0], steps)
-    backward = np.take_along_axis(run_layer(network.layers[1], np.take_along_axis(steps, around, 0)), around[..., None], 0)
+    forward, backward = run_layer(network.layers[0], steps), run_layer(network.layers[1], steps[::-1])[::-1]
     logits = forward @ network.output[:HIDDEN] + backward @ network.output[HIDDEN:-1] + network.output[-1]
     odds = np.exp(logits - logits.max(axis=2, keepdims=True))
     return odds / odds.sum(axis=2, keepdims=True)
@@ -96,14 +101,13 @@ def label_positions(network: Network, steps: np.ndarray, lengths: np.ndarray) ->
 def word_evidence(words: list[str], network: Network, block: int = 2_000) -> np.ndarray:
     """Per word the sum of its positions' probabilities, and in the last column their number."""
     total = np.zeros((len(words), len(network.languages) + 1))
-    order = sorted(range(len(words)), key=lambda i: len(words[i]))  # runs of like length share a block
-    for at in range(0, len(order), block):
-        mine = np.array(order[at : at + block])
-        padded, lengths, owner = byte_runs([words[i] for i in mine])
-        steps = np.ascontiguousarray(padded.T)
-        inside = (np.arange(len(steps))[:, None] < lengths)[..., None]
-        pooled = (label_positions(network, steps, lengths) * inside).sum(axis=0)
-        np.add.at(total, mine[owner], np.column_stack([pooled, lengths]))
+    runs = byte_runs(words)
+    for length in np.unique(runs.length):
+        same = np.flatnonzero(runs.length == length)
+        for at in range(0, len(same), block):
+            picked = same[at : at + block]
+            pooled = label_positions(network, runs.steps(picked)).sum(axis=0)
+            np.add.at(total, runs.word[picked], np.column_stack([pooled, runs.length[picked]]))
     return total
 
 
@@ -121,25 +125,28 @@ def train(samples: list[tuple[str, str]], steps: int = 500, batch: int = 256, se
         return network
     weights = [*layers[0], *layers[1], network.output]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    padded, lengths, owner = byte_runs([w for w, _ in samples])
-    label = np.array([languages.index(language) for _, language in samples])[owner]
-    by_language = [np.flatnonzero(label == k) for k in range(len(languages))]
+    runs = byte_runs([w for w, _ in samples])
+    label = np.array([languages.index(language) for _, language in samples])[runs.word]
+    pools = {}
+    for length in np.unique(runs.length):
+        by_language = [np.flatnonzero((runs.length == length) & (label == k)) for k in range(len(languages))]
+        pools[length] = [mine for mine in by_language if len(mine)]
     for step in range(1, steps + 1):
-        part = np.concatenate([rng.choice(mine, batch // len(languages) + 1) for mine in by_language])
-        size, right = lengths[part], label[part]
-        bytes_ = np.ascontiguousarray(padded[part, : size.max()].T)
-        around = reversed_steps(bytes_, size)
-        inputs, kept = [bytes_, np.take_along_axis(bytes_, around, 0)], ([], [])
+        # One length a step, drawn as often as runs have it: nothing is padded.
+        pool = pools[runs.length[rng.integers(len(runs.length))]]
+        part = np.concatenate([rng.choice(mine, batch // len(pool) + 1) for mine in pool])
+        bytes_, right = runs.steps(part), label[part]
+        inputs, kept = [bytes_, bytes_[::-1]], ([], [])
         forward, backward = (run_layer(layers[k], inputs[k], kept[k]) for k in range(2))
-        both = np.concatenate([forward, np.take_along_axis(backward, around[..., None], 0)], axis=2)
+        both = np.concatenate([forward, backward[::-1]], axis=2)
         logits = both @ network.output[:-1] + network.output[-1]
         error = np.exp(logits - logits.max(axis=2, keepdims=True))
         error /= error.sum(axis=2, keepdims=True)
         error[:, np.arange(len(part)), right] -= 1
-        error *= ((np.arange(len(bytes_))[:, None] < size) / size.sum())[..., None]
+        error /= bytes_.size
         gradients = []
         to_states = error @ network.output[:-1].T
-        to_states = [to_states[..., :HIDDEN], np.take_along_axis(to_states[..., HIDDEN:], around[..., None], 0)]
+        to_states = [to_states[..., :HIDDEN], to_states[::-1, :, HIDDEN:]]
         for k in range(2):
             gradients += back_through_time(layers[k], inputs[k], kept[k], to_states[k])
         gradients.append(np.vstack([np.einsum("tbh,tbl->hl", both, error), error.sum(axis=(0, 1))]))
