@@ -9,14 +9,16 @@ Everything after it is built-in Spark.
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from clinspark.functions.columns import hl7_escape, non_empty_lines, stem
+from clinspark.operators.joins import broadcast_if_small
 
 FIELD_SCHEMA = "array<struct<pos:int,tag:string,value:string,cde:string,error:string>>"
 PARSE_ERROR = "parse_error"
@@ -226,18 +228,57 @@ def report_documents(cases: DataFrame) -> DataFrame:
     )
 
 
-def extract_element_metadata(stored: DataFrame, cde: str = "cde", xml: str = "xml") -> DataFrame:
-    """Label and definition of each data element from its stored metadata XML.
+def element_metadata(xml: str | None) -> dict[str, str | None]:
+    """Text of the last ``longName`` and ``preferredDefinition`` field of a metadata document; none if it is malformed."""
+    try:
+        fields = {f.get("name"): "".join(f.itertext()) for f in ElementTree.fromstring(xml or "").iter("field")}
+    except ElementTree.ParseError:
+        fields = {}
+    return {"label": fields.get("longName"), "definition": fields.get("preferredDefinition")}
+
+
+def _metadata_batch(xml: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([element_metadata(x) for x in xml], columns=["label", "definition"], dtype=object)
+
 
-    Takes the last ``longName`` and ``preferredDefinition`` fields; elements
-    missing either are dropped.
+def extract_element_metadata(stored: DataFrame, xml: str = "xml") -> DataFrame:
+    """``stored`` with each document replaced by its element's ``label`` and ``definition``.
+
+    Documents that lack either, or are null or malformed, are dropped.
     """
-    label = F.xpath_string(F.col(xml), F.lit('(//field[@name="longName"])[last()]'))
-    definition = F.xpath_string(F.col(xml), F.lit('(//field[@name="preferredDefinition"])[last()]'))
-    out = stored.select(cde, label.alias("label"), definition.alias("definition"))
+    read = pandas_udf(_metadata_batch, "label string, definition string")
+    out = stored.withColumn("_m", read(F.col(xml))).select(*[c for c in stored.columns if c != xml], "_m.label", "_m.definition")
     return out.filter((F.col("label") != "") & (F.col("definition") != ""))
 
 
+def latest_metadata(metadata: DataFrame, cde: str = "cde", ord: str = "entry_no") -> DataFrame:
+    """One row per data element: the label and definition stored last."""
+    last = metadata.groupBy(cde).agg(F.max_by(F.struct("label", "definition"), ord).alias("_m"))
+    return last.select(cde, "_m.label", "_m.definition")
+
+
 def enrich_data_elements(fields: DataFrame, elements: DataFrame, cde: str = "cde") -> DataFrame:
     """Fields with the label and definition of their data element; fields without either are dropped."""
-    return fields.filter(F.col(cde).isNotNull()).join(elements, cde)
+    return fields.filter(F.col(cde).isNotNull()).join(broadcast_if_small(elements), cde)
+
+
+def loader_config(fields: DataFrame, elements: DataFrame, doc: str = "doc_id", key_tag: str = "bcr_patient_barcode") -> DataFrame:
+    """Loader configuration of each document's exported fields: position, name, PHI flag, type, label, definition.
+
+    The patient barcode comes first, at position 0. The other fields are
+    numbered by their tag's first appearance and described by the element
+    id where the tag's value won, i.e. its last one; fields without stored
+    metadata keep their number but give no row.
+    """
+    tags = fields.filter(F.col("error").isNull()).groupBy(doc, "tag").agg(F.min("pos").alias("_first"), F.max_by("cde", "pos").alias("cde"))
+    is_key = F.col("tag") == key_tag
+    key = tags.filter(is_key).select(
+        doc, F.lit(0).alias("position"), F.lit("ssn").alias("name"), F.lit(True).alias("phi"),
+        F.lit("Patient ID").alias("label"), F.lit(" ").alias("definition"),
+    )
+    # A window holds the tags of one document.
+    numbered = tags.filter(~is_key).withColumn("position", F.row_number().over(Window.partitionBy(doc).orderBy("_first")))
+    rest = enrich_data_elements(numbered, elements).select(
+        doc, "position", F.col("tag").alias("name"), F.lit(False).alias("phi"), "label", "definition"
+    )
+    return key.unionByName(rest).select(doc, "position", "name", "phi", F.lit("CATEGORY").alias("data_type"), "label", "definition")

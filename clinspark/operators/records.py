@@ -87,32 +87,68 @@ def merge_long(df: DataFrame, key: str, ord: str, columns: Sequence[str]) -> Dat
     return slots.select(key, "column_name", F.col("slot").cast("int"), "value")
 
 
+def merged_names(key: str, columns: Sequence[str], widths: Mapping[str, int], existing: Sequence[str] = ()) -> list[tuple[str, int, str]]:
+    """(column, slot, name) of the merged file's columns ``c, c_1, c_2 ...``; a name that is already a column raises."""
+    taken = set(existing) | {key} | set(columns)
+    names = [(c, k, f"{c}_{k}" if k else c) for c in columns for k in range(max(int(widths.get(c, 1)), 1))]
+    clash = sorted(name for _, k, name in names if k and name in taken)
+    if clash:
+        raise ValueError(f"generated columns {clash} already exist")
+    return names
+
+
+def merged_arrays(df: DataFrame, key: str, ord: str, columns: Sequence[str]) -> DataFrame:
+    """Merged records with one array per column: its distinct values by first position, null counting as one.
+
+    One row per non-null key, and one for each row without a key.
+    ``first_seq`` is the smallest position that went into the row, after
+    keep-last dedupe.
+    """
+    values = (
+        _long_values(dedupe_rows(df.filter(F.col(key).isNotNull()), ord, "last"), key, ord, columns)
+        .groupBy(key, "column_name", "value")
+        .agg(F.min(ord).alias("_first"))
+    )
+    lists = values.groupBy(key, "column_name").agg(
+        F.min("_first").alias("_first"), F.array_sort(F.collect_list(F.struct("_first", "value"))).alias("_v")
+    )
+    merged = lists.groupBy(key).agg(
+        F.min("_first").alias("first_seq"),
+        *[F.first(F.when(F.col("column_name") == c, F.col("_v.value")), ignorenulls=True).alias(c) for c in columns],
+    )
+    loose = dedupe_rows(df.filter(F.col(key).isNull()), ord, "last").select(
+        F.col(ord).alias("first_seq"), key, *[F.array(F.col(c).cast("string")).alias(c) for c in columns]
+    )
+    return merged.select("first_seq", key, *columns).unionByName(loose)
+
+
+def merged_lines(merged: DataFrame, key: str, columns: Sequence[str], widths: Mapping[str, int]) -> DataFrame:
+    """Rows of :func:`merged_arrays` as comma-separated lines, every column padded to its width."""
+
+    def field(c):
+        return F.coalesce(F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
+
+    slots = [
+        F.concat(F.array_join(F.transform(c, field), ","), F.repeat(F.lit(","), F.lit(int(widths.get(c, 1))) - F.size(c))) for c in columns
+    ]
+    return merged.select(F.concat_ws(",", field(F.col(key)), *slots).alias("value"))
+
+
 def widen_merged(
     merged: DataFrame,
     key: str,
     columns: Sequence[str],
     widths: Mapping[str, int],
     existing: Sequence[str] = (),
-    max_width: int = 10_000,
 ) -> DataFrame:
     """Spread the long form over ``c, c_1, c_2 ...`` columns, one row per key.
 
     ``widths`` comes from :func:`repeat_widths` (a one-row-per-column result)
     or from the caller, so the schema is fixed before the data is touched.
-    A generated name that is already a column raises, as does a width above
-    ``max_width``; use the long form for such data.
+    A generated name that is already a column raises. For subjects with
+    thousands of values use :func:`merged_arrays`, whose schema stays narrow.
     """
-    names: list[tuple[str, int, str]] = []
-    taken = set(existing) | {key} | set(columns)
-    for c in columns:
-        w = int(widths.get(c, 1))
-        if w > max_width:
-            raise ValueError(f"column {c!r} needs {w} slots, above max_width={max_width}")
-        for k in range(max(w, 1)):
-            name = c if k == 0 else f"{c}_{k}"
-            if k > 0 and name in taken:
-                raise ValueError(f"generated column {name!r} already exists")
-            names.append((c, k, name))
+    names = merged_names(key, columns, widths, existing)
     entries = merged.groupBy(key).agg(
         F.map_from_entries(
             F.collect_list(F.struct(F.concat_ws("\u0001", "column_name", F.col("slot").cast("string")), "value"))
@@ -127,13 +163,12 @@ def merge_duplicates_wide(
     ord: str,
     columns: Sequence[str],
     widths: Mapping[str, int] | None = None,
-    max_width: int = 10_000,
 ) -> DataFrame:
     """Flagship merge, wide form: one row per key, then the unmerged null-key rows."""
     if widths is None:
         widths = {r["column_name"]: r["width"] for r in repeat_widths(df, key, ord, columns).collect()}
     merged = merge_long(df, key, ord, columns)
-    wide = widen_merged(merged, key, columns, widths, existing=df.columns, max_width=max_width)
+    wide = widen_merged(merged, key, columns, widths, existing=df.columns)
     loose = df.filter(F.col(key).isNull()).select(key, *[F.col(c).cast("string") for c in columns])
     return wide.unionByName(loose, allowMissingColumns=True)
 

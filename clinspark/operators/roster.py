@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinspark.functions.columns import pad_identifier, trim_edges
+from clinspark.operators.joins import salted_lookup_join
 from clinspark.operators.ranking import number_within
 from clinspark.sources.scratch import checkpoint_root
 
@@ -154,3 +155,16 @@ def export_records(master: DataFrame, fields: Sequence[str], ids: Sequence[int]
     if ids:
         out = out.filter(F.col("study_id").isin(list(ids)))
     return out.select(ord, *fields)
+
+
+def link_reports(reports: DataFrame, patients: DataFrame, number: str = "medipac_mrn") -> DataFrame:
+    """Reports with the study id of every patient whose ``mrn_a`` or ``mrn_b`` is the report's record number.
+
+    Numbers compare after padding to nine characters; empty ones match
+    nothing. A report that matches a patient by both numbers gives one row.
+    """
+    numbers = F.array_distinct(F.array(pad_identifier("mrn_a"), pad_identifier("mrn_b")))
+    known = patients.select("study_id", "n_dates", F.explode(numbers).alias("_mrn")).filter(F.col("_mrn") != "")
+    # One record number may hold a large share of the reports.
+    linked = salted_lookup_join(reports.withColumn("_mrn", pad_identifier(number)), known, ["_mrn"], spread="run_no")
+    return linked.select("study_id", "file_name", "run_no", number, "text", "n_dates")

@@ -110,14 +110,18 @@ def hlevel(path: Column) -> Column:
     return (F.size(F.split(path, r"\\", -1)) - 3).cast("int")
 
 
-def category_folders(categories: Column, df: DataFrame, project: str, disease: str | None) -> DataFrame:
-    """Every ancestor folder path of plus-separated categories, with its level."""
+def folder_paths(categories: Column, base: str) -> Column:
+    """Paths of all folders that plus-separated ``categories`` stand for, outermost first."""
     parts = F.split(categories, r"\+", -1)
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "\\"))
-    base = base_path(project, disease)
-    out = df.filter(categories.isNotNull() & (categories != "")).select(F.explode(prefixes).alias("_p")).select(
-        F.concat(F.lit(base), F.col("_p"), F.lit("\\")).alias("path")
+    return F.transform(
+        F.sequence(F.lit(1), F.size(parts)), lambda k: F.concat(F.lit(base), F.array_join(F.slice(parts, 1, k), "\\"), F.lit("\\"))
     )
+
+
+def category_folders(categories: Column, df: DataFrame, project: str, disease: str | None) -> DataFrame:
+    """Every ancestor folder path of plus-separated categories, with its level."""
+    paths = folder_paths(categories, base_path(project, disease))
+    out = df.filter(categories.isNotNull() & (categories != "")).select(F.explode(paths).alias("path"))
     return out.distinct().select("path", hlevel(F.col("path")).alias("level"))
 
 
@@ -133,6 +137,23 @@ def _node(path: Column, name: Column, visual: str, tooltip: Column, column: Colu
     ]
 
 
+def column_nodes(mapping: DataFrame, numeric: Sequence[str], project: str, disease: str | None) -> DataFrame:
+    """Path, label and tooltip of each study column's node, with its category; one row per column after the second."""
+    tooltip = F.when(F.coalesce(F.col("description"), F.lit("")) == "", F.col("label")).otherwise(F.col("description"))
+    label = F.trim(F.coalesce(F.col("label"), F.col("column_name")))
+    folder = F.concat(F.lit(base_path(project, disease)), F.replace(F.col("category"), F.lit("+"), F.lit("\\")), F.lit("\\"))
+    return mapping.filter(F.col("column_number") > 2).select(
+        "column_name", "column_number", "category", tooltip.alias("tooltip"), label.alias("label"),
+        F.concat(folder, label, F.lit("\\")).alias("cpath"),
+        F.col("column_name").isin(list(numeric)).alias("numeric"),
+    )
+
+
+def value_path() -> Column:
+    """Path of a value's node below its column's ``cpath``."""
+    return F.concat(F.col("cpath"), F.col("value"), F.lit("\\"))
+
+
 def ontology_nodes(
     extract: DataFrame,
     mapping: DataFrame,
@@ -160,14 +181,7 @@ def ontology_nodes(
     folders = category_folders(F.col("category"), mapping, project, disease)
     last = F.element_at(F.split(F.col("path"), r"\\", -1), -2)
     parts.append(folders.select(*_node(F.col("path"), last, "FA", last, none_i, none_s, none_s)))
-    tooltip = F.when(F.coalesce(F.col("description"), F.lit("")) == "", F.col("label")).otherwise(F.col("description"))
-    label = F.trim(F.coalesce(F.col("label"), F.col("column_name")))
-    cols = mapping.filter(F.col("column_number") > 2).select(
-        "column_name", "column_number", tooltip.alias("tooltip"),
-        label.alias("label"),
-        F.concat(F.lit(base), F.replace(F.col("category"), F.lit("+"), F.lit("\\")), F.lit("\\"), label, F.lit("\\")).alias("cpath"),
-        F.col("column_name").isin(list(numeric)).alias("numeric"),
-    )
+    cols = column_nodes(mapping, numeric, project, disease)
     parts.append(
         cols.filter(~F.col("numeric")).select(*_node(F.col("cpath"), F.col("label"), "FA", F.col("tooltip"), F.col("column_number"), none_s, none_s))
     )
@@ -183,10 +197,10 @@ def ontology_nodes(
         .filter(F.col("value").isNotNull() & ~F.col("value").isin(MISSING_TEXT) & ~F.col("value").rlike(r"^[0-9]+\z"))
         .distinct()
     )
-    vals = values.join(cols.filter(~F.col("numeric")), "column_name")
+    vals = values.join(F.broadcast(cols.filter(~F.col("numeric"))), "column_name")  # one row per extract column
     parts.append(
         vals.select(
-            *_node(F.concat(F.col("cpath"), F.col("value"), F.lit("\\")), F.col("value"), "LA", F.col("tooltip"),
+            *_node(value_path(), F.col("value"), "LA", F.col("tooltip"),
                    F.col("column_number"), F.col("value"), none_s)
         )
     )
@@ -274,8 +288,10 @@ def resolve_patients(extract: DataFrame, patients: DataFrame, project: str, key:
     return salted_lookup_join(rows, per, ["sourcesystem_cd"], spread=ord).select(ord, "patient_num")
 
 
-def extract_cells(extract: DataFrame, columns: DataFrame, numeric: Sequence[str], ord: str = "rec_seq") -> DataFrame:
-    """Non-empty cells after the subject and study columns: (ord, column_name, column_number, value, numeric).
+def extract_cells(
+    extract: DataFrame, columns: DataFrame, numeric: Sequence[str], ord: str = "rec_seq", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Non-empty cells after the subject and study columns: (ord, *keep, column_name, column_number, value, numeric).
 
     Text cells that are all digits have no concept and are left out; numeric
     cells must read as numbers.
@@ -283,8 +299,8 @@ def extract_cells(extract: DataFrame, columns: DataFrame, numeric: Sequence[str]
     rows = columns.filter(F.col("position") > 2).collect()
     src = {r["column_name"]: r["source"] for r in rows}
     pos = {r["column_name"]: r["position"] for r in rows}
-    long = extract.select(ord, *[trim_edges(F.col(s)).alias(n) for n, s in src.items()]).unpivot(
-        [ord], list(src), "column_name", "value"
+    long = extract.select(ord, *keep, *[trim_edges(F.col(s)).alias(n) for n, s in src.items()]).unpivot(
+        [ord, *keep], list(src), "column_name", "value"
     )
     cells = long.filter(F.col("value").isNotNull() & ~F.col("value").isin(MISSING_TEXT))
     number = F.create_map(*[x for n, p in pos.items() for x in (F.lit(n), F.lit(p))])
@@ -295,27 +311,33 @@ def extract_cells(extract: DataFrame, columns: DataFrame, numeric: Sequence[str]
     )
 
 
-def resolve_concepts(cells: DataFrame, keys: DataFrame, labels: DataFrame) -> DataFrame:
-    """Leaf concept per cell: text cells by (column, value), numeric cells by column alone.
+def resolve_concepts(cells: DataFrame, columns: DataFrame, project: str) -> DataFrame:
+    """Leaf concept per cell: that of its value for text columns, that of its column for numeric ones.
 
-    One equi-join on (column, node): numeric cells look up their column's
-    label, which is the node name of the column's single leaf.
+    Concept ids are digests of node paths, so they are computed from
+    ``columns`` (see :func:`column_nodes`) and the value, without a lookup.
     """
-    lab = labels.select("column_number", F.trim(F.coalesce(F.col("label"), F.col("column_name"))).alias("_label"))
-    c = cells.join(F.broadcast(lab), "column_number", "left")  # one row per extract column
-    c = c.withColumn("node", F.when(F.col("numeric"), F.col("_label")).otherwise(F.col("value")))
-    # A common value (or a numeric column's single leaf) is a hot key. Finding
-    # hot keys up front would unpivot the whole extract a second time, so this
-    # join leaves them to adaptive execution, which splits skewed partitions
-    # from shuffle statistics.
-    return c.join(keys, ["column_number", "node"]).drop("_label")
-
-
-def observation_facts(cells: DataFrame, patients: DataFrame, project: str, ord: str = "rec_seq") -> DataFrame:
-    """One entity-attribute-value fact per resolved cell of a resolved patient."""
-    f = cells.join(patients, ord)
+    placed = cells.join(F.broadcast(columns.select("column_number", "cpath")), "column_number")  # one row per extract column
+    path = F.when(F.col("numeric"), F.col("cpath")).otherwise(value_path())
+    return placed.withColumn("concept_cd", concept_id(path, project)).drop("cpath")
+
+
+def patients_per_node(facts: DataFrame, columns: DataFrame, project: str, disease: str | None) -> DataFrame:
+    """(path, level, n_patients) of every ontology node with a fact at or below it; each patient counts once a node."""
+    value = F.when(F.col("valtype_cd") == "T", F.col("tval_char"))
+    seen = facts.select("patient_num", "column_name", value.alias("value")).distinct()
+    top = [F.lit(p) for p in dict.fromkeys([base_path(project, None), base_path(project, disease)])]
+    above = F.concat(F.array(*top), folder_paths(F.col("category"), base_path(project, disease)), F.array("cpath"))
+    placed = seen.join(F.broadcast(columns.select("column_name", "cpath", above.alias("_above"))), "column_name")
+    paths = F.when(F.col("value").isNull(), F.col("_above")).otherwise(F.concat("_above", F.array(value_path())))
+    counted = placed.select("patient_num", F.explode(paths).alias("path")).groupBy("path").agg(F.countDistinct("patient_num").alias("n_patients"))
+    return counted.select("path", hlevel(F.col("path")).alias("level"), "n_patients")
+
+
+def observation_facts(cells: DataFrame, project: str, ord: str = "rec_seq") -> DataFrame:
+    """One entity-attribute-value fact per resolved cell; cells carry their row's ``patient_num``."""
     num = F.col("numeric")
-    return f.select(
+    return cells.select(
         ord,
         "column_name",
         "patient_num",

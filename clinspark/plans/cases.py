@@ -52,6 +52,30 @@ def attach_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return cx.attach_reports(patients, cases).select("doc_id", "barcode", "report_name")
 
 
+def extract_element_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and definition in every stored data-element document."""
+    return cx.extract_element_metadata(read_table(spark, data_dir, "element_docs"))
+
+
+def data_element_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinical XML fields with the label and definition of their data element."""
+    fields = flatten_clinical_xml(spark, data_dir).filter(F.col("error").isNull())
+    elements = cx.latest_metadata(extract_element_metadata(spark, data_dir))
+    return cx.enrich_data_elements(fields, elements).select("doc_id", "pos", "tag", "value", "cde", "label", "definition")
+
+
+def clinical_config_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loader configuration rows for the exported fields of every manifest-listed XML document."""
+    cases = _cases(spark, data_dir).filter(F.col("manifest_name").contains(".xml"))
+    return cx.loader_config(cx.flatten_clinical_xml(cases), cx.latest_metadata(extract_element_metadata(spark, data_dir)))
+
+
+def write_clinical_config(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the loader configuration as delimited text and return the manifest entries that failed to load."""
+    write_delimited(clinical_config_job(spark, data_dir), out_dir)
+    return manifest_load_status(spark, data_dir).filter(F.col("status") != "loaded")
+
+
 def write_cohort_files(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write one wide delimited file set per disease and return the manifest entries that failed to load.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clinspark.functions.columns import format_icd9 as format_icd9_col
 from clinspark.operators import profile, records
-from clinspark.sources.files import write_delimited
+from clinspark.sources.files import write_headed_lines
 from clinspark.sources.tables import read_table
 
 KEY = "subj_id"
@@ -53,24 +53,23 @@ def merge_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_records_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged file as written: one row per subject, columns c, c_1, ...; null-key rows unmerged."""
+    """One record per subject, every column an array of its distinct values in order; null-key rows unmerged."""
     df = abstracts(spark, data_dir)
-    return records.merge_duplicates_wide(df, KEY, ORD, merged_columns(df))
+    return records.merged_arrays(df, KEY, ORD, merged_columns(df))
 
 
-def write_merged_file(spark: SparkSession, data_dir: str, out_dir: str, max_width: int = 10_000) -> DataFrame:
+def write_merged_file(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the merged extract as delimited text and return the duplicate-key counts.
 
     One line per subject with columns ``c, c_1, ...`` widened to each
-    column's largest slot, then the rows with a null subject unmerged.
-    Fails when a generated column name already exists or a column needs
-    more than ``max_width`` slots; the long form has no such limit.
+    column's largest slot, however many that are, then the rows with a null
+    subject unmerged. Fails when a generated column name already exists.
     """
     df = abstracts(spark, data_dir)
     cols = merged_columns(df)
     widths = {r["column_name"]: r["width"] for r in records.repeat_widths(df, KEY, ORD, cols).collect()}
-    wide = records.merge_duplicates_wide(df, KEY, ORD, cols, widths=widths, max_width=max_width)
-    write_delimited(wide, out_dir)
+    header = [KEY, *(name for _, _, name in records.merged_names(KEY, cols, widths, existing=df.columns))]
+    write_headed_lines(records.merged_lines(records.merged_arrays(df, KEY, ORD, cols), KEY, cols, widths), ",".join(header), out_dir)
     return records.duplicate_key_summary(df, KEY, ORD)
 
 
@@ -166,6 +165,15 @@ SELECT subj_id, column_name,
 FROM f
 """
 
+MERGED_RECORDS_WIDE_SQL = f"""
+WITH {_LONG}
+SELECT min(first_seen) AS first_seq, subj_id,
+       {', '.join(f"list(value ORDER BY first_seen) FILTER (WHERE column_name = '{c}') AS {c}" for c in _MERGED_COLS.split(', '))}
+FROM f GROUP BY subj_id
+UNION ALL
+SELECT rec_seq, subj_id, {', '.join(f'[{c}]' for c in _MERGED_COLS.split(', '))} FROM d WHERE subj_id IS NULL
+"""
+
 REPEAT_WIDTHS_SQL = f"""
 WITH {_LONG}, w AS (SELECT subj_id, column_name, count(*) AS n FROM f GROUP BY 1, 2)
 SELECT column_name, CAST(max(n) AS INT) AS width FROM w GROUP BY 1

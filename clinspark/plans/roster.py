@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinspark.operators import records, roster
+from clinspark.plans import chunks
 from clinspark.sources.files import write_delimited
 from clinspark.sources.tables import read_table
 
@@ -90,6 +91,11 @@ def master_with_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.master_with_dates(master, events, ORD)
 
 
+def registry_notes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assembled note reports of registry patients, found by either of the patient's record numbers."""
+    return roster.link_reports(chunks.assemble_reports(spark, data_dir), master_with_dates(spark, data_dir))
+
+
 def patient_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested document per master patient with its surgery events in order."""
     master, _ = roster.split_roster(read_table(spark, data_dir, "roster_rows"))

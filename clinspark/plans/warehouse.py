@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +50,17 @@ class Study:
     def patients(self) -> DataFrame:
         return warehouse.patient_dimension(self.extract, PROJECT, LOAD_TS)
 
-    def resolved_cells(self, nodes: DataFrame | None = None) -> DataFrame:
-        cells = warehouse.extract_cells(self.extract, self.columns, self.numeric)
-        keys = warehouse.concept_keys(self.nodes() if nodes is None else nodes)
-        return warehouse.resolve_concepts(cells, keys, self.mapping)
+    def column_nodes(self) -> DataFrame:
+        return warehouse.column_nodes(self.mapping, self.numeric, PROJECT, DISEASE)
 
-    def facts(self, nodes: DataFrame | None = None) -> DataFrame:
+    def resolved_cells(self, rows: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        cells = warehouse.extract_cells(self.extract if rows is None else rows, self.columns, self.numeric, keep=keep)
+        return warehouse.resolve_concepts(cells, self.column_nodes(), PROJECT)
+
+    def facts(self) -> DataFrame:
+        # Patients join the rows before these are cut into cells.
         resolved = warehouse.resolve_patients(self.extract, self.patients(), PROJECT)
-        return warehouse.observation_facts(self.resolved_cells(nodes), resolved, PROJECT)
+        return warehouse.observation_facts(self.resolved_cells(self.extract.join(resolved, "rec_seq"), ["patient_num"]), PROJECT)
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +89,17 @@ def concept_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.concept_dimension(Study(spark, data_dir).nodes(), PROJECT, LOAD_TS)
 
 
+def concept_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf concepts by column number and node name."""
+    return warehouse.concept_keys(Study(spark, data_dir).nodes())
+
+
+def ontology_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients with an observation at or below each ontology node."""
+    st = Study(spark, data_dir)
+    return warehouse.patients_per_node(st.facts(), st.column_nodes(), PROJECT, DISEASE)
+
+
 def resolve_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaf concept of every usable extract cell."""
     return Study(spark, data_dir).resolved_cells().select("rec_seq", "column_name", "concept_cd")
@@ -126,8 +141,7 @@ def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     st = Study(spark, data_dir)
     out_dir = out_dir or warehouse_dir(spark)
-    # The nodes feed the ontology, the concept table and the concept keys of
-    # the facts; a reliable checkpoint (in the session's checkpoint
+    # The nodes feed the ontology and the concept table; a reliable checkpoint (in the session's checkpoint
     # directory) computes them once and survives lost executors.
     checkpoint_root(spark)
     nodes = st.nodes().checkpoint(eager=True)
@@ -135,7 +149,7 @@ def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "ontology": warehouse.ontology_table(nodes, PROJECT, LOAD_TS),
         "concept_dimension": warehouse.concept_dimension(nodes, PROJECT, LOAD_TS),
         "patient_dimension": st.patients(),
-        "observation_fact": st.facts(nodes),
+        "observation_fact": st.facts(),
     }
     parts = []
     for name, df in tables.items():

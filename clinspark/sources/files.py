@@ -7,8 +7,9 @@ order survives any later shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,17 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+def write_headed_lines(lines: DataFrame, header: str, path: str, mode: str = "overwrite") -> None:
+    """Text ``lines`` (one column, ``value``) with ``header`` as the first line of every part file."""
+
+    def headed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"value": [header]})
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(batch.columns, ["value"])
+
+    lines.mapInArrow(headed, "value string").write.mode(mode).text(path)
+
+
 def read_json_records(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """One row per element of the top-level array (or per line) of each ``*.json`` file."""
     reader = spark.read.option("multiLine", True).option("pathGlobFilter", "*.json")

@@ -9,6 +9,7 @@ CASES = [
     ("duplicate_key_summary", registry.DUPLICATE_KEY_SUMMARY_SQL, ()),
     ("repeat_widths", registry.REPEAT_WIDTHS_SQL, ()),
     ("merge_duplicate_records", registry.MERGE_DUPLICATE_RECORDS_SQL, ()),
+    ("merged_records_wide", registry.MERGED_RECORDS_WIDE_SQL, ()),
     ("number_repeats", registry.NUMBER_REPEATS_SQL, ()),
     ("top_values", registry.TOP_VALUES_SQL, ()),
     ("audit_dates", registry.AUDIT_DATES_SQL, ()),

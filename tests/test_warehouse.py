@@ -86,9 +86,14 @@ def test_hand_worked_star(spark):
     nodes = ops.ontology_nodes(extract, mapping, sources, ["AGE"], "DEMO", "Breast")
     assert sorted(r.name for r in nodes.collect()) == sorted(["DEMO", "Breast", "Demo", "Age", "Sex", "F", "M", "Race", "Asian"])
     patients = ops.patient_dimension(extract, "DEMO", "2020-01-01 00:00:00")
-    cells = ops.extract_cells(extract, cols, ["AGE"])
-    resolved = ops.resolve_concepts(cells, ops.concept_keys(nodes), mapping)
-    facts = ops.observation_facts(resolved, ops.resolve_patients(extract, patients, "DEMO"), "DEMO")
+    rows = extract.join(ops.resolve_patients(extract, patients, "DEMO"), "rec_seq")
+    cells = ops.extract_cells(rows, cols, ["AGE"], keep=["patient_num"])
+    resolved = ops.resolve_concepts(cells, ops.column_nodes(mapping, ["AGE"], "DEMO", "Breast"), "DEMO")
+    facts = ops.observation_facts(resolved, "DEMO")
+    assert facts.join(ops.concept_keys(nodes), "concept_cd", "left_anti").count() == 0
+    counts = {r.path: (r.level, r.n_patients) for r in ops.patients_per_node(facts, ops.column_nodes(mapping, ["AGE"], "DEMO", "Breast"), "DEMO", "Breast").collect()}
+    assert counts["\\Public Studies\\DEMO\\"] == (1, facts.select("patient_num").distinct().count())
+    assert set(counts) == {r.path for r in nodes.collect()}
     assert facts.count() == 5
     assert facts.filter("column_name = 'AGE' AND nval_num = 0").count() == 1
 

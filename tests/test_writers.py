@@ -69,7 +69,7 @@ def test_merged_file_lines(spark, odd_dir):
     assert summary == registry.duplicate_key_summary(spark, odd_dir).collect()
     back = read_delimited(spark, out, na_values=None, ord=None)
     df = pd.read_parquet(f"{odd_dir}/abstracts.parquet")
-    assert back.count() == df.subj_id.nunique() + df.subj_id.isna().sum()
+    assert back.count() == df.subj_id.nunique() + len(df[df.subj_id.isna()].drop(columns="rec_seq").drop_duplicates())
     widths = {r.column_name: r.width for r in registry.repeat_widths(spark, odd_dir).collect()}
     for c, w in widths.items():
         assert c in back.columns and (w == 1 or f"{c}_{w - 1}" in back.columns) and f"{c}_{w}" not in back.columns, c
