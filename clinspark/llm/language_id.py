@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.llm.words import WordMemo, id_and_text, per_text, split_words, text_column, text_slices
+from clinspark.llm.words import WordMemo, id_and_text, kept_by_worker, per_text, split_words, text_column, text_slices
 
 HIDDEN = 12
 #: Bytes that the network reads before its state starts afresh, for text without white space.
@@ -198,7 +197,7 @@ def fit(docs: DataFrame, learnable=lambda doc_id: F.lit(True)) -> Network:
     return train([pair for pair, n in sorted(words.items()) for _ in range(int(n**0.5))])
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def known_words(shared: Broadcast) -> WordMemo:
     """The worker's memo of word evidence under one model, kept from task to task."""
     return WordMemo(lambda words: list(word_evidence(words, shared.value).astype(np.float32)))

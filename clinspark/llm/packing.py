@@ -20,7 +20,6 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from clinspark.llm.tokenizer import load_tokenizer, tokenizer_json
-from clinspark.llm.words import WordMemo, id_and_text, split_words, text_column, text_slices
+from clinspark.llm.words import WordMemo, id_and_text, kept_by_worker, split_words, text_column, text_slices
 
 GROUP_PIECES = 20_000
 GROUP_BYTES = 64_000_000
@@ -150,7 +149,7 @@ class WordIds:
         return found
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def word_ids(content: str) -> WordMemo:
     """The worker's memo of token ids, kept from task to task."""
     return WordMemo(WordIds(content))

@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from clinspark.llm.tokenizer import load_tokenizer, tokenizer_json
-from clinspark.llm.words import WordMemo, id_and_text, per_text, split_words, text_column, text_slices
+from clinspark.llm.words import WordMemo, id_and_text, kept_by_worker, per_text, split_words, text_column, text_slices
 
 NO_RANK = np.iinfo(np.int32).max
 BLOCK_WORDS = 50_000
@@ -131,7 +130,7 @@ class WordTokenCounter:
         np.add.at(counts, np.asarray(owners, dtype=np.int64)[part], count_symbols([s for s, _ in split], self.table))
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def word_counts(content: str) -> WordMemo:
     """The worker's memo of token counts, kept from task to task."""
     return WordMemo(WordTokenCounter(content))

@@ -11,7 +11,6 @@ toxic span, so a long clean text around an insult does not hide it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.llm.words import WordMemo, Words, id_and_text, split_words, text_column, text_slices
+from clinspark.llm.words import WordMemo, Words, id_and_text, kept_by_worker, split_words, text_column, text_slices
 
 BUCKETS = 1 << 17
 DIMENSIONS = 4
@@ -191,7 +190,7 @@ def fit(docs: DataFrame, labels: DataFrame, learnable=lambda doc_id: F.lit(True)
     return train(*training_rows(docs, labels, learnable))
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def known_words(shared: Broadcast) -> WordMemo:
     """The worker's memo of word evidence under one model, kept from task to task."""
     return WordMemo(lambda words: list(word_evidence(words, shared.value).astype(np.float32)))

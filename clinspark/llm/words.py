@@ -9,6 +9,7 @@ Python worker, within a fixed number of words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -89,3 +90,23 @@ class WordMemo:
         if new:
             self.known.update(zip(new, self.compute(new), strict=True))
         return list(map(self.known.__getitem__, words))
+
+
+_held: dict[str, Any] = {}
+
+
+def kept_by_worker(build: Callable[[Any], WordMemo]) -> Callable[[Any], WordMemo]:
+    """``build``, its memo kept from task to task.
+
+    A Python worker serves many stages. It holds the memo used last and lets
+    go of every other, so that stages do not add up in its memory.
+    """
+
+    @wraps(build)
+    def memo(source: Any) -> WordMemo:
+        if _held.get("key") != (build, source):
+            _held.clear()
+            _held.update(key=(build, source), memo=build(source))
+        return _held["memo"]
+
+    return memo
