@@ -85,7 +85,9 @@ def _flatten_udf():
 def flatten_clinical_xml(cases: DataFrame, doc: str = "doc_id", xml: str = "xml", disease: str = "disease") -> DataFrame:
     """One row per element with text: (doc, pos, tag, value, cde, error); failures as pos-0 error rows."""
     docs = cases.filter(F.col(xml).isNotNull()).select(doc, _flatten_udf()(F.col(xml), F.col(disease)).alias("_f"))
-    return docs.select(doc, F.inline("_f")).select(doc, "pos", "tag", "value", "cde", "error")
+    # A plain inline would make Spark parse every document once more, to leave out those without elements.
+    rows = docs.select(doc, F.inline_outer("_f")).filter(F.col("pos").isNotNull())
+    return rows.select(doc, "pos", "tag", "value", "cde", "error")
 
 
 def pivot_fields(fields: DataFrame, doc: str = "doc_id") -> DataFrame:
@@ -94,12 +96,6 @@ def pivot_fields(fields: DataFrame, doc: str = "doc_id") -> DataFrame:
     return ok.groupBy(doc, "tag").agg(F.max_by("value", "pos").alias("value"))
 
 
-def wide_fields(pivoted: DataFrame, tags: list[str], doc: str = "doc_id") -> DataFrame:
-    """Wide form, one column per tag. ``tags`` is passed in (or collected as a small
-    distinct list by the caller) so the schema is fixed before the pivot runs."""
-    return pivoted.groupBy(doc).pivot("tag", tags).agg(F.first("value"))
-
-
 def load_status(cases: DataFrame, fields: DataFrame, doc: str = "doc_id", name: str = "manifest_name") -> DataFrame:
     """Per manifest entry naming an XML file: missing, parse_error or loaded."""
     listed = cases.filter(F.col(name).contains(".xml")).select(doc, name, F.col("xml").isNull().alias("_missing"))
@@ -126,25 +122,30 @@ def tag_cohort(pivoted: DataFrame, cases: DataFrame, doc: str = "doc_id") -> Dat
 
 
 def cohort_export(pivoted: DataFrame, cases: DataFrame, doc: str = "doc_id") -> DataFrame:
-    """Long export rows (SSN, field, value, cohort_tag) for the delimited per-disease files."""
-    tagged = tag_cohort(pivoted, cases, doc)
-    other = pivoted.filter(F.col("tag") != "bcr_patient_barcode")
-    return other.join(tagged.withColumnRenamed("tag", "cohort_tag"), doc).select(
-        "SSN", F.col("tag").alias("field"), "value", "cohort_tag"
+    """Long export rows (doc, SSN, field, value, cohort_tag) for the delimited per-disease files.
+
+    The fields of a document are grouped with its barcode, so documents are parsed once.
+    """
+    is_barcode = F.col("tag") == "bcr_patient_barcode"
+    grouped = pivoted.groupBy(doc).agg(
+        F.max(F.when(is_barcode, F.col("value"))).alias("SSN"),
+        F.collect_list(F.when(~is_barcode, F.struct(F.col("tag").alias("field"), "value"))).alias("_fields"),
     )
+    tagged = grouped.filter(F.col("SSN").isNotNull()).join(cases.select(doc, F.col("disease").alias("cohort_tag")), doc)
+    return tagged.select(doc, "SSN", F.inline("_fields"), "cohort_tag")
 
 
-def attach_reports(patients: DataFrame, cases: DataFrame, doc: str = "doc_id") -> DataFrame:
-    """Per patient, the report with the smallest doc id whose name stem is the barcode and whose text exists."""
-    candidates = (
-        cases.filter(F.col("report_name").isNotNull() & F.col("report_text").isNotNull())
-        .groupBy(stem("report_name").alias("barcode"))
-        .agg(
-            F.min_by("report_name", doc).alias("report_name"),
-            F.min(doc).alias("report_doc"),
-        )
+def first_reports(cases: DataFrame, doc: str = "doc_id") -> DataFrame:
+    """Per barcode (a report's name stem), the report with text and the smallest doc id: (barcode, report_name, report_doc)."""
+    named = cases.filter(F.col("report_name").isNotNull() & F.col("report_text").isNotNull())
+    return named.groupBy(stem("report_name").alias("barcode")).agg(
+        F.min_by("report_name", doc).alias("report_name"), F.min(doc).alias("report_doc")
     )
-    return patients.join(candidates, "barcode", "left").select(doc, "barcode", "report_name", "report_doc")
+
+
+def attach_reports(patients: DataFrame, cases: DataFrame, doc: str = "doc_id") -> DataFrame:
+    """Per patient, the first report named after the barcode, if any."""
+    return patients.join(first_reports(cases, doc), "barcode", "left").select(doc, "barcode", "report_name", "report_doc")
 
 
 def observation_segments(cases: DataFrame, obs_time: str = "201801090940", doc: str = "doc_id") -> DataFrame:
@@ -186,7 +187,6 @@ def hl7_messages(
         F.max(F.when(F.col("tag") == "gender", F.col("value"))).alias("gender"),
         F.max(F.when(F.col("tag") == "race", F.col("value"))).alias("race"),
     ).filter(F.col("barcode").isNotNull())
-    attached = attach_reports(fields.select(doc, "barcode"), cases, doc).select(doc, "report_name", "report_doc")
     obx = (
         observation_segments(cases, obs_time, doc)
         .groupBy(F.col(doc).alias("report_doc"))
@@ -205,7 +205,8 @@ def hl7_messages(
         F.lit("OBR|||"), pid, F.lit(f"^Reports^{message_time[:8]}|DIAGNOSIS:^PATHOLOGY|||{message_time}|||||||||||||"),
         pid, F.lit(f"||{message_time}|||F"),
     )
-    joined = fields.join(attached, doc, "left").join(obx, "report_doc", "left")
+    # Segments meet their report before its patient: patients without a report would otherwise share one null key.
+    joined = fields.join(first_reports(cases, doc).join(obx, "report_doc", "left"), "barcode", "left")
     segments = F.concat(F.array(msh, pid_seg, obr), F.coalesce(F.transform("_obx", lambda s: s["segment"]), F.array().cast("array<string>")))
     return joined.select(doc, "barcode", "report_name", F.array_join(segments, "\r").alias("message"))
 

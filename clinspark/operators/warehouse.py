@@ -210,9 +210,14 @@ def ontology_nodes(
     return out.withColumn("concept_cd", concept_id(F.col("path"), project))
 
 
-def duplicate_paths(nodes: DataFrame) -> DataFrame:
-    """Paths held by more than one node; a correct ontology has none."""
-    return nodes.groupBy("path").count().filter(F.col("count") > 1)
+def unique_paths(nodes: DataFrame) -> DataFrame:
+    """``nodes`` as they are; a job that reads them fails when two share a path, and so a concept id."""
+    rest = [c for c in nodes.columns if c != "path"]
+    grouped = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in rest])
+    path = F.when(F.col("_n") == 1, F.col("path")).otherwise(
+        F.raise_error(F.concat(F.lit("several ontology nodes at "), F.col("path"))).cast("string")
+    )
+    return grouped.select(path.alias("path"), *rest).select(*nodes.columns)
 
 
 def ontology_table(nodes: DataFrame, project: str, load_ts: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinspark.functions.columns import strip_non_ascii as strip_col
 from clinspark.operators import clinical_xml as cx
 from clinspark.operators import records
-from clinspark.sources.files import write_delimited
+from clinspark.sources.files import write_delimited, write_documents
 from clinspark.sources.scratch import checkpoint_root
 from clinspark.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def tag_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def clinical_xml_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export rows of manifest-listed XML: (SSN, field, value, cohort_tag)."""
     cases = _cases(spark, data_dir).filter(F.col("manifest_name").contains(".xml"))
-    return cx.cohort_export(cx.pivot_fields(cx.flatten_clinical_xml(cases)), cases)
+    return cx.cohort_export(cx.pivot_fields(cx.flatten_clinical_xml(cases)), cases).drop("doc_id")
 
 
 def attach_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def write_cohort_files(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
     ``<out_dir>/<disease>`` has SSN first, one column per field found in
     that disease's documents (sorted by name) and the disease as ``tag``
-    last. The flattened fields are checkpointed once, so the documents are
+    last. Of documents that share a barcode, the smallest id's value counts. The flattened fields are checkpointed once, so the documents are
     parsed once for all diseases. The field lists brought to the driver
     are element names, bounded by the XML schema, not by the number of
     documents.
@@ -98,7 +98,7 @@ def write_cohort_files(spark: SparkSession, data_dir: str, out_dir: str) -> Data
         clash = {"SSN", "tag"} & set(names)
         if clash:
             raise ValueError(f"fields {sorted(clash)} of {disease!r} clash with the export's own columns")
-        wide = export.filter(F.col("cohort_tag") == disease).groupBy("SSN").pivot("field", names).agg(F.first("value"))
+        wide = export.filter(F.col("cohort_tag") == disease).groupBy("SSN").pivot("field", names).agg(F.min_by("value", "doc_id"))
         write_delimited(wide.select("SSN", *names, F.lit(disease).alias("tag")), f"{out_dir}/{disease}")
     return cx.load_status(cases, fields).filter(F.col("status") != "loaded")
 
@@ -124,6 +124,11 @@ def write_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return cx.report_documents(_cases(spark, data_dir))
 
 
+def write_reports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write every pathology report text under its name."""
+    write_documents(write_report_documents(spark, data_dir), out_dir)
+
+
 def strip_non_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report texts with every non-ASCII character deleted."""
     return _cases(spark, data_dir).select("doc_id", strip_col("report_text").alias("report_text"))
@@ -138,6 +143,11 @@ def cleaned_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.upsert_by_key(target, changed, "doc_id", insert=False)
 
 
+def write_cleaned_texts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the cleaned text table; cleaning what was written changes nothing."""
+    cleaned_text_table(spark, data_dir).write.parquet(out_dir)
+
+
 def clean_text_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys whose text changes when non-ASCII characters are stripped, with old and new text."""
     target = _cases(spark, data_dir).select("doc_id", F.col("report_text").alias("old_text"))

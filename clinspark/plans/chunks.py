@@ -33,8 +33,7 @@ def write_framed_runs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
         framed.repartitionByRange("file_name", "run_no")
         .sortWithinPartitions("file_name", "run_no")
         .select("file_name", value.alias("value"))
-        .write.mode("overwrite")
-        .partitionBy("file_name")
+        .write.partitionBy("file_name")
         .text(out_dir)
     )
 

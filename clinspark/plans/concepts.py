@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinspark.operators import annotate, terminology
+from clinspark.sources.files import write_delimited
 from clinspark.sources.tables import read_table
 
 ONTOLOGY = "SNOMEDCT"
@@ -24,6 +25,11 @@ def term_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return terminology.label_terms(terms, _t(spark, data_dir, "vocab_hits"))
 
 
+def write_term_labels(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write term, concept id and name as delimited text."""
+    write_delimited(term_labels(spark, data_dir), out_dir)
+
+
 def term_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """ASCII synonyms (or labels) of each term's qualifying hits."""
     terms = terminology.distinct_terms(_t(spark, data_dir, "mentions"))
@@ -95,6 +101,11 @@ def concept_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotate.concept_vocabulary(_t(spark, data_dir, "abstracts"))
 
 
+def write_vocabulary(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the distinct concept codes, a line each, in first-seen order across part files."""
+    concept_vocabulary(spark, data_dir).orderBy("first_rec_seq", "first_pos").select("code").write.text(out_dir)
+
+
 def count_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept entries per abstract record."""
     return annotate.count_concepts(_t(spark, data_dir, "abstracts"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clinspark.functions.columns import format_icd9 as format_icd9_col
 from clinspark.operators import profile, records
-from clinspark.sources.files import write_headed_lines
+from clinspark.sources.files import write_delimited, write_headed_lines
 from clinspark.sources.tables import read_table
 
 KEY = "subj_id"
@@ -78,6 +78,11 @@ def number_repeats(spark: SparkSession, data_dir: str, form: str = "abstract") -
     return records.number_repeats(abstracts(spark, data_dir), KEY, ORD, form=form)
 
 
+def write_repeats(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the numbered repeat instances as a delimited import file."""
+    write_delimited(number_repeats(spark, data_dir), out_dir)
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill rate, distinct count, mode and 75th percentile of every column."""
     return profile.profile_columns(abstracts(spark, data_dir))
@@ -110,6 +115,11 @@ def registry_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.registry_profile(abstracts(spark, data_dir), DATE_COLUMNS, ORD)
 
 
+def write_profile(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the column profile as delimited text."""
+    write_delimited(registry_profile_job(spark, data_dir), out_dir)
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct counts per text column, exact where the count is small."""
     df = abstracts(spark, data_dir)
@@ -122,6 +132,11 @@ def csv_to_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.rows_as_json(df, ORD, profile.text_columns(df))
 
 
+def write_json_lines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write every row as a line of JSON, in file order across part files."""
+    csv_to_json_export(spark, data_dir).orderBy(ORD).select("record").write.text(out_dir)
+
+
 def format_icd9(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ICD-9 codes with the implied decimal point inserted."""
     df = abstracts(spark, data_dir)

@@ -168,8 +168,8 @@ def write_report_json(spark: SparkSession, data_dir: str, out_dir: str, strict:
         reports.raise_on_errors(docs)
     rejected = _rejected(blocks)
     docs_path, quarantine_path = f"{out_dir}/documents", f"{out_dir}/quarantine"
-    docs.write.mode("overwrite").json(docs_path)
-    rejected.write.mode("overwrite").json(quarantine_path)
+    docs.write.json(docs_path)
+    rejected.write.json(quarantine_path)
     counts = [
         spark.read.schema(df.schema).json(path).groupBy().count().select(F.lit(name).alias("output"), F.col("count").alias("rows"))
         for name, df, path in (("documents", docs, docs_path), ("quarantine", rejected, quarantine_path))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinspark.operators import records, roster
 from clinspark.plans import chunks
-from clinspark.sources.files import write_delimited
+from clinspark.sources.files import write_delimited, write_json_records
 from clinspark.sources.tables import read_table
 
 ORD = "row_no"
@@ -91,6 +91,11 @@ def master_with_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.master_with_dates(master, events, ORD)
 
 
+def write_master_file(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the master file with surgery dates as delimited text, by study id across part files."""
+    write_delimited(master_with_dates(spark, data_dir).orderBy("study_id"), out_dir)
+
+
 def registry_notes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assembled note reports of registry patients, found by either of the patient's record numbers."""
     return roster.link_reports(chunks.assemble_reports(spark, data_dir), master_with_dates(spark, data_dir))
@@ -104,6 +109,11 @@ def patient_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.nest_children(parent, "study_id", {"surgeries": (events, "event_no")})
 
 
+def write_patient_documents(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write one JSON document per master patient, a line each."""
+    write_json_records(patient_documents(spark, data_dir), out_dir)
+
+
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen fields of every master roster row (no id filter)."""
     master, _ = roster.split_roster(read_table(spark, data_dir, "roster_rows"))

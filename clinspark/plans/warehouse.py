@@ -11,12 +11,14 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinspark.operators import terminology, warehouse
 from clinspark.plans.concepts import DESCRIPTION_MARKER
+from clinspark.sources.files import write_delimited
 from clinspark.sources.scratch import checkpoint_root, shared_dir
 from clinspark.sources.tables import read_table
 
@@ -40,12 +42,17 @@ class Study:
         first = desc.groupBy("item").agg(F.min_by("text", "line_no").alias("description"))
         self.registry = items.select("item", "name").join(first, "item", "left")
         self.mapping = warehouse.column_mapping(self.described, self.registry, FILENAME)
-        # One row per extract column: small by construction.
-        self.numeric = [r[0] for r in self.described.filter(F.col("data_type") == "NUMERIC").select("column_name").collect()]
         self.sources = warehouse.study_column_sources(self.extract, FIRST_COLUMN, LAST_COLUMN)
 
+    @cached_property
+    def numeric(self) -> list[str]:
+        """Names of the numeric columns, read when first needed; one row per extract column at most."""
+        return [r[0] for r in self.described.filter(F.col("data_type") == "NUMERIC").select("column_name").collect()]
+
     def nodes(self) -> DataFrame:
-        return warehouse.ontology_nodes(self.extract, self.mapping, self.sources, self.numeric, PROJECT, DISEASE)
+        return warehouse.unique_paths(
+            warehouse.ontology_nodes(self.extract, self.mapping, self.sources, self.numeric, PROJECT, DISEASE)
+        )
 
     def patients(self) -> DataFrame:
         return warehouse.patient_dimension(self.extract, PROJECT, LOAD_TS)
@@ -73,6 +80,11 @@ def column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).mapping.select("filename", "category", "column_number", "label", "description")
 
 
+def write_column_mapping(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the column mapping as tab-separated text, by column number."""
+    write_delimited(column_mapping(spark, data_dir).orderBy("column_number"), out_dir, sep="\t")
+
+
 def category_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ancestor folder paths of the dictionary's ontology categories."""
     d = read_table(spark, data_dir, "field_dictionary")

@@ -26,6 +26,6 @@ def read_bulk(spark: SparkSession, path: str) -> DataFrame:
     return records.select(action.alias("action"), F.substring_index(whole, "\n", -1).alias("source")).select("action.index.*", "source")
 
 
-def write_bulk(actions: DataFrame, path: str, batch_size: int = 10_000, mode: str = "overwrite") -> None:
+def write_bulk(actions: DataFrame, path: str, batch_size: int = 10_000, mode: str = "error") -> None:
     """Write every action, at most ``batch_size`` records per file; the last partial batch included."""
     bulk_lines(actions).write.mode(mode).option("maxRecordsPerFile", batch_size).text(path)

@@ -1,5 +1,7 @@
 """Readers and writers for delimited, JSON, text and framed files.
 
+Writers fail when their folder exists, unless another ``mode`` is asked for.
+
 Readers attach an explicit position column where row order matters, taken at
 the scan (file path, byte offset of the split, row within the split), so
 order survives any later shuffle.
@@ -52,14 +54,14 @@ def read_delimited(
     return with_position(df, ord) if ord else df
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[str] | None = None, mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[str] | None = None, mode: str = "error") -> None:
     """Delimited text with a header in a fixed column order; nulls as empty fields."""
     out = df.select(*columns) if columns else df
     (out.write.mode(mode).option("header", True).option("sep", sep).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def write_headed_lines(lines: DataFrame, header: str, path: str, mode: str = "overwrite") -> None:
+def write_headed_lines(lines: DataFrame, header: str, path: str, mode: str = "error") -> None:
     """Text ``lines`` (one column, ``value``) with ``header`` as the first line of every part file."""
 
     def headed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +102,7 @@ def read_json_envelope(
     return entries.select(F.col(f"e.{id_field}").cast("string").alias(id_field), F.to_json("e").alias("entry"))
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_records(df: DataFrame, path: str, mode: str = "error") -> None:
     """JSON Lines, one object per row; null fields are omitted."""
     df.write.mode(mode).json(path)
 
@@ -123,7 +125,7 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_framed(parsed_docs: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_framed(parsed_docs: DataFrame, path: str, mode: str = "error") -> None:
     """Framed text files that the block reader accepts unchanged."""
     # Each framed report ends with a line break, which the text writer adds back.
     framed = F.regexp_replace(F.col("framed"), r"\n\z", "")
@@ -131,7 +133,7 @@ def write_framed(parsed_docs: DataFrame, path: str, mode: str = "overwrite") ->
 
 
 def write_documents(
-    df: DataFrame, path: str, name_col: str = "name", text_col: str = "text", mode: str = "overwrite", per_folder: bool = False
+    df: DataFrame, path: str, name_col: str = "name", text_col: str = "text", mode: str = "error", per_folder: bool = False
 ) -> None:
     """Write each named document whole.
 
@@ -152,12 +154,17 @@ def read_manifest_files(spark: SparkSession, manifest: str, root: str, name_col:
     A manifest name is a relative path (``dir/file``). Each file found under
     ``root`` is keyed by every trailing run of its path segments (a path of
     depth d gives d keys), so matching a name to the file whose path ends
-    with ``/<name>`` is an equi-join, never a nested-loop comparison.
+    with ``/<name>`` is an equi-join, never a nested-loop comparison. Content
+    is read as UTF-8, as UTF-16 where it begins with that byte order mark, and
+    otherwise as Latin-1, which gives every byte a character.
     """
     m = spark.read.csv(manifest, sep="\t", header=True)
     names = m.select(F.col(m.columns[name_col]).alias("name")).filter(F.col("name").contains(".xml"))
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    files = listing.select(F.col("path"), F.decode("content", "UTF-8").alias("xml"))
+    utf8 = F.col("content").cast("string")
+    wide = F.hex(F.substring("content", 1, 2)).isin("FEFF", "FFFE")
+    decoded = F.when(wide, F.decode("content", "UTF-16")).when(F.is_valid_utf8(utf8), utf8).otherwise(F.decode("content", "ISO-8859-1"))
+    files = listing.select("path", decoded.alias("xml"))
     parts = F.split(F.col("path"), "/")
     n = F.size(parts)
     suffixes = F.transform(

@@ -149,3 +149,34 @@ def test_hl7_escaping_and_title_case(spark):
     row = df.select(cx.hl7_escape("x").alias("e"), cx.title_case(df.r).alias("t")).first()
     assert row.e == "a\\F\\b\\S\\c\\T\\d\\R\\e\\E\\f"
     assert row.t == "African-American"
+
+
+def test_hl7_messages_segment_by_segment(spark):
+    # Made-up patients: the first has two reports, the second none.
+    def patient(barcode):
+        return f"<a xmlns:s='urn:s'><s:bcr_patient_barcode>{barcode}</s:bcr_patient_barcode><s:gender>FEMALE</s:gender><s:race>ASIAN</s:race></a>"
+
+    rows = [
+        (1, "ov", patient("CASE-01"), "CASE-02x.1.txt", "other"),
+        (2, "ov", patient("CASE-09"), "CASE-01.b.txt", "lung | left\n\nno tumour"),
+        (3, "ov", None, "CASE-01.c.txt", "later report"),
+    ]
+    df = spark.createDataFrame(rows, "doc_id long, disease string, xml string, report_name string, report_text string")
+    found = cx.hl7_messages(cx.pivot_fields(cx.flatten_clinical_xml(df)), df)
+    got = {r.doc_id: (r.barcode, r.report_name, r.message.split("\r")) for r in found.collect()}
+
+    def head(doc, barcode):
+        return [
+            f"MSH|^~\\&|clinspark||TCGA||201801081056||ORU^R01|{doc}|P|2.3",
+            f"PID|1||{barcode}||{barcode}^{barcode}||20000101|FEMALE||Asian||||||||||{barcode}",
+            f"OBR|||{barcode}^Reports^20180108|DIAGNOSIS:^PATHOLOGY|||201801081056|||||||||||||{barcode}||201801081056|||F",
+        ]
+
+    lines = ["OBX|1||DIAGNOSIS:^PATHOLOGY||lung \\F\\ left||||||F|||201801090940", "OBX|2||DIAGNOSIS:^PATHOLOGY||no tumour||||||F|||201801090940"]
+    assert got == {1: ("CASE-01", "CASE-01.b.txt", head(1, "CASE-01") + lines), 2: ("CASE-09", None, head(2, "CASE-09"))}
+
+
+@pytest.mark.parametrize("job", [cases.hl7_messages, cases.clinical_xml_to_csv])
+def test_documents_are_parsed_once(spark, odd_dir, job):
+    plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

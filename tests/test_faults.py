@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinspark.functions.columns import format_icd9
-from clinspark.operators import annotate, reports, roster
+from clinspark.operators import annotate, reports, roster, warehouse
 from clinspark.plans import reports as report_jobs
 from clinspark.plans import streams
 
@@ -72,3 +72,10 @@ def test_annotated_line_count_equals_the_statistics(spark):
     assert stats == {"a.x.txt": 1, "b.x.txt": 1, "c.x.txt": 2}
     assert all(f"<p>lines: {n}," in pages[name] for name, n in stats.items())
     assert "unavailable</li>" not in pages["a.x.txt"]
+
+
+def test_ontology_nodes_that_share_a_path_stop_the_job(spark):
+    nodes = spark.createDataFrame([("a\\", "x", None), ("b\\", "y", 1)], "path string, name string, column_number int")
+    assert sorted(warehouse.unique_paths(nodes).collect()) == sorted(nodes.collect())
+    with pytest.raises(Exception, match="several ontology nodes"):
+        warehouse.unique_paths(nodes.union(nodes.limit(1))).collect()

@@ -138,6 +138,18 @@ def test_manifest_names_match_files_by_trailing_path(spark):
     }
 
 
+def test_manifest_files_in_other_encodings(spark):
+    d = _tmp()
+    text = "<a>é</a>"
+    for name in ("utf-8", "latin-1", "utf-16"):
+        with open(os.path.join(d, f"{name}.xml"), "wb") as f:
+            f.write(text.encode(name))
+    manifest = os.path.join(_tmp(), "manifest.tsv")
+    with open(manifest, "w") as f:
+        f.write("id\tfilename\n1\tutf-8.xml\n2\tlatin-1.xml\n3\tutf-16.xml\n")
+    assert [(r.status, r.xml) for r in files.read_manifest_files(spark, manifest, d).collect()] == [("loaded", text)] * 3
+
+
 def test_stream_job_equals_batch_feed(spark, odd_dir):
     from clinspark.plans import streams
 

@@ -1,13 +1,14 @@
 """Whole jobs that write their outputs: read the files back and compare with the job's DataFrame."""
 
 import glob
+import json
 import os
 import tempfile
 
 import pandas as pd
 import pytest
 
-from clinspark.plans import cases, chunks, registry, reports, roster
+from clinspark.plans import cases, chunks, concepts, registry, reports, roster, warehouse
 from clinspark.sources.files import read_delimited
 
 
@@ -85,3 +86,64 @@ def test_roster_outputs(spark, odd_dir):
     returning = read_delimited(spark, f"{out}/returning", na_values=None, ord=None)
     assert returning.count() == roster.match_roster(spark, odd_dir).count()
     assert read_delimited(spark, f"{out}/import", na_values=None, ord=None).count() == roster.enrol_new_patients(spark, odd_dir).count()
+
+
+@pytest.mark.parametrize(
+    "write,job,sep",
+    [
+        (registry.write_repeats, registry.number_repeats, ","),
+        (registry.write_profile, registry.registry_profile_job, ","),
+        (roster.write_master_file, roster.master_with_dates, ","),
+        (concepts.write_term_labels, concepts.term_labels, ","),
+        (warehouse.write_column_mapping, warehouse.column_mapping, "\t"),
+    ],
+)
+def test_delimited_outputs_hold_the_whole_job(spark, odd_dir, write, job, sep):
+    out = _out()
+    write(spark, odd_dir, out)
+    want = job(spark, odd_dir)
+    back = read_delimited(spark, out, sep=sep, na_values=None, ord=None)
+    assert back.columns == want.columns
+    text = [c for c, t in want.dtypes if t == "string"]
+
+    def rows(df):
+        # Delimited text has one form for null and empty.
+        return sorted(tuple((r[c] or "").strip("\r") for c in text) for r in df.select(text).collect())
+
+    assert rows(back) == rows(want)
+
+
+def test_json_lines_and_vocabulary_keep_their_order(spark, odd_dir):
+    out = _out()
+    registry.write_json_lines(spark, odd_dir, f"{out}/rows")
+    lines = [line for p in _parts(f"{out}/rows") for line in open(p, encoding="utf-8").read().split("\n") if line]
+    assert lines == [r.record for r in registry.csv_to_json_export(spark, odd_dir).orderBy("rec_seq").collect()]
+    concepts.write_vocabulary(spark, odd_dir, f"{out}/codes")
+    codes = [code for p in _parts(f"{out}/codes") for code in open(p, encoding="utf-8").read().split("\n")[:-1]]
+    assert codes == [r.code for r in concepts.concept_vocabulary(spark, odd_dir).orderBy("first_rec_seq", "first_pos").collect()]
+
+
+def test_patient_documents_and_reports_are_written_whole(spark, odd_dir):
+    out = _out()
+    roster.write_patient_documents(spark, odd_dir, f"{out}/patients")
+    docs = [json.loads(line) for p in _parts(f"{out}/patients") for line in open(p, encoding="utf-8")]
+    want = roster.patient_documents(spark, odd_dir).collect()
+    assert sorted((d["study_id"], len(d.get("surgeries", []))) for d in docs) == sorted((r.study_id, len(r.surgeries or [])) for r in want)
+    cases.write_reports(spark, odd_dir, f"{out}/reports")
+    back = spark.read.parquet(f"{out}/reports")
+    assert sorted(map(tuple, back.collect())) == sorted((r.name, r.text) for r in cases.write_report_documents(spark, odd_dir).collect())
+
+
+def test_cleaning_written_texts_again_changes_nothing(spark, odd_dir):
+    out = _out()
+    assert cases.clean_text_upsert_job(spark, odd_dir).count() > 0
+    cases.write_cleaned_texts(spark, odd_dir, f"{out}/case_xml.parquet")
+    assert cases.clean_text_upsert_job(spark, out).count() == 0
+    assert spark.read.parquet(f"{out}/case_xml.parquet").count() == spark.read.parquet(f"{odd_dir}/case_xml.parquet").count()
+
+
+def test_an_existing_output_is_left_alone(spark, odd_dir):
+    out = _out()
+    concepts.write_term_labels(spark, odd_dir, out)
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        concepts.write_term_labels(spark, odd_dir, out)
