@@ -104,6 +104,19 @@ def test_reparameterised_questions_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [2, 3, 4, 5]
 
 
+def items_found(spark, item, texts):
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.same_slots for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
+
+
+def test_neighbouring_names_and_equal_numbers_do_not_hide_an_item(spark):
+    renamed = QUESTION.replace("Anna", "Bob").replace("12", "40").replace("5 km", "7 miles")
+    assert items_found(spark, QUESTION, [f"Question: {QUESTION}", f"Question: {renamed}"]) == {0: True, 1: False}
+    fruit = "Anna has 5 apples and 5 pears in her basket and wants to know how many pieces of fruit there are"
+    assert items_found(spark, fruit, [fruit.replace("5 apples", "7 apples").replace("5 pears", "9 pears").replace("Anna", "Bob")]) == {0: False}
+
+
 def test_license_notices_are_aligned(spark):
     texts = [
         "text " * 500 + "Licensed under the\nApache License, Version 2.0. " + "more " * 50,
