@@ -117,6 +117,16 @@ def test_neighbouring_names_and_equal_numbers_do_not_hide_an_item(spark):
     assert items_found(spark, fruit, [fruit.replace("5 apples", "7 apples").replace("5 pears", "9 pears").replace("Anna", "Bob")]) == {0: False}
 
 
+def test_items_with_edited_words_or_other_capitals_are_found(spark):
+    short = "the farmer sells 12 eggs and keeps the rest of them for baking bread"
+    texts = [
+        QUESTION.replace("gives", "gladly gives"), QUESTION.replace("before lunch", "lunch"), QUESTION.lower(), QUESTION.upper(),
+        QUESTION.replace("old town", "new town").replace("buys", "gets"), " ".join(reversed(QUESTION.split())),
+    ]
+    assert items_found(spark, QUESTION, texts) == dict.fromkeys(range(5), True)
+    assert items_found(spark, short, [short.replace("sells", "buys"), short.replace("baking", "making")]) == {0: True, 1: True}
+
+
 def test_license_notices_are_aligned(spark):
     texts = [
         "text " * 500 + "Licensed under the\nApache License, Version 2.0. " + "more " * 50,
