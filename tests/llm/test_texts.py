@@ -138,6 +138,21 @@ def test_license_notices_are_aligned(spark):
     assert next(r.first_word for r in found if r.doc_id == 0) == 500
 
 
+def licenses_found(spark, texts):
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [sorted(r.license for r in found if r.doc_id == i) for i in range(len(texts))]
+
+
+def test_the_words_that_name_a_license_decide(spark):
+    texts = {
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under the Mozilla Public License, Version 2.0": ["MPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"], "Released under the BSD License.": ["BSD"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Licensed under the Unheard Public License, Version 2.0": [],
+    }
+    assert licenses_found(spark, texts) == list(texts.values())
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     langs = {r.doc_id: r.lang for r in read_table(spark, sf_dir, "documents").collect()}
     rows = [r for r in queries.languages(spark, sf_dir).collect() if r.held_out]
