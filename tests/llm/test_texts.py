@@ -153,6 +153,17 @@ def test_the_words_that_name_a_license_decide(spark):
     assert licenses_found(spark, texts) == list(texts.values())
 
 
+def test_common_licenses_are_known(spark):
+    texts = {
+        "Licensed under the Eclipse Public License 2.0": ["EPL-2.0"], "released under the GNU Affero General Public License v3.0": ["AGPL-3.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1"],
+    }
+    assert licenses_found(spark, texts) == list(texts.values())
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     langs = {r.doc_id: r.lang for r in read_table(spark, sf_dir, "documents").collect()}
     rows = [r for r in queries.languages(spark, sf_dir).collect() if r.held_out]
