@@ -29,8 +29,13 @@ ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 JWT = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: A line break between base64 lines, also escaped as in JSON, and the next line's indentation.
+BREAK = r"(?:[\x20\t]*\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
 #: Base64 over one or more lines, as in key files.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+BASE64 = re.compile(
+    r"(?:(?<=\\n)|(?<![A-Za-z0-9+/])(?!(?<=\\)[nr]))[A-Za-z0-9+/]{40,}(?:" + BREAK + r"[A-Za-z0-9+/]+)*={0,2}"
+)
+BREAKS = re.compile(BREAK)
 LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
 
@@ -87,6 +92,54 @@ def key_kind(data: bytes) -> str | None:
     return "der" if is_der_key(data) else "openssh" if is_openssh_key(data) else None
 
 
+def key_length(data: bytes) -> int | None:
+    """Bytes of the key encoding that ``data`` begins with, as its own length fields say."""
+    if data[:1] == b"\x30" and len(data) > 6:
+        size = data[1] & 0x7F if data[1] >= 0x80 else 0
+        return 2 + size + int.from_bytes(data[2 : 2 + size], "big") if size else 2 + data[1]
+    if not is_openssh_key(data):
+        return None
+    at = len(OPENSSH_MAGIC)
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    keys, at = int.from_bytes(data[at : at + 4], "big"), at + 4
+    for _ in range(keys + 1):  # public keys, then the private ones
+        if at + 4 > len(data):
+            return None
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at
+
+
+def decoded(packed: str) -> bytes:
+    packed = packed[: len(packed) - (len(packed) % 4 == 1)]
+    return base64.b64decode(packed + "=" * (-len(packed) % 4))
+
+
+def base64_keys(text: str, start: int, end: int) -> Iterator[Span]:
+    """Keys in the base64 lines of ``text[start:end]``; each fills whole lines, and other text may follow it."""
+    breaks = [(start + m.start(), start + m.end()) for m in BREAKS.finditer(text[start:end])]
+    lines = list(zip([start, *(b for _, b in breaks)], [*(a for a, _ in breaks), end], strict=True))
+    k = 0
+    while k < len(lines):
+        first, k = k, k + 1
+        begin = lines[first][0]
+        if not text.startswith(("M", "b3BlbnNzaC1rZXkt"), begin) or lines[first][1] - begin < 40:
+            continue
+        packed = "".join(text[a:b] for a, b in lines[first:]).rstrip("=")
+        length = key_length(decoded(packed[:12] if packed[0] == "M" else packed))
+        size, last = 0, first
+        while length and last < len(lines) and size < -(-length * 4 // 3):
+            size += len(text[slice(*lines[last])].rstrip("="))
+            last += 1
+        kind = key_kind(decoded(packed[:size])) if length and size == -(-length * 4 // 3) else None
+        if kind:
+            yield begin, lines[last - 1][1], kind
+            k = last
+        elif len(packed) % 4 != 1 and is_openssh_key(decoded(packed)):  # cut short
+            yield begin, end, "openssh"
+            return
+
+
 def is_signed_token_header(part: str) -> bool:
     try:
         header = json.loads(base64.urlsafe_b64decode(part + "=" * (-len(part) % 4)))
@@ -107,12 +160,7 @@ def confirmed_spans(text: str) -> list[Span]:
     """Candidates whose decoded structure is that of a key or a signed token."""
     found = [(m.start(), m.end(), "jwt") for m in JWT.finditer(text) if is_signed_token_header(m[1])]
     for m in BASE64.finditer(text):
-        packed = re.sub(r"[\r\n=]", "", m[0])
-        if len(packed) % 4 == 1:
-            continue
-        kind = key_kind(base64.b64decode(packed + "=" * (-len(packed) % 4)))
-        if kind:
-            found.append((m.start(), m.end(), kind))
+        found += base64_keys(text, m.start(), m.end())
     for m in LONG_HEX.finditer(text):
         kind = key_kind(binascii.unhexlify(m[0]))
         if kind:

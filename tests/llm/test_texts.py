@@ -91,6 +91,20 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert rows[7].spans == "assign:0:21"
 
 
+def test_keys_are_found_whatever_surrounds_their_lines():
+    # Made-up keys for this test.
+    short = base64.b64encode(der(0x30, der(0x02, b"\0") + der(0x30, der(0x06, b"+ep")) + der(0x04, bytes(range(34))))).decode()
+    long = base64.b64encode(der(0x30, der(0x02, b"\0") + der(0x04, bytes(range(200))))).decode()
+    lines = [long[k : k + 64] for k in range(0, len(long), 64)]
+    assert len(short) == 64 and "=" not in short
+    assert secrets.confirmed_spans(f"{short}\nhost = x") == [(0, 64, "der")]
+    assert secrets.confirmed_spans(f"{'0a' * 20}\n{short}\n{short}\nhost") == [(41, 105, "der"), (106, 170, "der")]
+    for line_break in ("\n    ", "\r\n", "\\n", "\\r\\n"):
+        text = "KEY-----" + line_break + line_break.join(lines) + line_break + "-----END"
+        start = 8 + len(line_break)
+        assert secrets.confirmed_spans(text) == [(start, start + len(line_break.join(lines)), "der")], line_break
+
+
 QUESTION = "Anna buys 12 apples and then gives 5 km of them to Anna before lunch is over in the old town hall"
 
 
