@@ -63,14 +63,24 @@ class Runs(NamedTuple):
         return self.data[self.begin[picked] + np.arange(self.length[picked[0]])[:, None]]
 
 
+def run_lengths(word: bytes) -> list[int]:
+    """Lengths of the runs of a word, which is cut between characters only."""
+    lengths, at = [], 0
+    while at < len(word):
+        end = min(at + MAX_RUN, len(word))
+        while end < len(word) and word[end] & 0xC0 == 0x80:
+            end -= 1
+        lengths.append(end - at)
+        at = end
+    return lengths
+
+
 def byte_runs(words: list[str]) -> Runs:
     encoded = [w.encode("utf-8", "replace") for w in words]
-    lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-    parts = -(-lengths // MAX_RUN)
-    word = np.repeat(np.arange(len(words)), parts)
-    skipped = (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)) * MAX_RUN
-    begin = (np.cumsum(lengths) - lengths)[word] + skipped
-    return Runs(np.frombuffer(b"".join(encoded), dtype=np.uint8), begin, np.minimum(lengths[word] - skipped, MAX_RUN), word)
+    parts = [run_lengths(e) for e in encoded]
+    length = np.array([n for part in parts for n in part], dtype=np.int64)
+    word = np.repeat(np.arange(len(words)), [len(part) for part in parts])
+    return Runs(np.frombuffer(b"".join(encoded), dtype=np.uint8), np.cumsum(length) - length, length, word)
 
 
 def run_layer(layer: Layer, steps: np.ndarray, keep: list | None = None) -> np.ndarray:
