@@ -27,7 +27,7 @@ HIDDEN = 12
 #: Bytes that the network reads before its state starts afresh, for text without white space.
 MAX_RUN = 32
 UNDETERMINED = "und"
-#: Training reads at most so many documents of each language, none longer than so many characters.
+#: Training reads at most so many documents of each language, and of each so many characters.
 TRAIN_ROWS_PER_LANGUAGE = 400
 TRAIN_MAX_CHARS = 20_000
 
@@ -191,16 +191,18 @@ def back_through_time(layer: Layer, steps: np.ndarray, kept: list, to_states: np
 def fit(docs: DataFrame, learnable=lambda doc_id: F.lit(True)) -> Network:
     """Train on documents (``text``, ``lang``) with a known language whose id satisfies ``learnable``.
 
-    The documents are a bounded sample, chosen by a hash of their id.
+    The documents are a bounded sample, chosen by a hash of their id. Long ones
+    are read in part, and only where a language has too few others.
     """
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").filter(
         F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull()
     )
-    known = known.filter(learnable(F.col("doc_id"))).filter(F.length("text") <= TRAIN_MAX_CHARS)
+    known = known.filter(learnable(F.col("doc_id")))
+    known = known.select("doc_id", "lang", (F.length("text") > TRAIN_MAX_CHARS).alias("long"), F.substring("text", 1, TRAIN_MAX_CHARS).alias("text"))
     languages = sorted(r.lang for r in known.select("lang").distinct().collect())
     words: Counter[tuple[str, str]] = Counter()
     for language in languages:
-        picked = known.filter(F.col("lang") == language).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS_PER_LANGUAGE)
+        picked = known.filter(F.col("lang") == language).orderBy("long", F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS_PER_LANGUAGE)
         for row in picked.select("text").collect():
             words.update((w, language) for w in row.text.split())
     # Frequent words repeat by the root of their count: they carry much of a text, but teach little anew.

@@ -187,6 +187,11 @@ def test_languages_of_held_out_documents(spark, sf_dir):
     assert [r.lang_pred != "und" for r in language_id.identify_language(odd, network).orderBy("doc_id").collect()] == [False, False, True]
 
 
+def test_languages_of_long_documents_are_learnt(spark):
+    rows = [(1, "abab baba " * 3_000, "x"), (2, "cdcd dcdc", "y")]
+    assert language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == ["x", "y"]
+
+
 def test_long_words_are_cut_between_characters():
     runs = language_id.byte_runs(["日本語" * 9, "ab"])
     assert runs.length.tolist() == [30, 30, 21, 2] and runs.word.tolist() == [0, 0, 0, 1]
