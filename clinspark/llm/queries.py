@@ -15,6 +15,7 @@ from clinspark.llm import (
     decontamination,
     exact_dedup,
     language_id,
+    language_model,
     licenses,
     packing,
     repeats,
@@ -96,3 +97,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, with a digest of the plain pattern matches."""
     found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document by word counts and by the language model; the held-out fold is not learnt."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 1)
+    scores = language_model.score_texts(docs, language_model.fit(docs, lambda doc_id: ~held_out(doc_id)))
+    return scores.withColumn("held_out", held_out(F.col("doc_id"))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
