@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.llm.words import id_and_text
+from clinspark.llm.words import id_and_text, unused_names
 
 SALTS = 32
 
@@ -55,6 +55,7 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that stand for their group of equal texts; a repeated row once."""
     # A null id takes part as the smallest number, so that both sides have plain keys and the rows move once.
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    winners = mark_exact_duplicates(docs, salts).filter("kept").select(key.alias("_id"), F.col("text_sha256").alias("_text")).distinct()
-    rows = docs.withColumns({"_id": key, "_text": F.sha2(folded(F.col("text")), 256)})
-    return rows.join(winners, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    names = unused_names(docs, 2)
+    winners = mark_exact_duplicates(docs, salts).filter("kept").select(key.alias(names[0]), F.col("text_sha256").alias(names[1])).distinct()
+    rows = docs.withColumns(dict(zip(names, (key, F.sha2(folded(F.col("text")), 256)), strict=True)))
+    return rows.join(winners, names, "left_semi").dropDuplicates(names).select(*docs.columns)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinspark.llm.words import id_and_text, text_column, text_slices
+from clinspark.llm.words import id_and_text, text_column, text_slices, unused_names
 from clinspark.sources.scratch import stored
 
 BITS = 64
@@ -244,5 +244,6 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose id is the smallest of their group."""
-    groups = near_duplicates(docs, shingle, radius).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(groups.distinct(), F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    [kept] = unused_names(docs, 1)
+    groups = near_duplicates(docs, shingle, radius).filter("doc_id <=> component_id").select(F.col("doc_id").alias(kept))
+    return docs.join(groups.distinct(), F.col("doc_id").eqNullSafe(F.col(kept)), "left_semi")

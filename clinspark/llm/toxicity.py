@@ -29,6 +29,8 @@ SPAN_WORDS = 30
 THRESHOLD = 0.3
 #: Squared gradient that every row is taken to have seen: n-grams of a few texts then move little.
 SEEN_BEFORE = 1e-9
+#: The bias of a model that had no toxic or no clean words to learn from: every score is near zero.
+NOTHING_LEARNT = -30.0
 #: Training reads at most so many labelled documents of each class, none longer than so many characters.
 TRAIN_ROWS_PER_CLASS = 2_000
 TRAIN_MAX_CHARS = 20_000
@@ -106,7 +108,8 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 600, batch: int = 12
     After a first pass over all spans, each document teaches by the span
     that the model so far finds most toxic, which is how it will be scored;
     as many random spans of clean documents are added. Toxic spans repeat
-    until they are about a third of the lot.
+    until they are about a third of the lot. Unless there are words of both
+    toxic and clean documents, nothing is learnt, and no text counts as toxic.
     """
     rng = np.random.default_rng(seed)
     words = split_words(pc.utf8_lower(pa.array(texts, pa.string())))
@@ -118,10 +121,10 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 600, batch: int = 12
     classifier = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
     seen = np.full(BUCKETS, SEEN_BEFORE, dtype=np.float32)  # squared gradients, per row (Adagrad)
-    if not len(starts) or len(np.unique(toxic)) < 2:
-        return Model(np.zeros(BUCKETS, dtype=np.float32), float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))))
-    length = np.add.reduceat(sizes[words.codes], first_word)
     label = toxic.astype(np.int64)[owner]
+    if len(np.unique(label)) < 2:
+        return Model(np.zeros(BUCKETS, dtype=np.float32), NOTHING_LEARNT)
+    length = np.add.reduceat(sizes[words.codes], first_word)
     clean = np.flatnonzero(label == 0)
     queue = rng.permutation(len(starts))[: batch * steps // 8]
     for step in range(steps):

@@ -35,6 +35,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def unused_names(docs: DataFrame, count: int) -> list[str]:
+    """``count`` column names that ``docs`` does not hold in any case, for keys that are joined to it."""
+    taken, number, names = {name.lower() for name in docs.columns}, 0, []
+    while len(names) < count:
+        number += 1
+        if f"_key{number}" not in taken:
+            names.append(f"_key{number}")
+    return names
+
+
 def text_column(batch: pa.RecordBatch, name: str = "text") -> pa.Array:
     """The text column of a batch, nulls as empty strings."""
     return pc.fill_null(batch.column(batch.schema.get_field_index(name)), "")
