@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinspark.sources.scratch import stored
+
 ENVELOPE_SCHEMA = "ingest_data struct<gmeta: array<string>>, _corrupt_record string"
 
 
@@ -37,3 +39,36 @@ def final_documents(
     named = entries.filter(F.col(id_field) != "")
     last = named.groupBy(id_field).agg(F.max_by("entry", F.struct(ord, "entry_no")).alias("source"))
     return last.select(F.lit(index).alias("_index"), F.lit(doc_type).alias("_type"), F.col(id_field).alias("_id"), "source")
+
+
+def document_fields(documents: DataFrame, id_col: str = "_id", text: str = "source") -> DataFrame:
+    """One row per string, number, boolean or null anywhere in JSON documents, whatever their shape.
+
+    ``path`` is the value's JSON Pointer, ``kind`` one of ``string``,
+    ``number``, ``boolean`` and ``null``; ``value`` holds strings and
+    booleans, ``number`` numbers. Objects and arrays are opened level by
+    level, all documents at once. Texts that aren't valid JSON give no row.
+    """
+    schema = F.schema_of_variant("item")
+    kind = (
+        F.when(schema.startswith("OBJECT") | schema.startswith("ARRAY"), "container").when(schema == "VOID", "null")
+        .when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean").otherwise("number")
+    )
+    level = documents.select(id_col, F.lit("").alias("path"), F.try_parse_json(text).alias("item")).filter("item IS NOT NULL")
+    levels = []
+    while True:
+        level = stored(level.withColumn("kind", kind))
+        levels.append(level.filter("kind <> 'container'"))
+        containers = level.filter("kind = 'container'")
+        if containers.isEmpty():
+            break
+        members = containers.lateralJoin(documents.sparkSession.tvf.variant_explode(F.col("item").outer()))
+        name = F.replace(F.replace(F.col("key"), F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        step = F.concat("path", F.lit("/"), F.coalesce(name, F.col("pos").cast("string")))
+        level = members.select(id_col, step.alias("path"), F.col("value").alias("item"))
+    fields = levels[0]
+    for more in levels[1:]:
+        fields = fields.unionByName(more)
+    written = F.when(F.col("kind").isin("string", "boolean"), F.try_variant_get("item", "$", "string"))
+    number = F.when(F.col("kind") == "number", F.try_variant_get("item", "$", "double"))
+    return fields.select(id_col, "path", "kind", written.alias("value"), number.alias("number"))

@@ -87,10 +87,14 @@ def first_evidence(mentions: DataFrame) -> DataFrame:
     )
 
 
+def mentioned_concepts(mentions: DataFrame) -> DataFrame:
+    """Distinct concept ids (``cui``) of the mentions' first evidence."""
+    return first_evidence(mentions).select("cui").filter(F.col("cui").isNotNull()).distinct()
+
+
 def concept_relations(mentions: DataFrame, edges: DataFrame) -> DataFrame:
     """One-hop neighbours of every concept the mentions point to."""
-    concepts = first_evidence(mentions).select("cui").filter(F.col("cui").isNotNull()).distinct()
-    return flatten_relations(edges).join(concepts, "cui", "left_semi")
+    return flatten_relations(edges).join(mentioned_concepts(mentions), "cui", "left_semi")
 
 
 def label_diagnosis_codes(cells: DataFrame, hits: DataFrame, code: str = "dx_code", ord: str = "rec_seq") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinspark.operators import annotate, terminology
+from clinspark.operators import annotate, concept_search as ranked, terminology
 from clinspark.sources.files import write_delimited
 from clinspark.sources.tables import read_table
 
@@ -52,6 +52,18 @@ def concept_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return terminology.concept_relations(_t(spark, data_dir, "mentions"), _t(spark, data_dir, "vocab_edges"))
 
 
+def ranked_concept_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten concepts whose names fit each mention term best."""
+    terms = terminology.distinct_terms(_t(spark, data_dir, "mentions"))
+    return ranked.rank_concepts(terms, _t(spark, data_dir, "vocab_hits"))
+
+
+def reachable_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every concept that relations lead to from a mentioned one, over any number of steps."""
+    starts = terminology.mentioned_concepts(_t(spark, data_dir, "mentions"))
+    return ranked.reachable_concepts(starts, terminology.flatten_relations(_t(spark, data_dir, "vocab_edges")))
+
+
 def icd9_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels of the extract's distinct diagnosis codes."""
     return terminology.label_diagnosis_codes(_t(spark, data_dir, "abstracts"), _t(spark, data_dir, "vocab_hits"))

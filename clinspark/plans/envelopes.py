@@ -23,3 +23,14 @@ def write_envelope_index(spark: SparkSession, data_dir: str, out_dir: str, batch
     """Write the index as bulk files of at most ``batch_size`` documents; return what could not be loaded and why."""
     write_bulk(envelope_index_job(spark, data_dir), out_dir, batch_size)
     return envelopes.unloadable(read_table(spark, data_dir, "search_envelopes"))
+
+
+def search_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field value of the search index's documents, one row each."""
+    return envelopes.document_fields(envelope_index_job(spark, data_dir))
+
+
+def write_document_fields(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the field values as Parquet; return the envelopes that are not valid JSON."""
+    search_document_fields(spark, data_dir).write.parquet(out_dir)
+    return envelopes.unloadable(read_table(spark, data_dir, "search_envelopes")).filter("entry_no IS NULL").select("envelope_no", "reason")

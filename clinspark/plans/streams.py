@@ -1,4 +1,4 @@
-"""Streaming job over ``report_files``."""
+"""Streaming jobs over ``report_files`` and ``search_envelopes``."""
 
 from __future__ import annotations
 
@@ -8,7 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from clinspark.sources.scratch import is_folder, shared_dir
-from clinspark.streaming import index_stream
+from clinspark.streaming import envelope_stream, index_stream
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter by which a stream reads a table, be it a folder of part files or a single file."""
+    table = os.path.join(data_dir, f"{name}.parquet")
+    return (table, None) if is_folder(spark, table) else (data_dir, f"{name}.parquet")
 
 
 def report_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +27,17 @@ def report_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = shared_dir(spark, f"index-stream-{uuid.uuid4().hex}")
     sink, checkpoint = os.path.join(run, "actions"), os.path.join(run, "checkpoint")
-    table = os.path.join(data_dir, "report_files.parquet")
-    # A stream reads folders only; a single file is picked by name from the folder it is in.
-    source, glob = (table, None) if is_folder(spark, table) else (data_dir, "report_files.parquet")
+    source, glob = stream_source(spark, data_dir, "report_files")
     for _ in range(2):
         index_stream.run_index_load(spark, source, sink, checkpoint, glob=glob)
     return index_stream.read_index_actions(spark, sink)
+
+
+def envelope_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index after the envelopes arrived as a stream, file by file, with a stop and a restart."""
+    run = shared_dir(spark, f"envelope-stream-{uuid.uuid4().hex}")
+    index, checkpoint = os.path.join(run, "index"), os.path.join(run, "checkpoint")
+    source, glob = stream_source(spark, data_dir, "search_envelopes")
+    for _ in range(2):
+        envelope_stream.run_envelope_load(spark, source, index, checkpoint, glob=glob)
+    return envelope_stream.current_index(spark, index)
