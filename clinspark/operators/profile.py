@@ -173,20 +173,17 @@ def impute_partial_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[impute_partial_date(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
+def registry_date_status(raw: Column) -> Column:
+    """``valid``, ``excused`` (a sentinel for unknown dates) or ``invalid``, after partial-date repair."""
+    known = F.when(is_calendar_date(impute_partial_date(raw)), F.lit("valid")).otherwise(F.lit("invalid"))
+    return F.when(raw.isin("99999999", "0"), F.lit("excused")).otherwise(known)
+
+
 def audit_registry_dates(df: DataFrame, cols: Sequence[str], ord: str) -> DataFrame:
     """Per non-null registry date: repaired value and status valid, excused or invalid."""
     long = df.select(ord, *cols).unpivot([ord], list(cols), "column_name", "raw").filter(F.col("raw").isNotNull())
-    repaired = impute_partial_date(F.col("raw"))
-    return long.select(
-        ord,
-        "column_name",
-        "raw",
-        repaired.alias("repaired"),
-        F.when(F.col("raw").isin("99999999", "0"), F.lit("excused"))
-        .when(is_calendar_date(repaired), F.lit("valid"))
-        .otherwise(F.lit("invalid"))
-        .alias("status"),
-    )
+    raw = F.col("raw")
+    return long.select(ord, "column_name", "raw", impute_partial_date(raw).alias("repaired"), registry_date_status(raw).alias("status"))
 
 
 def registry_profile(df: DataFrame, date_cols: Sequence[str], ord: str) -> DataFrame:

@@ -145,19 +145,22 @@ def with_validation(parsed: DataFrame) -> DataFrame:
     )
 
 
+def report_date() -> Column:
+    """The date that begins the date header, null unless it is a real one."""
+    d = F.get(F.split(date_source(), " ", -1), 0)
+    return F.when(d.rlike(r"^[0-9]{8}\z") & is_calendar_date(d), F.to_date(d, "yyyyMMdd"))
+
+
 def report_datetime(parsed: DataFrame) -> DataFrame:
     """ISO ``date`` and ``HH:MM:00`` ``time`` of each report."""
-    tokens = F.split(date_source(), " ", -1)
-    d = F.get(tokens, 0)
-    t = F.get(tokens, 1)
-    date = F.when(d.rlike(r"^[0-9]{8}\z") & is_calendar_date(d), F.to_date(d, "yyyyMMdd"))
+    t = F.get(F.split(date_source(), " ", -1), 1)
     hhmm_ok = F.coalesce(t.rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]\z"), F.lit(False))
     time = (
         F.when(has("time"), header("time"))
         .when(hhmm_ok, F.concat(F.substring(t, 1, 2), F.lit(":"), F.substring(t, 3, 2), F.lit(":00")))
         .otherwise(F.lit("00:00:00"))
     )
-    return parsed.select("file_id", "block_no", date.alias("date"), time.alias("time"))
+    return parsed.select("file_id", "block_no", report_date().alias("date"), time.alias("time"))
 
 
 def report_documents(parsed: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ text. Both sides are normalised the same way.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinspark.functions.columns import pad_identifier, trim_edges
@@ -63,6 +64,51 @@ def shared_identities(incoming: DataFrame, master: DataFrame) -> DataFrame:
     return identities(incoming).join(identities(master), IDENTITY, "left_semi")
 
 
+def one_character_less(text: Column) -> Column:
+    """``text`` and every text that deleting one of its characters gives; two texts one edit apart share one of them."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(text)), lambda k: F.concat(F.substring(text, F.lit(1), k - 1), F.substring(text, k + 1, F.length(text))))
+    return F.when(text == "", F.array(text)).otherwise(F.array_distinct(F.concat(F.array(text), shorter)))
+
+
+def blocking_keys() -> Column:
+    """Keys of an identity; any two identities at distance 2 or less share one.
+
+    Two edits leave at least one of the three parts as it is. Either two
+    parts agree, or one agrees and the others have one edit each, and then
+    the birth date (or the last name, if the birth date agrees) still has a
+    shortened form in common. Keys are hashes, so they may bring together
+    more pairs than that, never fewer.
+    """
+
+    def key(name: str, *parts: Column | str) -> Column:
+        return F.xxhash64(F.lit(name), *parts)
+
+    def near(same: str, other: str) -> Column:
+        return F.transform(one_character_less(F.col(other)), lambda short: key(f"{same}~", same, short))
+
+    pairs = F.array(*[key(f"{a}+{b}", a, b) for a, b in combinations(IDENTITY, 2)])
+    return F.array_distinct(F.concat(pairs, near("last_name", "dob"), near("first_name", "dob"), near("dob", "last_name")))
+
+
+def resembling_patients(new: DataFrame, master: DataFrame, most: int = 2) -> DataFrame:
+    """Master patients within ``most`` (2 at the most) edits of each new identity, over its three parts together.
+
+    Returns the identity, ``study_id`` and the smallest ``distance`` to any
+    of that patient's identities. Only identities that share a blocking key
+    are compared.
+    """
+    if most > 2:
+        raise ValueError("blocking keys find identities up to 2 edits apart")
+    theirs = master.select("study_id", *IDENTITY).distinct().withColumn("key", F.explode(blocking_keys()))
+    keyed = theirs.withColumnsRenamed({c: f"their_{c}" for c in IDENTITY})
+    pairs = identities(new).withColumn("key", F.explode(blocking_keys())).join(keyed, "key")
+    edits = [F.levenshtein(F.col(c), F.col(f"their_{c}"), most) for c in IDENTITY]
+    near = pairs.withColumn("distance", edits[0] + edits[1] + edits[2]).filter(
+        (F.least(*edits) >= 0) & (F.col("distance") <= most)
+    )
+    return near.groupBy(*IDENTITY, "study_id").agg(F.min("distance").alias("distance"))
+
+
 def allocate_ids(new: DataFrame, start: int, order: Sequence[str], out: str = "study_id") -> DataFrame:
     """Consecutive ids ``start+1, start+2, ...`` along ``order``.
 

@@ -339,8 +339,8 @@ def patients_per_node(facts: DataFrame, columns: DataFrame, project: str, diseas
     return counted.select("path", hlevel(F.col("path")).alias("level"), "n_patients")
 
 
-def observation_facts(cells: DataFrame, project: str, ord: str = "rec_seq") -> DataFrame:
-    """One entity-attribute-value fact per resolved cell; cells carry their row's ``patient_num``."""
+def observation_facts(cells: DataFrame, project: str, ord: str = "rec_seq", keep: Sequence[str] = ()) -> DataFrame:
+    """One entity-attribute-value fact per resolved cell; cells carry their row's ``patient_num`` and the columns to ``keep``."""
     num = F.col("numeric")
     return cells.select(
         ord,
@@ -354,6 +354,7 @@ def observation_facts(cells: DataFrame, project: str, ord: str = "rec_seq") -> D
         F.lit("@").alias("modifier_cd"),
         F.lit(1).cast("int").alias("instance_num"),
         F.lit(project).alias("sourcesystem_cd"),
+        *keep,
     )
 
 

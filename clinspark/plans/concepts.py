@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinspark.operators import annotate, concept_search as ranked, terminology
-from clinspark.sources.files import write_delimited
+from clinspark.operators import annotate, concept_search as ranked, tagging, terminology
+from clinspark.sources.files import write_delimited, write_documents
 from clinspark.sources.tables import read_table
 
 ONTOLOGY = "SNOMEDCT"
@@ -108,6 +108,16 @@ def annotate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_tagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vocabulary term in every pathology report, with its concept."""
+    return tagging.tag_reports(_t(spark, data_dir, "case_xml"), _t(spark, data_dir, "vocab_hits"))
+
+
+def write_report_tags(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write each report's matches as a JSON list of mentions under the report's name."""
+    write_documents(tagging.mention_lists(report_tagging_job(spark, data_dir), _t(spark, data_dir, "case_xml")), out_dir)
+
+
 def concept_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct concept codes of the abstracts in first-seen order."""
     return annotate.concept_vocabulary(_t(spark, data_dir, "abstracts"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clinspark.operators import terminology, warehouse
 from clinspark.plans.concepts import DESCRIPTION_MARKER
+from clinspark.sources import batches
 from clinspark.sources.files import write_delimited
 from clinspark.sources.scratch import checkpoint_root, shared_dir
 from clinspark.sources.tables import read_table
@@ -64,10 +65,14 @@ class Study:
         cells = warehouse.extract_cells(self.extract if rows is None else rows, self.columns, self.numeric, keep=keep)
         return warehouse.resolve_concepts(cells, self.column_nodes(), PROJECT)
 
-    def facts(self) -> DataFrame:
+    def facts(self, batch: str | None = None) -> DataFrame:
+        """Observation facts; with ``batch``, each carries that column of its extract row as ``batch``."""
         # Patients join the rows before these are cut into cells.
         resolved = warehouse.resolve_patients(self.extract, self.patients(), PROJECT)
-        return warehouse.observation_facts(self.resolved_cells(self.extract.join(resolved, "rec_seq"), ["patient_num"]), PROJECT)
+        rows, keep = self.extract.join(resolved, "rec_seq"), ["batch"] if batch else []
+        if batch:
+            rows = rows.withColumn("batch", F.col(batch))
+        return warehouse.observation_facts(self.resolved_cells(rows, ["patient_num", *keep]), PROJECT, keep=keep)
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +144,11 @@ def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.field_catalog(st.described, st.mapping, namespace="study")
 
 
+def write_concept_keys(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the leaf concept keys as tab-separated text, by column number and node."""
+    write_delimited(concept_keys(spark, data_dir).orderBy("column_number", "node"), out_dir, sep="\t")
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """A fresh folder under the session's checkpoint directory (shared storage on a cluster)."""
     return shared_dir(spark, f"star-{uuid.uuid4().hex}")
@@ -193,6 +203,32 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return facts.filter(F.col("valtype_cd") == "N").select("rec_seq", "patient_num", "concept_cd", "nval_num")
 
 
+def load_fact_batches(spark: SparkSession, data_dir: str, out_dir: str, files: Sequence[str] | None = None) -> None:
+    """Load the facts of each source file of the extract as a batch, of all or of the named ``files``; safe to repeat."""
+    st = Study(spark, data_dir)
+    facts, names = st.facts("source_file"), st.extract.select(F.col("source_file").alias("batch"))
+    if files is not None:
+        facts, names = (rows.filter(F.col("batch").isin(list(files))) for rows in (facts, names))
+    batches.load_batches(facts, names, out_dir)
+
+
+def fact_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Facts and patients of every batch that the warehouse holds."""
+    facts = batches.read_batches(spark, out_dir, "batch").groupBy("batch")
+    counted = facts.agg(F.count(F.lit(1)).alias("n_facts"), F.countDistinct("patient_num").alias("n_patients"))
+    known = batches.latest_loads(spark, out_dir, "batch").select("batch")
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_facts", "n_patients")]
+    return known.join(counted, "batch", "left").select(F.col("batch").alias("source_file"), *counts)
+
+
+def warehouse_reload_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every batch of facts and load them all again, as a rerun would; count what the warehouse then holds."""
+    out_dir = out_dir or warehouse_dir(spark)
+    for _ in range(2):
+        load_fact_batches(spark, data_dir, out_dir)
+    return fact_batches(spark, out_dir)
+
+
 _COLS = """
   cols AS (SELECT * FROM (VALUES ('SUBJ_ID',1),('STUDY_ID',2),('AGE',3),('SEX',4),('RACE',5),('PRIMARY_SITE',6),
            ('SITE_DESC',7),('HISTOLOGY',8),('STAGE',9),('GRADE',10),('LATERALITY',11),('DX_DATE',12),

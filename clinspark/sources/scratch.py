@@ -33,10 +33,21 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), name)
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder in whatever store Spark reads it from."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
+    store, location = _located(spark, path)
+    return store.getFileStatus(location).isDirectory()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path`` in whatever store Spark reads it from."""
+    store, location = _located(spark, path)
+    return store.exists(location)
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,31 @@ def test_allocated_ids_have_no_gaps_under_any_partitioning(spark):
     for parts in (1, 7):
         ids = ops.allocate_ids(names.repartition(parts), 100, ops.IDENTITY).orderBy("last_name").collect()
         assert [r.study_id for r in ids] == list(range(101, 5101))
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_resembling_patients_are_those_of_all_pairs(spark):
+    """Identities made up for the test, near each other in every way that two edits allow, empty parts among them."""
+    rng = random.Random(9)
+    people = [("".join(rng.choices("ABÉ", k=rng.randint(0, 5))), "".join(rng.choices("XY", k=rng.randint(0, 3))), rng.choice(["", "1970-01-12", "1970-10-12", "1971-01-21"])) for _ in range(260)]
+    master = [(rng.randrange(90), *person) for person in people[:130]]
+    new = people[130:]
+    got = ops.resembling_patients(
+        spark.createDataFrame(new, "last_name string, first_name string, dob string"),
+        spark.createDataFrame(master, "study_id long, last_name string, first_name string, dob string"),
+    ).collect()
+    want = {}
+    for person in set(new):
+        for study, *parts in master:
+            distance = sum(map(edits, person, parts))
+            if distance <= 2:
+                want[person, study] = min(distance, want.get((person, study), 2))
+    assert len(got) == len(want) and {((r.last_name, r.first_name, r.dob), r.study_id): r.distance for r in got} == want
