@@ -6,7 +6,8 @@ a run when the previous chunk of its file has another number (or there is
 none); the running count of starts along the file is then both the run's
 number and its grouping key. Both steps work in buckets of the position
 (:mod:`clinspark.operators.ranking`), so neither a very large file nor a very
-frequent record number is handled inside one task.
+frequent record number is handled inside one task. Positions are unique within
+a file.
 """
 
 from __future__ import annotations
@@ -32,11 +33,14 @@ def assemble_reports(
     A null key forms runs like any other value. ``width`` is the bucket
     width of the position used by the window steps.
     """
-    rows = chunks.select(within, key, ord, F.coalesce(F.col(text), F.lit("")).alias("_t"))
+    # Runs are numbered from keys and positions alone; texts are then moved to their numbers and to their runs.
+    rows = chunks.select(within, key, ord)
     prev = previous_within(rows, [within], [ord], [key], width=width)
     starts = (~F.col("_has_prev") | ~F.col(key).eqNullSafe(F.col(f"_prev_{key}"))).cast("long")
     numbered = running_within(prev.withColumn("_s", starts), [within], [ord], "run_no", weight=F.col("_s"), width=width)
-    runs = numbered.groupBy(within, F.col("run_no").cast("int").alias("run_no")).agg(
+    texts = chunks.select(F.col(within).alias("_within"), F.col(ord).alias("_ord"), F.coalesce(F.col(text), F.lit("")).alias("_t"))
+    placed = numbered.join(texts, F.col(within).eqNullSafe(F.col("_within")) & (F.col(ord) == F.col("_ord")))
+    runs = placed.groupBy(within, F.col("run_no").cast("int").alias("run_no")).agg(
         F.min_by(key, ord).alias(key),
         F.min(ord).alias("first_chunk"),
         F.max(ord).alias("last_chunk"),

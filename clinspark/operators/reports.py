@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinspark.functions.columns import computed_once, is_calendar_date, trim_unicode
+from clinspark.operators.joins import salted_lookup_join
+from clinspark.sources.scratch import stored
 
 START, HEADER_END, END = "S_O_H", "E_O_H", "E_O_R"
 # Cut right after a line that is exactly E_O_R (the line break is consumed).
@@ -242,12 +244,14 @@ def audit_frame_markers(files: DataFrame, id_col: str = "file_id", text_col: str
 def duplicate_reports(parsed: DataFrame, attribute: str = "checksum") -> DataFrame:
     """Reports whose attribute value is held by two or more reports.
 
-    Counts per value come from an aggregate (combined map-side) joined back,
-    rather than a window that would put a hot value in one task.
+    Counts per value come from an aggregate (combined map-side) joined back
+    with salts, so that a very frequent value is nowhere in one task. Texts
+    are parsed once: the reports' ids and values are stored first.
     """
-    keyed = parsed.filter(has(attribute)).select("file_id", "block_no", header(attribute).alias(attribute))
+    keyed = stored(parsed.filter(has(attribute)).select("file_id", "block_no", header(attribute).alias(attribute)))
     counts = keyed.groupBy(attribute).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
-    return keyed.join(counts, attribute).select("file_id", "block_no", attribute, F.col("n").cast("bigint"))
+    joined = salted_lookup_join(keyed.withColumn("_spread", F.struct("file_id", "block_no")), counts, [attribute], "_spread")
+    return joined.select("file_id", "block_no", attribute, F.col("n").cast("bigint"))
 
 
 def attribute_cardinality(parsed: DataFrame, attribute: str = "patientid") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clinspark.functions.columns import strip_non_ascii as strip_col
 from clinspark.operators import clinical_xml as cx
 from clinspark.operators import records
+from clinspark.sources import batches
 from clinspark.sources.files import write_delimited, write_documents
 from clinspark.sources.scratch import checkpoint_root
 from clinspark.sources.tables import read_table
@@ -134,13 +135,21 @@ def strip_non_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cases(spark, data_dir).select("doc_id", strip_col("report_text").alias("report_text"))
 
 
+def changed_texts(texts: DataFrame) -> DataFrame:
+    """(``doc_id``, ``report_text``) of the texts that lose characters when non-ASCII ones are deleted."""
+    cleaned = strip_col("report_text")
+    return texts.filter(~cleaned.eqNullSafe(F.col("report_text"))).select("doc_id", cleaned.alias("report_text"))
+
+
 def cleaned_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored (doc_id, report_text) table after the cleaned texts are upserted by key."""
     target = _cases(spark, data_dir).select("doc_id", "report_text")
-    changed = target.select("doc_id", strip_col("report_text").alias("report_text")).join(
-        target.withColumnRenamed("report_text", "_old"), "doc_id"
-    ).filter(~F.col("report_text").eqNullSafe(F.col("_old"))).drop("_old")
-    return records.upsert_by_key(target, changed, "doc_id", insert=False)
+    return records.upsert_by_key(target, changed_texts(target), "doc_id", insert=False)
+
+
+def clean_stored_texts(spark: SparkSession, table_dir: str) -> None:
+    """Clean a keyed text table in place; only its buckets with changed texts are written anew."""
+    batches.upsert_rows(changed_texts(batches.read_keyed_table(spark, table_dir)), "doc_id", table_dir)
 
 
 def write_cleaned_texts(spark: SparkSession, data_dir: str, out_dir: str) -> None:

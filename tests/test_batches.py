@@ -5,7 +5,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from clinspark.plans import warehouse
+from clinspark.plans import cases, warehouse
 from clinspark.sources import batches
 
 
@@ -54,3 +54,19 @@ def test_written_concept_keys(spark, odd_dir, tmp_path):
     for r in warehouse.concept_keys(spark, odd_dir).collect():
         want[r.column_number].add(r.concept_cd)
     assert nodes == want
+
+
+def test_upsert_writes_only_touched_buckets(spark, tmp_path):
+    folder = str(tmp_path / "texts")
+    rows = [(k, "plain" if k % 40 else f"t{k}é") for k in range(200)]
+    batches.create_keyed_table(spark.createDataFrame(rows, "doc_id long, report_text string"), "doc_id", folder, buckets=32)
+    before = {r.bucket: r.load for r in batches.latest_loads(spark, folder, "bucket").collect()}
+    cases.clean_stored_texts(spark, folder)
+    after = {r.bucket: r.load for r in batches.latest_loads(spark, folder, "bucket").collect()}
+    assert len(before) == len(after) == 32 and 0 < sum(before[b] != after[b] for b in before) <= 5
+    held = batches.read_keyed_table(spark, folder)
+    assert sorted(map(tuple, held.collect())) == [(k, t.replace("é", "")) for k, t in rows]
+    more = spark.createDataFrame([(7, "a", 1), (7, "b", 2), (900, "new", 1)], "doc_id long, report_text string, o int")
+    batches.upsert_rows(more, "doc_id", folder, ord="o", insert=True)
+    assert {(7, "b"), (900, "new")} <= set(map(tuple, batches.read_keyed_table(spark, folder).collect()))
+    assert batches.read_keyed_table(spark, folder).count() == 201
