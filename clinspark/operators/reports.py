@@ -44,17 +44,16 @@ def cut_blocks(files: DataFrame, id_col: str = "file_id", text_col: str = "raw_t
     pieces = F.filter(F.split(_lf(F.col(text_col)), _CUT_AFTER_END, -1), lambda p: p.rlike(r"\S"))
     piece_lines = F.transform(pieces, lambda p: F.split(p, "\n", -1))
     exploded = files.select(id_col, F.posexplode(piece_lines).alias("_pos", "lines"))
+    return judge_blocks(exploded.select(id_col, (F.col("_pos") + 1).cast("int").alias("block_no"), "lines"))
+
+
+def judge_blocks(blocks: DataFrame) -> DataFrame:
+    """Add ``n_start`` and ``accepted`` to blocks of ``lines`` (see ``cut_blocks``)."""
     first_line = F.get(F.filter("lines", lambda x: x.rlike(r"\S")), 0)
     n_start = F.size(F.filter("lines", lambda x: x == START))
     last_line = F.get(F.col("lines"), F.size("lines") - 1)
-    return (
-        exploded.select(id_col, (F.col("_pos") + 1).cast("int").alias("block_no"), "lines")
-        .withColumn("n_start", n_start.cast("int"))
-        .withColumn(
-            "accepted",
-            F.coalesce((first_line == START) & (F.col("n_start") == 1) & (last_line == END), F.lit(False)),
-        )
-    )
+    accepted = (first_line == START) & (F.col("n_start") == 1) & (last_line == END)
+    return blocks.withColumn("n_start", n_start.cast("int")).withColumn("accepted", F.coalesce(accepted, F.lit(False)))
 
 
 def _normalise_name(c: Column) -> Column:
