@@ -17,7 +17,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -116,26 +118,34 @@ def decoded(packed: str) -> bytes:
 
 
 def base64_keys(text: str, start: int, end: int) -> Iterator[Span]:
-    """Keys in the base64 lines of ``text[start:end]``; each fills whole lines, and other text may follow it."""
+    """Keys in the base64 lines of ``text[start:end]``; each fills whole lines, and other text may follow it.
+
+    A key's first bytes say how long it is, so that only as many lines are
+    decoded, and none where no line ends there.
+    """
     breaks = [(start + m.start(), start + m.end()) for m in BREAKS.finditer(text[start:end])]
     lines = list(zip([start, *(b for _, b in breaks)], [*(a for a, _ in breaks), end], strict=True))
+    padding = end - start - len(text[start:end].rstrip("="))
+    filled = list(accumulate((b - a for a, b in lines), initial=0))
+    filled[-1] -= padding
     k = 0
     while k < len(lines):
         first, k = k, k + 1
         begin = lines[first][0]
-        if not text.startswith(("M", "b3BlbnNzaC1rZXkt"), begin) or lines[first][1] - begin < 40:
+        container = text.startswith("b3BlbnNzaC1rZXkt", begin)
+        if not (container or text.startswith("M", begin)) or lines[first][1] - begin < 40:
             continue
-        packed = "".join(text[a:b] for a, b in lines[first:]).rstrip("=")
-        length = key_length(decoded(packed[:12] if packed[0] == "M" else packed))
-        size, last = 0, first
-        while length and last < len(lines) and size < -(-length * 4 // 3):
-            size += len(text[slice(*lines[last])].rstrip("="))
-            last += 1
-        kind = key_kind(decoded(packed[:size])) if length and size == -(-length * 4 // 3) else None
+        packed = "".join(text[a:b] for a, b in lines[first:]).rstrip("=") if container else text[begin : begin + 12]
+        length = key_length(decoded(packed))
+        needed = filled[first] - (-length * 4 // 3) if length else -1
+        last = bisect_left(filled, needed)
+        kind = None
+        if length and last < len(filled) and filled[last] == needed:
+            kind = key_kind(decoded("".join(text[a:b] for a, b in lines[first:last]).rstrip("=")))
         if kind:
             yield begin, lines[last - 1][1], kind
             k = last
-        elif len(packed) % 4 != 1 and is_openssh_key(decoded(packed)):  # cut short
+        elif container and len(packed) % 4 != 1 and is_openssh_key(decoded(packed)):  # cut short
             yield begin, end, "openssh"
             return
 
@@ -179,7 +189,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``n_access`` and ``n_hex``, ``base_spans`` and ``spans`` as
     ``kind:start:end`` joined by commas (code points, end exclusive; by
     start, base kinds first). Null and empty texts have no spans; repeated
-    rows each keep their row.
+    rows each keep their row. Time grows with the length of a text, also
+    where it holds a long base64 attachment.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,6 +75,17 @@ def der(tag, body):
     return bytes([tag]) + length + body
 
 
+def test_key_in_a_long_attachment():
+    """Four megabytes of random base64 lines, made up for the test, around one key."""
+    rng = np.random.default_rng(4)
+    key = bytes([0x30, 0x81, 0xC8, 0x02, 0x01, 0x00, 0x04, 0x81, 0xC2]) + rng.bytes(194)
+    lines = [base64.b64encode(rng.bytes(57)).decode() for _ in range(52_000)]
+    packed = base64.b64encode(key).decode()
+    lines[30_000:30_000] = [packed[k : k + 76] for k in range(0, len(packed), 76)]
+    start = 30_000 * 77
+    assert secrets.confirmed_spans("\n".join(lines)) == [(start, start + len(packed) + 3, "der")]
+
+
 def test_secrets_are_confirmed_by_structure(spark):
     # Made-up credentials for this test.
     key = base64.b64encode(der(0x30, der(0x02, b"\0") + der(0x04, bytes(range(200))))).decode()
