@@ -3,7 +3,9 @@
 Copies are first combined within each task, then within salted groups of
 their digest, and the salts' winners are combined last. Every step groups by
 the full text beside its digest, so that texts are compared, not digests. A
-text with many copies arrives at each step as one row per task or salt.
+text with many copies arrives at each step as one row per task or salt. The
+result goes back to the rows by digest and salt, so that no join brings all
+copies of a text together either.
 """
 
 from __future__ import annotations
@@ -23,16 +25,22 @@ def folded(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
 
 
+def row_salt(salts: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")
+
+
 def duplicate_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """One row per distinct folded text: ``text_sha256``, ``text_check``, the largest ``keep_id``, ``group_size``."""
+    """One row per distinct folded text: ``text_sha256``, ``text_check``, the largest ``keep_id``, ``group_size`` and the ``salts`` of its rows."""
     texts = id_and_text(docs).select("doc_id", folded(F.col("text")).alias("text"))
     salted = texts.select(
-        "doc_id", "text", F.sha2("text", 256).alias("text_sha256"), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")
+        "doc_id", "text", F.sha2("text", 256).alias("text_sha256"), row_salt(salts)
     )
     # Spark combines rows within a task before each of the two exchanges.
     winners = salted.groupBy("text_sha256", "salt", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("size"))
-    groups = winners.groupBy("text_sha256", "text").agg(F.max("keep_id").alias("keep_id"), F.sum("size").alias("group_size"))
-    return groups.select("text_sha256", F.xxhash64("text").alias("text_check"), "keep_id", "group_size")
+    groups = winners.groupBy("text_sha256", "text").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("size").alias("group_size"), F.collect_list("salt").alias("salts")
+    )
+    return groups.select("text_sha256", F.xxhash64("text").alias("text_check"), "keep_id", "group_size", "salts")
 
 
 def mark_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
@@ -45,8 +53,9 @@ def mark_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     fate; rows without an id are kept only where their whole group has none.
     """
     text = folded(F.col("text"))
-    rows = id_and_text(docs).select("doc_id", F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("text_check"))
-    return rows.join(duplicate_groups(docs, salts), ["text_sha256", "text_check"]).select(
+    rows = id_and_text(docs).select("doc_id", F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("text_check"), row_salt(salts))
+    groups = duplicate_groups(docs, salts).withColumn("salt", F.explode("salts"))
+    return rows.join(groups, ["text_sha256", "text_check", "salt"]).select(
         "doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256"
     )
 
