@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinspark.operators.joins import broadcast_if_small
-from clinspark.sources.scratch import stored
+from clinspark.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from clinspark.sources.scratch import shared_dir, stored
 
+REACHED = "cui string, reached_cui string, distance int"
 WORD = r"[\p{L}\p{Nd}]+"
 #: How fast repeats of a word lose weight, and how much long names do.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
@@ -55,21 +61,59 @@ def rank_concepts(terms: DataFrame, hits: DataFrame, best: int = 10) -> DataFram
     return asked.join(ranked, "words").select("term", "cui", "rank", "score")
 
 
-def reachable_concepts(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def _walk(links: dict[str, list[str]], start: str) -> Iterator[tuple[str, str, int]]:
+    """Everything that ``links`` lead to from ``start``, nearest first."""
+    seen, edge, distance = {start}, [start], 0
+    while edge:
+        distance += 1
+        edge = list(dict.fromkeys(b for a in edge for b in links.get(a, ()) if b not in seen))
+        seen.update(edge)
+        yield from ((start, reached, distance) for reached in edge)
+
+
+def reachable_concepts(starts: DataFrame, edges: DataFrame, shared_edges: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Every concept that edges (``cui`` to ``related_cui``) lead to from each of ``starts`` (``cui``), with its smallest distance.
 
-    Each step joins only the pairs found last with the edges and drops what
+    Up to ``shared_edges`` distinct edges are sent to all tasks, which walk
+    them from their own starting concepts. More edges stay distributed
+    (``reach_by_joins``).
+    """
+    starts = starts.select("cui").filter("cui IS NOT NULL").distinct()
+    links = stored(edges.filter("cui <> related_cui").select("cui", F.col("related_cui").alias("next")).distinct())
+    if links.count() > shared_edges:
+        return reach_by_joins(starts, links)
+    nexts: dict[str, list[str]] = {}
+    for row in links.collect():
+        nexts.setdefault(row.cui, []).append(row.next)
+    shared = edges.sparkSession.sparkContext.broadcast(nexts)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in batch.column(0).to_pylist():
+                found = list(zip(*_walk(shared.value, start), strict=True))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(found[2], pa.int32())], names=["cui", "reached_cui", "distance"])
+
+    return starts.mapInArrow(walk, REACHED)
+
+
+def reach_by_joins(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """``reachable_concepts`` over any number of ``links`` (``cui``, ``next``).
+
+    Each step joins only the pairs found last with the links and drops what
     was reached before, so circles end and no pair is walked twice. There
-    are as many steps as the longest of the shortest chains has edges.
+    are as many steps as the longest of the shortest chains has links.
     """
-    links = edges.filter("cui <> related_cui").select("cui", F.col("related_cui").alias("next")).distinct()
-    links = broadcast_if_small(stored(links))
-    step = stored(starts.select("cui").distinct().join(links, "cui").select("cui", F.col("next").alias("reached_cui"), F.lit(1).alias("distance")))
-    found, distance = step, 1
-    while not step.isEmpty():
-        distance += 1
-        ahead = step.select(F.col("cui").alias("start"), F.col("reached_cui").alias("cui")).join(links, "cui")
-        ahead = ahead.filter("start <> next").select(F.col("start").alias("cui"), F.col("next").alias("reached_cui")).distinct()
-        step = stored(ahead.join(found, ["cui", "reached_cui"], "left_anti").withColumn("distance", F.lit(distance)))
-        found = found.unionByName(step)
-    return found
+    spark = links.sparkSession
+    # All steps lie in one folder, so that one scan reads what was reached before.
+    folder = shared_dir(spark, f"reached-{uuid.uuid4().hex}")
+    step, distance = starts.join(links, "cui").select("cui", F.col("next").alias("reached_cui")), 1
+    while True:
+        path = os.path.join(folder, f"distance={distance}")
+        step.write.parquet(path)
+        found = spark.read.schema(REACHED).parquet(folder)
+        last = spark.read.schema("cui string, reached_cui string").parquet(path).toDF("start", "cui")
+        if last.isEmpty():
+            return found
+        ahead = last.join(links, "cui").filter("start <> next").select(F.col("start").alias("cui"), F.col("next").alias("reached_cui"))
+        step, distance = ahead.distinct().join(found, ["cui", "reached_cui"], "left_anti"), distance + 1

@@ -61,10 +61,12 @@ def test_reachable_concepts(spark, folder):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
-def test_circles_and_loops_end(spark):
+@pytest.mark.parametrize("shared_edges", [0, 100])
+def test_circles_and_loops_end(spark, shared_edges):
+    """By joins and by walking shared edges."""
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "c"), ("c", "d"), ("x", "a"), ("d", None)], "cui string, related_cui string")
     starts = spark.createDataFrame([("a",), ("d",), ("a",), ("z",)], "cui string")
-    got = concepts.ranked.reachable_concepts(starts, edges).collect()
+    got = concepts.ranked.reachable_concepts(starts, edges, shared_edges).collect()
     assert sorted(map(tuple, got)) == [("a", "b", 1), ("a", "c", 2), ("a", "d", 3)]
 
 
