@@ -1,11 +1,12 @@
 """Language identification with a bidirectional gated recurrent network over bytes.
 
 One gated recurrent layer reads the UTF-8 bytes of a text forwards, another
-backwards, and a softmax over both states labels every byte position. Their
-state starts afresh at white space, so a position's label depends on its word
-alone: each distinct word runs through the network once, and a document's
-probabilities are the mean over all of its positions. The network is trained
-in numpy by backpropagation through time.
+backwards, and a softmax over both states labels every byte position; a
+document's probabilities are the mean over all of its positions. Both states
+run across words. Long texts are read in overlapping runs, where the overlap
+leads the state in and is labelled by the neighbouring run, so that memory
+does not grow with a text. The network is trained in numpy by backpropagation
+through time.
 """
 
 from __future__ import annotations
@@ -17,19 +18,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinspark.llm.words import WordMemo, id_and_text, kept_by_worker, per_text, split_words, text_column, text_slices
+from clinspark.llm.words import id_and_text, text_column, text_slices
 
-HIDDEN = 12
-#: Bytes that the network reads before its state starts afresh, for text without white space.
-MAX_RUN = 32
+HIDDEN = 8
+#: Bytes of one run, and how many of them at each cut only lead the state in.
+RUN_BYTES = 256
+LEAD_BYTES = 16
 UNDETERMINED = "und"
 #: Training reads at most so many documents of each language, and of each so many characters.
 TRAIN_ROWS_PER_LANGUAGE = 400
-TRAIN_MAX_CHARS = 20_000
+TRAIN_MAX_CHARS = 4_000
+#: Passages to learn from: so many words, and at most so many bytes.
+PASSAGE_WORDS = (1, 2, 3, 5)
+PASSAGE_BYTES = 64
 
 
 class Layer(NamedTuple):
@@ -46,173 +50,221 @@ class Network(NamedTuple):
     output: np.ndarray  # (2 * HIDDEN + 1, languages), the last row is the bias
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
 class Runs(NamedTuple):
-    """Runs of at most ``MAX_RUN`` bytes of some words, which lie one after the other in ``data``."""
+    """Runs of bytes that cover some texts; each labels its positions from ``first`` up to ``last``."""
 
-    data: np.ndarray
+    text: np.ndarray
     begin: np.ndarray
     length: np.ndarray
-    word: np.ndarray
-
-    def steps(self, picked: np.ndarray) -> np.ndarray:
-        """Bytes (time, runs) of the ``picked`` runs, all of one length."""
-        return self.data[self.begin[picked] + np.arange(self.length[picked[0]])[:, None]]
+    first: np.ndarray
+    last: np.ndarray
 
 
-def run_lengths(word: bytes) -> list[int]:
-    """Lengths of the runs of a word, which is cut between characters only."""
-    lengths, at = [], 0
-    while at < len(word):
-        end = min(at + MAX_RUN, len(word))
-        while end < len(word) and word[end] & 0xC0 == 0x80:
-            end -= 1
-        lengths.append(end - at)
-        at = end
-    return lengths
-
-
-def byte_runs(words: list[str]) -> Runs:
-    encoded = [w.encode("utf-8", "replace") for w in words]
-    parts = [run_lengths(e) for e in encoded]
-    length = np.array([n for part in parts for n in part], dtype=np.int64)
-    word = np.repeat(np.arange(len(words)), [len(part) for part in parts])
-    return Runs(np.frombuffer(b"".join(encoded), dtype=np.uint8), np.cumsum(length) - length, length, word)
+def byte_runs(sizes: np.ndarray) -> Runs:
+    """Runs over texts of ``sizes`` bytes that lie one after the other; every position is labelled once."""
+    step = RUN_BYTES - 2 * LEAD_BYTES
+    count = np.where(sizes > 0, 1 + np.maximum(0, -((RUN_BYTES - sizes) // step)), 0)
+    text = np.repeat(np.arange(len(sizes)), count)
+    k, size = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count), sizes[text]
+    at = np.minimum(k * step, np.maximum(size - RUN_BYTES, 0))
+    first = np.where(k > 0, k * step + LEAD_BYTES, 0)
+    last = np.where(k == count[text] - 1, size, (k + 1) * step + LEAD_BYTES)
+    return Runs(text, (np.cumsum(sizes) - sizes)[text] + at, np.minimum(size, RUN_BYTES), first - at, last - at)
 
 
 def run_layer(layer: Layer, steps: np.ndarray, keep: list | None = None) -> np.ndarray:
-    """States after each step; ``steps`` is (time, runs) of bytes. ``keep`` receives what training needs."""
-    state = np.zeros((steps.shape[1], HIDDEN), dtype=np.float32)
-    states = np.empty((*steps.shape, HIDDEN), dtype=np.float32)
+    """States after each step; ``steps`` is (time, runs) of bytes. ``keep`` receives what training needs.
+
+    Gates are linear between 0 and 1, the candidate is ``x / (1 + |x|)``: both cost a fraction of an exponential.
+    """
+    state = np.zeros((steps.shape[1], HIDDEN), dtype=layer.input.dtype)
+    states = np.empty((*steps.shape, HIDDEN), dtype=layer.input.dtype)
     for t, byte in enumerate(steps):
-        x = layer.input[byte]
-        gates = sigmoid(x[:, : 2 * HIDDEN] + state @ layer.gates)
+        x = layer.input.take(byte, axis=0)
+        gates = state @ layer.gates
+        gates += x[:, : 2 * HIDDEN]
+        np.clip(gates, 0, 1, out=gates)
         update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        candidate = np.tanh(x[:, 2 * HIDDEN :] + (reset * state) @ layer.candidate)
+        candidate = (reset * state) @ layer.candidate
+        candidate += x[:, 2 * HIDDEN :]
+        candidate /= 1 + np.abs(candidate)
         if keep is not None:
             keep.append((state, update, reset, candidate))
-        state = state + update * (candidate - state)
-        states[t] = state
+        state = np.add(state, update * (candidate - state), out=states[t])
     return states
 
 
-def label_positions(network: Network, steps: np.ndarray) -> np.ndarray:
-    """Language probabilities at every position, (time, runs, languages)."""
-    forward, backward = run_layer(network.layers[0], steps), run_layer(network.layers[1], steps[::-1])[::-1]
-    logits = forward @ network.output[:HIDDEN] + backward @ network.output[HIDDEN:-1] + network.output[-1]
-    odds = np.exp(logits - logits.max(axis=2, keepdims=True))
-    return odds / odds.sum(axis=2, keepdims=True)
-
-
-def word_evidence(words: list[str], network: Network, block: int = 2_000) -> np.ndarray:
-    """Per word the sum of its positions' probabilities, and in the last column their number."""
-    total = np.zeros((len(words), len(network.languages) + 1))
-    runs = byte_runs(words)
-    for length in np.unique(runs.length):
-        same = np.flatnonzero(runs.length == length)
-        for at in range(0, len(same), block):
-            picked = same[at : at + block]
-            pooled = label_positions(network, runs.steps(picked)).sum(axis=0)
-            np.add.at(total, runs.word[picked], np.column_stack([pooled, runs.length[picked]]))
-    return total
-
-
-def train(samples: list[tuple[str, str]], steps: int = 500, batch: int = 256, seed: int = 3) -> Network:
-    """Fit the network on (word, language) pairs by backpropagation through time with Adam."""
-    languages = sorted({language for _, language in samples})
-    rng = np.random.default_rng(seed)
-
-    def normal(*shape: int) -> np.ndarray:
-        return rng.normal(0, 0.3, shape).astype(np.float32)
-
-    layers = [Layer(normal(256, 3 * HIDDEN), normal(HIDDEN, 2 * HIDDEN), normal(HIDDEN, HIDDEN)) for _ in range(2)]
-    network = Network(languages, layers, normal(2 * HIDDEN + 1, len(languages)))
-    if len(languages) < 2:
-        return network
-    weights = [*layers[0], *layers[1], network.output]
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    runs = byte_runs([w for w, _ in samples])
-    label = np.array([languages.index(language) for _, language in samples])[runs.word]
-    pools = {}
-    for length in np.unique(runs.length):
-        by_language = [np.flatnonzero((runs.length == length) & (label == k)) for k in range(len(languages))]
-        pools[length] = [mine for mine in by_language if len(mine)]
-    for step in range(1, steps + 1):
-        # One length a step, drawn as often as runs have it: nothing is padded.
-        pool = pools[runs.length[rng.integers(len(runs.length))]]
-        part = np.concatenate([rng.choice(mine, batch // len(pool) + 1) for mine in pool])
-        bytes_, right = runs.steps(part), label[part]
-        inputs, kept = [bytes_, bytes_[::-1]], ([], [])
-        forward, backward = (run_layer(layers[k], inputs[k], kept[k]) for k in range(2))
-        both = np.concatenate([forward, backward[::-1]], axis=2)
-        logits = both @ network.output[:-1] + network.output[-1]
-        error = np.exp(logits - logits.max(axis=2, keepdims=True))
-        error /= error.sum(axis=2, keepdims=True)
-        error[:, np.arange(len(part)), right] -= 1
-        error /= bytes_.size
-        gradients = []
-        to_states = error @ network.output[:-1].T
-        to_states = [to_states[..., :HIDDEN], to_states[::-1, :, HIDDEN:]]
-        for k in range(2):
-            gradients += back_through_time(layers[k], inputs[k], kept[k], to_states[k])
-        gradients.append(np.vstack([np.einsum("tbh,tbl->hl", both, error), error.sum(axis=(0, 1))]))
-        rate = 0.01 * min(1.0, 2 * (1 - step / (steps + 1)))
-        for w, g, (mean, square) in zip(weights, gradients, moments, strict=True):
-            mean += 0.1 * (g - mean)
-            square += 0.01 * (g * g - square)
-            w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return network
+def label_positions(network: Network, data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Language probabilities (languages, time, runs) of runs in ``data``; past a run's end they mean nothing."""
+    time = np.arange(length.max())[:, None]
+    ahead, back = np.minimum(time, length - 1), np.maximum(length - 1 - time, 0)
+    forward, backward = (
+        (weights.T @ run_layer(layer, data[begin + places]).reshape(-1, HIDDEN).T).reshape(-1, *places.shape)
+        for layer, places, weights in zip(
+            network.layers, (ahead, back), (network.output[:HIDDEN], network.output[HIDDEN:-1]), strict=True
+        )
+    )
+    odds = forward + np.take_along_axis(backward, back[None], axis=1) + network.output[-1][:, None, None]
+    odds = np.exp(odds - odds.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def pooled_labels(texts: list[str], network: Network, block: int = 2_000) -> np.ndarray:
+    """Per text the mean of its positions' language probabilities; zeros for an empty text."""
+    encoded = [t.encode("utf-8", "replace") for t in texts]
+    sizes = np.array([len(e) for e in encoded], dtype=np.int64)
+    data, runs = np.frombuffer(b"".join(encoded), dtype=np.uint8), byte_runs(sizes)
+    total = np.zeros((len(texts), len(network.languages)))
+    if not network.languages:
+        return total
+    order = np.argsort(-runs.length, kind="stable")  # runs of like length together: little is padded
+    for at in range(0, len(order), block):
+        part = order[at : at + block]
+        chances = label_positions(network, data, runs.begin[part], runs.length[part])
+        time = np.arange(chances.shape[1])[:, None]
+        chances *= (time >= runs.first[part]) & (time < runs.last[part])
+        np.add.at(total, runs.text[part], chances.sum(axis=1).T)
+    return total / np.maximum(sizes, 1)[:, None]
+
+
+def passages(texts: list[str], seed: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of the texts, and begin and length of passages of one to a few words in them.
+
+    Words of more than half a passage are cut between characters. Passages
+    begin at a word as often as the root of its count: frequent words carry
+    much of a text, but teach little anew.
+    """
+    joined = "\n".join(texts).encode("utf-8", "replace") + b"\n"
+    data = np.frombuffer(joined, dtype=np.uint8)
+    blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.diff(np.concatenate([[True], blank, [True]]).astype(np.int8))
+    starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    characters = np.flatnonzero(~blank & (data & 0xC0 != 0x80))
+    word = np.searchsorted(starts, characters, side="right") - 1
+    piece = (characters - starts[word]) // (PASSAGE_BYTES // 2)
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(word) != 0) | (np.diff(piece) != 0)])[: len(word)])
+    begin = characters[new]
+    end = np.minimum(np.append(begin[1:], len(data)), ends[word[new]])
+    forms = [joined[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+    counts = Counter(forms)
+    chosen = np.flatnonzero(np.random.default_rng(seed).random(len(forms)) < np.array([counts[f] ** -0.5 for f in forms]))
+    found = []
+    for words in PASSAGE_WORDS:
+        first = chosen[chosen + words <= len(begin)]
+        found.append(np.column_stack([begin[first], end[first + words - 1] - begin[first]]))
+    both = np.concatenate(found)
+    both = both[both[:, 1] <= PASSAGE_BYTES]
+    return data, both[:, 0], both[:, 1]
+
+
+def gradients(network: Network, steps: np.ndarray, right: np.ndarray) -> tuple[float, list[np.ndarray]]:
+    """Mean cross entropy over all positions of runs (time, runs) of languages ``right``, and each weight's gradient."""
+    inputs, kept = [steps, steps[::-1]], ([], [])
+    forward, backward = (run_layer(network.layers[k], inputs[k], kept[k]) for k in range(2))
+    both = np.concatenate([forward, backward[::-1]], axis=2)
+    logits = both @ network.output[:-1] + network.output[-1]
+    error = np.exp(logits - logits.max(axis=2, keepdims=True))
+    error /= error.sum(axis=2, keepdims=True)
+    runs = np.arange(len(right))
+    loss = -np.log(error[:, runs, right] + 1e-30).mean()
+    error[:, runs, right] -= 1
+    error /= steps.size
+    to_states = error @ network.output[:-1].T
+    to_states = [to_states[..., :HIDDEN], to_states[::-1, :, HIDDEN:]]
+    found = [g for k in range(2) for g in back_through_time(network.layers[k], inputs[k], kept[k], to_states[k])]
+    return float(loss), [*found, np.vstack([np.einsum("tbh,tbl->hl", both, error), error.sum(axis=(0, 1))])]
 
 
 def back_through_time(layer: Layer, steps: np.ndarray, kept: list, to_states: np.ndarray) -> list[np.ndarray]:
     """Gradients of a layer's weights, given those of its states from the output."""
     d_input, d_gates, d_candidate = (np.zeros_like(w) for w in layer)
     carried = np.zeros_like(to_states[0])
-    into = np.empty((*steps.shape, 3 * HIDDEN), dtype=np.float32)
+    into = np.empty((*steps.shape, 3 * HIDDEN), dtype=layer.input.dtype)
     for t in range(len(steps) - 1, -1, -1):
         state, update, reset, candidate = kept[t]
         error = carried + to_states[t]
-        at_candidate = error * update * (1 - candidate**2)
+        at_candidate = error * update * (1 - np.abs(candidate)) ** 2
         through_reset = at_candidate @ layer.candidate.T
         at_gates = np.concatenate(
-            [error * (candidate - state) * update * (1 - update), through_reset * state * reset * (1 - reset)], axis=1
+            [error * (candidate - state) * ((update > 0) & (update < 1)), through_reset * state * ((reset > 0) & (reset < 1))], axis=1
         )
         d_candidate += (reset * state).T @ at_candidate
         d_gates += state.T @ at_gates
         carried = error * (1 - update) + through_reset * reset + at_gates @ layer.gates.T
         into[t] = np.concatenate([at_gates, at_candidate], axis=1)
-    np.add.at(d_input, steps.ravel(), into.reshape(-1, 3 * HIDDEN))
+    order = np.argsort(steps, axis=None, kind="stable")
+    seen, edges = np.unique(steps.ravel()[order], return_index=True)
+    d_input[seen] = np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], edges, axis=0)
     return [d_input, d_gates, d_candidate]
 
 
-def fit(docs: DataFrame, learnable=lambda doc_id: F.lit(True)) -> Network:
-    """Train on documents (``text``, ``lang``) with a known language whose id satisfies ``learnable``.
+def new_network(languages: list[str], rng: np.random.Generator) -> Network:
+    """Random weights; gates start half open."""
+
+    def normal(scale: float, *shape: int) -> np.ndarray:
+        return rng.normal(0, scale, shape).astype(np.float32)
+
+    half = np.repeat(np.array([0.5, 0], dtype=np.float32), [2 * HIDDEN, HIDDEN])
+    scale = np.repeat(np.array([0.1, 0.5], dtype=np.float32), [2 * HIDDEN, HIDDEN])
+    layers = [Layer(normal(1, 256, 3 * HIDDEN) * scale + half, normal(0.1, HIDDEN, 2 * HIDDEN), normal(0.3, HIDDEN, HIDDEN)) for _ in range(2)]
+    return Network(languages, layers, normal(0.3, 2 * HIDDEN + 1, len(languages)))
+
+
+def train(samples: list[tuple[str, str]], steps: int = 600, batch: int = 256, seed: int = 3) -> Network:
+    """Fit the network on passages of (text, language) pairs by backpropagation through time with Adam."""
+    languages = sorted({language for _, language in samples})
+    rng = np.random.default_rng(seed)
+    network = new_network(languages, rng)
+    if len(languages) < 2:
+        return network
+    weights = [*network.layers[0], *network.layers[1], network.output]
+    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
+    parts = [passages([text for text, of in samples if of == language]) for language in languages]
+    shift = np.cumsum([0] + [len(data) for data, _, _ in parts])
+    data = np.concatenate([data for data, _, _ in parts])
+    begin = np.concatenate([at + s for (_, at, _), s in zip(parts, shift[:-1], strict=True)])
+    length = np.concatenate([size for _, _, size in parts])
+    label = np.repeat(np.arange(len(languages)), [len(at) for _, at, _ in parts])
+    if not len(length):
+        return network
+    pools = {}
+    for size in np.unique(length):
+        by_language = [np.flatnonzero((length == size) & (label == k)) for k in range(len(languages))]
+        pools[size] = [mine for mine in by_language if len(mine)]
+    for step in range(1, steps + 1):
+        # One length a step, drawn as often as passages have it: nothing is padded.
+        size = length[rng.integers(len(length))]
+        part = np.concatenate([rng.choice(mine, batch // len(pools[size]) + 1) for mine in pools[size]])
+        _, slopes = gradients(network, data[begin[part] + np.arange(size)[:, None]], label[part])
+        rate = 0.02 * min(1.0, 2 * (1 - step / (steps + 1)))
+        for w, g, (mean, square) in zip(weights, slopes, moments, strict=True):
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return network
+
 
-    The documents are a bounded sample, chosen by a hash of their id. Long ones
-    are read in part, and only where a language has too few others.
+def training_sample(docs: DataFrame, rows: int = TRAIN_ROWS_PER_LANGUAGE) -> list[tuple[str, str]]:
+    """At most ``rows`` texts of each ``lang``, in part if long, chosen by a hash of id and text.
+
+    One pass counts the languages, one takes the sample of all of them: a
+    threshold on the hash leaves little more than ``rows`` texts of each to be ranked.
     """
-    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").filter(
-        F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull()
-    )
-    known = known.filter(learnable(F.col("doc_id")))
-    known = known.select("doc_id", "lang", (F.length("text") > TRAIN_MAX_CHARS).alias("long"), F.substring("text", 1, TRAIN_MAX_CHARS).alias("text"))
-    languages = sorted(r.lang for r in known.select("lang").distinct().collect())
-    words: Counter[tuple[str, str]] = Counter()
-    for language in languages:
-        picked = known.filter(F.col("lang") == language).orderBy("long", F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS_PER_LANGUAGE)
-        for row in picked.select("text").collect():
-            words.update((w, language) for w in row.text.split())
-    # Frequent words repeat by the root of their count: they carry much of a text, but teach little anew.
-    return train([pair for pair, n in sorted(words.items()) for _ in range(int(n**0.5))])
+    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}  # one row a language
+    if not counts:
+        return []
+    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, 2 * rows / n))])[F.col("lang")]
+    order = F.xxhash64("doc_id", "text")
+    near = docs.withColumn("order", order).filter(F.pmod("order", F.lit(1_000_003)) < share * 1_000_003)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    picked = near.select("lang", "order", F.substring("text", 1, TRAIN_MAX_CHARS).alias("text")).withColumn("rank", rank)
+    return sorted((r.text, r.lang) for r in picked.filter(F.col("rank") <= rows).select("text", "lang").collect())
 
 
-@kept_by_worker
-def known_words(shared: Broadcast) -> WordMemo:
-    """The worker's memo of word evidence under one model, kept from task to task."""
-    return WordMemo(lambda words: list(word_evidence(words, shared.value).astype(np.float32)))
+def fit(docs: DataFrame, learnable=lambda doc_id: F.lit(True)) -> Network:
+    """Train on a bounded sample of documents (``text``, ``lang``) with a known language whose id satisfies ``learnable``."""
+    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").dropna()
+    return train(training_sample(known.filter(learnable(F.col("doc_id")))))
 
 
 def identify_language(docs: DataFrame, network: Network) -> DataFrame:
@@ -220,19 +272,16 @@ def identify_language(docs: DataFrame, network: Network) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``lang_pred`` and its pooled
     probability ``score``. A null text or one without a letter is ``und``
-    with score 0; repeated rows are predicted alike.
+    with score 0; repeated rows are predicted alike. Of very long texts every
+    position is read, in runs of fixed size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)  # fixed size
     names = np.array([*network.languages, UNDETERMINED], dtype=object)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_words(shared)
         for part in text_slices(batches):
             texts = text_column(part)
-            words = split_words(texts)
-            evidence = np.array(known(words.distinct), dtype=np.float32).reshape(-1, len(names))
-            total = per_text(evidence[words.codes], words.starts)
-            chance = total[:, :-1] / np.maximum(total[:, -1:], 1)
+            chance = pooled_labels(texts.to_pylist(), shared.value)
             lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & (len(names) > 1)
             best = np.where(lettered, chance.argmax(axis=1) if len(names) > 1 else 0, len(names) - 1)
             score = np.where(lettered, chance.max(axis=1, initial=0), 0.0)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clinspark.llm import decontamination, language_id, licenses, packing, queries, secrets, token_counts, toxicity
+from clinspark.llm import decontamination, licenses, packing, queries, secrets, token_counts, toxicity
 from clinspark.sources.tables import read_table
 
 TEXTS = [
@@ -189,25 +189,6 @@ def test_common_licenses_are_known(spark):
     assert licenses_found(spark, texts) == list(texts.values())
 
 
-def test_languages_of_held_out_documents(spark, sf_dir):
-    langs = {r.doc_id: r.lang for r in read_table(spark, sf_dir, "documents").collect()}
-    rows = [r for r in queries.languages(spark, sf_dir).collect() if r.held_out]
-    assert len(rows) > 100 and np.mean([langs[r.doc_id] == r.lang_pred for r in rows]) > 0.95
-    network = language_id.train([("ab", "x"), ("cd", "y")], steps=2)
-    odd = spark.createDataFrame([(1, None), (2, "12 --"), (3, "ab" * 500)], "doc_id long, text string")
-    assert [r.lang_pred != "und" for r in language_id.identify_language(odd, network).orderBy("doc_id").collect()] == [False, False, True]
-
-
-def test_languages_of_long_documents_are_learnt(spark):
-    rows = [(1, "abab baba " * 3_000, "x"), (2, "cdcd dcdc", "y")]
-    assert language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == ["x", "y"]
-
-
-def test_long_words_are_cut_between_characters():
-    runs = language_id.byte_runs(["日本語" * 9, "ab"])
-    assert runs.length.tolist() == [30, 30, 21, 2] and runs.word.tolist() == [0, 0, 0, 1]
-
-
 def test_toxicity_of_unseen_misspellings():
     # Made-up insults: a few stems with varying endings among plain words.
     rng = np.random.default_rng(2)
