@@ -36,7 +36,10 @@ NAMES = {
     "BSL-1.0": ["Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0"],
     "Unlicense": ["Unlicense License"],
+    "Zlib": ["zlib License"],
 }
+#: Identifiers in SPDX tags, where they differ from the names above.
+TAGS = {"BSD": ["BSD-2-Clause", "BSD-3-Clause"]}
 GNU = {"GPL": ("General", ("2", "3")), "LGPL": ("Lesser General", ("2.1", "3")), "AGPL": ("Affero General", ("3",))}
 CREATIVE_COMMONS = {
     "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
@@ -47,7 +50,9 @@ PASSAGES = {
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
         'files (the "Software"), to deal in the Software without restriction',
+        "The {MIT License} (MIT)",
     ],
+    "Apache-2.0": ["{Apache License Version 2.0}, January 2004"],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
         "conditions are met"
@@ -58,6 +63,19 @@ PASSAGES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}"],
     "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the {Eclipse Public License v1.0}"],
     "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the {Eclipse Public License 2.0}"],
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any {person or organization} obtaining a copy of the software and accompanying "
+        'documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software'
+    ],
+    "Zlib": [
+        "Permission is granted to {anyone} to use this software for any purpose, {including commercial applications}, and to alter it and "
+        "redistribute it freely"
+    ],
+    "GPL-2.0": ["{GNU General Public License Version 2}, June 1991"],
+    "GPL-3.0": ["{GNU General Public License Version 3}, 29 June 2007"],
+    "LGPL-2.1": ["{GNU Lesser General Public License Version 2.1}, February 1999"],
+    "LGPL-3.0": ["{GNU Lesser General Public License Version 3}, 29 June 2007"],
+    "AGPL-3.0": ["{GNU Affero General Public License Version 3}, 19 November 2007"],
     "Unlicense": ["This is free and {unencumbered} software released into the public domain"],
 }
 #: Words that a licence's name may have or lack.
@@ -65,14 +83,16 @@ OPTIONAL = frozenset("license licence version v the software international gpl l
 
 
 def standard_notices() -> dict[str, list[str]]:
-    names, passages = {k: list(v) for k, v in NAMES.items()}, {k: list(v) for k, v in PASSAGES.items()}
+    names, passages, tags = ({k: list(v) for k, v in known.items()} for known in (NAMES, PASSAGES, TAGS))
     for short, (kind, versions) in GNU.items():
         for version in versions:
             key = f"{short}-{version if '.' in version else version + '.0'}"
             names[key] = [f"GNU {kind} Public License, version {version}", f"{short}v{version}"]
+            tags[key] = [key, f"{key}-only", f"{key}-or-later"]
             passages[key] = [
+                *passages.get(key, []),
                 f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {kind} Public License}} "
-                f"as published by the Free Software Foundation, {{either version {version} of}} the License"
+                f"as published by the Free Software Foundation, {{either version {version} of}} the License",
             ]
     for short, full in CREATIVE_COMMONS.items():
         for version in ("2.0", "2.5", "3.0", "4.0"):
@@ -81,7 +101,8 @@ def standard_notices() -> dict[str, list[str]]:
     for key in {**names, **passages}:
         short = [f"Licensed under {'' if n.startswith(('CC', 'Creative')) else 'the '}{{{n}}}" for n in names.get(key, [])]
         whole = [f"This work is {n[0].lower()}{n[1:]}" for n in short if "{GNU" in n]
-        notices[key] = [*short, *whole, *passages.get(key, [])]
+        tagged = [f"{{SPDX-License-Identifier:}} {{{tag}}}" for tag in tags.get(key, [key])]
+        notices[key] = [*short, *whole, *passages.get(key, []), *tagged]
     return notices
 
 
@@ -181,7 +202,7 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
     ``license``, ``coverage`` of its best aligned notice (at least
     ``coverage``), and the notice's ``first_word`` and ``last_word`` in the
     text. Null and empty texts have none; of equally good places the first
-    is given.
+    is given. Very long texts are aligned stretch by stretch.
     """
     templates = [read_notice(name, notice) for name, texts in notices.items() for notice in texts]
     naming = {t.words[k] for t in templates for group in t.names for k in group}

@@ -3,6 +3,7 @@
 import base64
 import json
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -189,6 +190,34 @@ def test_common_licenses_are_known(spark):
     assert licenses_found(spark, texts) == list(texts.values())
 
 
+def test_license_tags_and_openings(spark):
+    texts = {
+        "# SPDX-License-Identifier: MIT": ["MIT"], "/* SPDX-License-Identifier: GPL-2.0-or-later */ int x;": ["GPL-2.0"],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"], "SPDX-License-Identifier: BSD-3-Clause": ["BSD"],
+        "SPDX-License-Identifier: LicenseRef-Own": [], "The identifier MIT stands alone here": [],
+        "The MIT License (MIT) Copyright (c) 2020 Some Holder": ["MIT"],
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007": ["GPL-3.0"],
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+        'documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the '
+        "Software, and to prepare derivative works of the Software": ["BSL-1.0"],
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+        "redistribute it freely, subject to the following restrictions": ["Zlib"],
+    }
+    assert licenses_found(spark, texts) == list(texts.values())
+
+
+def test_every_notice_is_found_where_it_stands(spark):
+    filler = [f"filler{k}" for k in range(300)]
+    wanted, rows = {}, []
+    for name, notices in licenses.NOTICES.items():
+        for notice in notices:
+            at, words = 37 * len(rows) % 290, re.sub("[{}]", "", notice).split()
+            wanted[len(rows), name] = (1.0, at, at + len(words) - 1)
+            rows.append((len(rows), " ".join(filler[:at] + words + filler[at:])))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert wanted.items() <= {(r.doc_id, r.license): (r.coverage, r.first_word, r.last_word) for r in found}.items()
+
+
 def test_toxicity_of_unseen_misspellings():
     # Made-up insults: a few stems with varying endings among plain words.
     rng = np.random.default_rng(2)
