@@ -72,9 +72,15 @@ def clinical_config_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clinical_config(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the loader configuration as delimited text and return the manifest entries that failed to load."""
-    write_delimited(clinical_config_job(spark, data_dir), out_dir)
-    return manifest_load_status(spark, data_dir).filter(F.col("status") != "loaded")
+    """Write the loader configuration as delimited text and return the manifest entries that failed to load.
+
+    The flattened fields are checkpointed, so that every document is parsed once.
+    """
+    cases = _cases(spark, data_dir).filter(F.col("manifest_name").contains(".xml"))
+    checkpoint_root(spark)
+    fields = cx.flatten_clinical_xml(cases).checkpoint(eager=True)
+    write_delimited(cx.loader_config(fields, cx.latest_metadata(extract_element_metadata(spark, data_dir))), out_dir)
+    return cx.load_status(cases, fields).filter(F.col("status") != "loaded")
 
 
 def write_cohort_files(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -82,10 +88,10 @@ def write_cohort_files(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
     ``<out_dir>/<disease>`` has SSN first, one column per field found in
     that disease's documents (sorted by name) and the disease as ``tag``
-    last. Of documents that share a barcode, the smallest id's value counts. The flattened fields are checkpointed once, so the documents are
-    parsed once for all diseases. The field lists brought to the driver
-    are element names, bounded by the XML schema, not by the number of
-    documents.
+    last. Of documents that share a barcode, the smallest id's value counts.
+    The flattened fields are checkpointed once, so the documents are parsed
+    once for all diseases. The field lists brought to the driver are element
+    names, bounded by the XML schema, not by the number of documents.
     """
     cases = _cases(spark, data_dir).filter(F.col("manifest_name").contains(".xml"))
     checkpoint_root(spark)

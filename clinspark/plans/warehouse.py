@@ -65,10 +65,13 @@ class Study:
         cells = warehouse.extract_cells(self.extract if rows is None else rows, self.columns, self.numeric, keep=keep)
         return warehouse.resolve_concepts(cells, self.column_nodes(), PROJECT)
 
-    def facts(self, batch: str | None = None) -> DataFrame:
-        """Observation facts; with ``batch``, each carries that column of its extract row as ``batch``."""
+    def facts(self, batch: str | None = None, patients: DataFrame | None = None) -> DataFrame:
+        """Observation facts; with ``batch``, each carries that column of its extract row as ``batch``.
+
+        ``patients`` are the patient dimension rows where these exist already.
+        """
         # Patients join the rows before these are cut into cells.
-        resolved = warehouse.resolve_patients(self.extract, self.patients(), PROJECT)
+        resolved = warehouse.resolve_patients(self.extract, self.patients() if patients is None else patients, PROJECT)
         rows, keep = self.extract.join(resolved, "rec_seq"), ["batch"] if batch else []
         if batch:
             rows = rows.withColumn("batch", F.col(batch))
@@ -163,15 +166,15 @@ def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     st = Study(spark, data_dir)
     out_dir = out_dir or warehouse_dir(spark)
-    # The nodes feed the ontology and the concept table; a reliable checkpoint (in the session's checkpoint
-    # directory) computes them once and survives lost executors.
+    # The nodes feed the ontology and the concept table, the patients their own table and the facts; a reliable
+    # checkpoint (in the session's checkpoint directory) computes them once and survives lost executors.
     checkpoint_root(spark)
-    nodes = st.nodes().checkpoint(eager=True)
+    nodes, patients = st.nodes().checkpoint(eager=True), st.patients().checkpoint(eager=True)
     tables = {
         "ontology": warehouse.ontology_table(nodes, PROJECT, LOAD_TS),
         "concept_dimension": warehouse.concept_dimension(nodes, PROJECT, LOAD_TS),
-        "patient_dimension": st.patients(),
-        "observation_fact": st.facts(),
+        "patient_dimension": patients,
+        "observation_fact": st.facts(patients=patients),
     }
     parts = []
     for name, df in tables.items():
@@ -197,8 +200,10 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     st = Study(spark, data_dir)
     out_dir = out_dir or warehouse_dir(spark)
     patients_path, facts_path = os.path.join(out_dir, "patient_dimension"), os.path.join(out_dir, "observation_fact")
-    st.patients().write.mode("append").parquet(patients_path)
-    st.facts().write.mode("append").partitionBy("valtype_cd").parquet(facts_path)
+    checkpoint_root(spark)
+    patients = st.patients().checkpoint(eager=True)
+    patients.write.mode("append").parquet(patients_path)
+    st.facts(patients=patients).write.mode("append").partitionBy("valtype_cd").parquet(facts_path)
     facts = spark.read.parquet(facts_path)
     return facts.filter(F.col("valtype_cd") == "N").select("rec_seq", "patient_num", "concept_cd", "nval_num")
 

@@ -64,6 +64,16 @@ def test_cohort_files_per_disease(spark, odd_dir):
         assert got == sorted(map(tuple, rows[["SSN", "field", "value"]].values.tolist())), disease
 
 
+def test_clinical_config_file(spark, odd_dir):
+    out = _out()
+    failed = cases.write_clinical_config(spark, odd_dir, out)
+    status = cases.manifest_load_status(spark, odd_dir)
+    assert sorted(failed.collect()) == sorted(status.filter("status <> 'loaded'").collect()) != []
+    config = cases.clinical_config_job(spark, odd_dir)
+    back = read_delimited(spark, out, na_values=None, ord=None)
+    assert back.columns == config.columns and back.count() == config.count() > 0
+
+
 def test_merged_file_lines(spark, odd_dir):
     out = _out()
     summary = registry.write_merged_file(spark, odd_dir, out).collect()
