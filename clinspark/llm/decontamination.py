@@ -35,8 +35,10 @@ LITERAL_WORDS = 2
 COVERAGE = 0.8
 #: Fewest and most words by which an item without template windows is found, word for word.
 SHORTEST_RUN, LONGEST_RUN = 3, 12
-#: An item is found by windows that few items share. Others only add to what is compared.
-RARE_ITEMS, BACKUP_WINDOWS, BACKUP_ITEMS = 4, 8, 64
+#: A window that at most so many items share pairs documents with each of them; behind a more common one, words decide.
+RARE_ITEMS = 4
+#: So many more words than an item may lack are looked up, so that a pair needs more than one of them.
+MORE_WORDS = 2
 #: Words on each side of a window that are compared with the item.
 CONTEXT = 15
 #: Bits of the filter that spares documents' other windows the join; its size does not depend on the benchmark.
@@ -278,20 +280,83 @@ def compare(item: Item, text: list[str], coverage: float) -> tuple[float, bool]
     return None
 
 
-def telling_windows(windows: DataFrame) -> DataFrame:
-    """The windows (``item_id``, ``hash``) that make a document worth comparing with an item.
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A bit per cell that the column ``hash`` falls into, for :func:`wanted_cells`."""
+    cells = hashes.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int").alias("cell")).distinct()
+    wanted = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
+    for row in cells.toLocalIterator():  # at most one row per cell of the fixed-size filter
+        wanted[row.cell >> 3] |= 1 << (row.cell & 7)
+    return wanted
+
+
+def item_words(items: DataFrame, coverage: float) -> DataFrame:
+    """Plain words of items (``item_id``, ``text``): ``hash``, how many ``times`` each stands there, and how many may be missing.
 
-    These are the windows that at most ``RARE_ITEMS`` items share and, for
-    items with few of them, the next rarest. Wording that hundreds of items
-    have in common, such as an instruction in front of each question, would
-    pair every such document with every item. An item all of whose windows
-    are that common is found by its rarest.
+    A text matches an item only if it lacks at most ``spare`` of these words,
+    however it matches (see :func:`compare`): a placeholder takes other values
+    but a plain word only itself. An item with no more plain words than that
+    has one row, without a hash. ``text`` tells texts of one id apart.
+    """
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            rows = []
+            for item_id, text in zip(part.column(0).to_pylist(), text_column(part).to_pylist(), strict=True):
+                item = read_item(SPACE.split(text))
+                spare = int((1 - coverage) * len(item.words) + 1e-6)
+                plain = Counter(w for w, f in zip(item.words, item.forms, strict=True) if f[1:-1] not in PLACEHOLDERS)
+                enough = plain.total() > spare
+                hashes = hashed(plain).view(np.int64).tolist() if enough else [None]
+                rows += [(item_id, h, n, spare, int(hashed([text]).view(np.int64)[0])) for h, n in zip(hashes, plain.values() if enough else [0], strict=True)]
+            columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(5)]
+            yield pa.RecordBatch.from_arrays(columns, ["item_id", "hash", "times", "spare", "text"])
+
+    return items.select("item_id", "text").mapInArrow(scan, "item_id long, hash long, times long, spare long, text long")
+
+
+def words_around(found: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Hashes of the words around each document's windows (``doc_id``, ``around``) that fall into ``wanted``, once a document."""
+    shared = found.sparkSession.sparkContext.broadcast(wanted)
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "around"):
+            words = split_words(text_column(part, "around"))
+            hashes = hashed(bare_word(w) for w in words.distinct)
+            kept = np.flatnonzero(wanted_cells(hashes, shared.value)[words.codes])
+            ids = np.repeat(part.column(0).to_numpy(zero_copy_only=False), np.diff(words.starts))[kept]
+            pairs = np.unique(np.stack([ids, hashes.view(np.int64)[words.codes[kept]]]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(p, pa.int64()) for p in pairs], ["doc_id", "hash"])
+
+    return found.select("doc_id", "around").mapInArrow(scan, "doc_id long, hash long").distinct()
+
+
+def candidate_pairs(found: DataFrame, windows: DataFrame, items: DataFrame, coverage: float) -> DataFrame:
+    """Documents and items (``doc_id``, ``item_id``) to compare: all that share a window and may match.
+
+    ``found`` are the documents' windows, ``windows`` those of ``items``. A
+    window that few items share pairs them at once. Wording that hundreds of
+    items have in common, such as an instruction in front of each question,
+    would pair every such document with every item. Behind such windows a
+    document must also have enough of the item's rarest words. Whoever lacks
+    them cannot reach ``coverage``, so no match is lost.
     """
     each = windows.select("item_id", "hash").distinct()
-    shared = each.join(each.groupBy("hash").agg(F.count(F.lit(1)).alias("items")), "hash")
-    place = F.row_number().over(Window.partitionBy("item_id").orderBy("items", "hash"))  # one item's windows
-    backup = (F.col("place") <= BACKUP_WINDOWS) & (F.col("items") <= BACKUP_ITEMS)
-    return shared.withColumn("place", place).filter((F.col("items") <= RARE_ITEMS) | backup | (F.col("place") == 1)).select("item_id", "hash")
+    shared = each.groupBy("hash").agg(F.count(F.lit(1)).alias("items"))
+    rare, common = (shared.filter(c).select("hash") for c in (F.col("items") <= RARE_ITEMS, F.col("items") > RARE_ITEMS))
+    pairs = found.select("doc_id", "hash").join(each.join(rare, "hash"), "hash").select("doc_id", "item_id")
+    if common.isEmpty():
+        return pairs.distinct()
+    words = stored(item_words(items.join(each.join(common, "hash").select("item_id").distinct(), "item_id"), coverage))
+    rarity = words.filter("hash IS NOT NULL").groupBy("hash").agg(F.count(F.lit(1)).alias("items"))
+    item = Window.partitionBy("item_id", "text")  # one item's words
+    before = F.sum("times").over(item.orderBy("items", "hash").rowsBetween(Window.unboundedPreceding, -1))
+    asked = words.join(rarity, "hash").withColumn("before", F.coalesce(before, F.lit(0))).filter(F.col("before") <= F.col("spare") + MORE_WORDS)
+    asked = stored(asked.select("item_id", "text", "hash", "times", (F.sum("times").over(item) - F.col("spare")).alias("least")))
+    near = words_around(found.join(common, "hash", "left_semi"), hash_filter(asked))
+    by_words = near.join(asked, "hash").groupBy("doc_id", "item_id", "text").agg(F.sum("times").alias("has"), F.max("least").alias("least")).filter("has >= least")
+    wordless = each.join(words.filter("hash IS NULL").select("item_id"), "item_id")
+    by_windows = found.select("doc_id", "hash").join(wordless, "hash")
+    return pairs.unionByName(by_words.select("doc_id", "item_id")).unionByName(by_windows.select("doc_id", "item_id")).distinct()
 
 
 def find_benchmark_items(
@@ -313,14 +378,11 @@ def find_benchmark_items(
     short = stored(short_items(items.join(asked.select("id").distinct(), "id", "left_anti")))
     lengths = [row.size for row in short.select("size").distinct().collect()]  # at most LONGEST_RUN rows
     asked = asked.unionByName(short.drop("size"))
-    cells = asked.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int").alias("cell")).distinct()
-    wanted = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
-    for row in cells.toLocalIterator():  # at most one row per cell of the fixed-size filter
-        wanted[row.cell >> 3] |= 1 << (row.cell & 7)
     texts = id_and_text(docs).select(F.col("doc_id").alias("id"), "text").filter("id IS NOT NULL")
-    found = stored(windows_frame(texts, size, wanted, lengths)).drop("words").withColumnRenamed("id", "doc_id")
+    found = stored(windows_frame(texts, size, hash_filter(asked), lengths)).drop("words").withColumnRenamed("id", "doc_id")
     theirs = asked.select(F.col("id").alias("item_id"), "hash", F.col("place").alias("item_place"), F.col("words").alias("item_words"))
-    pairs = found.select("doc_id", "hash").join(telling_windows(theirs), "hash").select("doc_id", "item_id").distinct()
+    texts = items.filter("text IS NOT NULL").withColumnRenamed("id", "item_id")
+    pairs = candidate_pairs(found, theirs, texts, coverage)
     # Insertions and omissions move a copy's windows apart: those within a step of each other share one of two bands.
     step = F.col("item_words") / 4 + size
     band = F.floor((F.col("place") - F.col("item_place")) / step)
@@ -342,7 +404,6 @@ def find_benchmark_items(
             columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "coverage", "same_slots"])
 
-    texts = items.filter("text IS NOT NULL").withColumnRenamed("id", "item_id")
     best = places.join(texts, "item_id").select("doc_id", "item_id", "text", "parts").mapInArrow(
         check, "doc_id long, item_id long, coverage double, same_slots boolean"
     )

@@ -41,3 +41,26 @@ def test_shared_instruction(spark, shared):
     want = {(doc, k) for doc, text in texts.items() for k, item in read.items() if decontamination.compare(item, text.split(), decontamination.COVERAGE)}
     got = found_pairs(spark, texts, items)
     assert got <= want and len(got) >= 0.95 * len(want) and len(want) >= 120
+
+
+def reworded_items(count=100):
+    """Items that begin with the same 30 words, and copies that keep of the other 20 no five in a row; the words are made up."""
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abdegiklmnoprstu", k=rng.randint(3, 8))) for _ in range(3000)]
+    common = rng.choices(words, k=30)
+    own = [rng.choices(words, k=20) for _ in range(count)]
+    items = {k: " ".join(common + w) for k, w in enumerate(own)}
+    copies = {k: " ".join(common + ["other" if at % 5 == 0 else x for at, x in enumerate(w)]) for k, w in enumerate(own)}
+    return items, copies, " ".join(common)
+
+
+def test_copies_that_share_only_common_wording_with_their_item(spark):
+    items, copies, common = reworded_items()
+    assert found_pairs(spark, copies | {1000: common}, items) == {(k, k) for k in items}
+
+
+def test_items_of_placeholders_behind_common_wording(spark):
+    """Nearly all words of these items may change, so common windows alone lead to them."""
+    values = {k: " ".join(f"{k + n} {unit}" for n, unit in enumerate(["kg", "miles"] * 3)) for k in range(8)}
+    items = {k: f"{v} take the sum of it {v}" for k, v in values.items()}
+    assert found_pairs(spark, {1: items[3]}, items) == {(1, k) for k in items}
