@@ -64,3 +64,10 @@ def test_items_of_placeholders_behind_common_wording(spark):
     values = {k: " ".join(f"{k + n} {unit}" for n, unit in enumerate(["kg", "miles"] * 3)) for k in range(8)}
     items = {k: f"{v} take the sum of it {v}" for k, v in values.items()}
     assert found_pairs(spark, {1: items[3]}, items) == {(1, k) for k in items}
+
+
+def test_documents_with_reworded_items_are_dropped(spark):
+    items, copies, common = reworded_items(30)
+    docs = spark.createDataFrame([*copies.items(), (1000, common), (1001, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {1000, 1001}
