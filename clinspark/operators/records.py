@@ -6,12 +6,16 @@ the physical order of a DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinspark.operators.ranking import dense_first_seen, number_within
+from clinspark.sources.scratch import stored
+
+#: A key with more rows than this is merged by many tasks.
+HOT_ROWS = 10_000
 
 
 def dedupe_rows(df: DataFrame, ord: str, keep: str = "last") -> DataFrame:
@@ -62,17 +66,41 @@ def _long_values(df: DataFrame, key: str, ord: str, columns: Sequence[str]) -> D
     return typed.unpivot([key, ord], list(columns), "column_name", "value")
 
 
+def _usual_and_hot(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of the non-null keys with at most ``HOT_ROWS`` rows, and those of the other keys, if there are any."""
+    named = df.filter(F.col(key).isNotNull())
+    hot = stored(named.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > HOT_ROWS).select(key))
+    if hot.isEmpty():
+        return named, None
+    return named.join(hot, key, "left_anti"), named.join(hot, key, "left_semi")
+
+
+def _value_lists(df: DataFrame, key: str, ord: str, columns: Sequence[str]) -> DataFrame:
+    """(first_seq, key, *columns): one row per key, every column an array of its distinct values by first position.
+
+    Whole rows move to their key once; keep-last dedupe and the lists need no
+    further shuffle. A key's rows are held together, so hot keys are not for
+    this.
+    """
+    rows = dedupe_rows(df.repartition(key), ord, "last")
+    row = F.struct(F.col(ord).alias("_o"), *[F.col(c).cast("string").alias(c) for c in columns])
+    gathered = rows.groupBy(key).agg(F.min(ord).alias("first_seq"), F.array_sort(F.collect_list(row)).alias("_r"))
+    return gathered.select("first_seq", key, *[F.array_distinct(F.col("_r")[c]).alias(c) for c in columns])
+
+
+def _per_column(df: DataFrame, columns: Sequence[str], value: Callable[[str], Column], *keep: str) -> DataFrame:
+    """(*keep, column_name, _v): ``value`` of every column, a row each, without moving any."""
+    return df.select(*keep, F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), value(c).alias("_v")) for c in columns])))
+
+
 def repeat_widths(df: DataFrame, key: str, ord: str, columns: Sequence[str]) -> DataFrame:
     """Per column, the most distinct values (null counting as one) any key holds, after keep-last dedupe."""
-    long = _long_values(dedupe_rows(df, ord, "last"), key, ord, columns)
-    return (
-        long.groupBy(key, "column_name", "value")
-        .agg(F.lit(1).alias("_x"))
-        .groupBy(key, "column_name")
-        .agg(F.count(F.lit(1)).alias("w"))
-        .groupBy("column_name")
-        .agg(F.max("w").cast("int").alias("width"))
-    )
+    usual, hot = _usual_and_hot(df, key)
+    widths = _per_column(_value_lists(usual, key, ord, columns), columns, F.size).select("column_name", F.col("_v").alias("w"))
+    if hot:
+        values = _long_values(dedupe_rows(hot, ord, "last"), key, ord, columns).select(key, "column_name", "value").distinct()
+        widths = widths.unionByName(values.groupBy(key, "column_name").agg(F.count(F.lit(1)).alias("w")).drop(key))
+    return widths.groupBy("column_name").agg(F.max("w").cast("int").alias("width"))
 
 
 def merge_long(df: DataFrame, key: str, ord: str, columns: Sequence[str]) -> DataFrame:
@@ -82,9 +110,14 @@ def merge_long(df: DataFrame, key: str, ord: str, columns: Sequence[str]) -> Dat
     numbered by first position; null is a value and takes a slot. Columns
     are merged independently. Keys that are null are not merged.
     """
-    long = _long_values(dedupe_rows(df, ord, "last"), key, ord, columns)
-    slots = dense_first_seen(long, [key, "column_name"], "value", ord, out="slot")
-    return slots.select(key, "column_name", F.col("slot").cast("int"), "value")
+    usual, hot = _usual_and_hot(df, key)
+    lists = _per_column(_value_lists(usual, key, ord, columns), columns, F.col, key)
+    slots = lists.select(key, "column_name", F.posexplode("_v").alias("slot", "value"))
+    if hot:
+        values = _long_values(dedupe_rows(hot, ord, "last"), key, ord, columns)
+        numbered = dense_first_seen(values, [key, "column_name"], "value", ord, out="slot")
+        slots = slots.unionByName(numbered.select(key, "column_name", F.col("slot").cast("int"), "value"))
+    return slots
 
 
 def merged_names(key: str, columns: Sequence[str], widths: Mapping[str, int], existing: Sequence[str] = ()) -> list[tuple[str, int, str]]:

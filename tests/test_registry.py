@@ -86,3 +86,32 @@ def test_approx_distinct_within_bound(spark, sf_dir, odd_dir, which):
             assert approx == exact, c
         else:
             assert abs(approx - exact) <= 0.05 * exact, (c, approx, exact)
+
+
+@pytest.mark.parametrize("hot_rows", [10_000, 3])
+def test_merge_moves_each_row_once(spark, monkeypatch, hot_rows):
+    """Subjects with many rows are merged another way, with the same result."""
+    from clinspark.operators import records
+
+    monkeypatch.setattr(records, "HOT_ROWS", hot_rows)
+    rows = [(n, f"s{n % 7 if n % 3 else 0}", f"v{n * n % 5}" if n % 4 else None, n % 6) for n in range(60)] + [(60, "alone", None, 1), (61, None, "x", 2)]
+    df = spark.createDataFrame(rows, "ord long, who string, site string, age int")
+    last = {r[1:]: r[0] for r in rows}
+    want = {}
+    for (who, *values), _ in sorted(last.items(), key=lambda kv: kv[1]):
+        for column, value in zip(("site", "age"), values, strict=True):
+            seen = want.setdefault((who, column), [])
+            seen += [] if value in seen else [value]
+    want = {k: [v if v is None else str(v) for v in vs] for k, vs in want.items() if k[0]}
+    merged = records.merge_long(df, "who", "ord", ["site", "age"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    got = {}
+    for r in sorted(merged.collect(), key=lambda r: r.slot):
+        got.setdefault((r.who, r.column_name), []).append(r.value)
+    assert got == want
+    wide = {(r.who, c): r[c] for r in records.merged_arrays(df, "who", "ord", ["site", "age"]).collect() if r.who for c in ("site", "age")}
+    assert wide == want
+    widths = {r.column_name: r.width for r in records.repeat_widths(df, "who", "ord", ["site", "age"]).collect()}
+    assert widths == {c: max(len(v) for k, v in want.items() if k[1] == c) for c in ("site", "age")}
+    if hot_rows > 60:
+        assert plan.count("Exchange hashpartitioning") == 1
