@@ -137,18 +137,17 @@ def merged_arrays(df: DataFrame, key: str, ord: str, columns: Sequence[str]) ->
     ``first_seq`` is the smallest position that went into the row, after
     keep-last dedupe.
     """
-    values = (
-        _long_values(dedupe_rows(df.filter(F.col(key).isNotNull()), ord, "last"), key, ord, columns)
-        .groupBy(key, "column_name", "value")
-        .agg(F.min(ord).alias("_first"))
-    )
-    lists = values.groupBy(key, "column_name").agg(
-        F.min("_first").alias("_first"), F.array_sort(F.collect_list(F.struct("_first", "value"))).alias("_v")
-    )
-    merged = lists.groupBy(key).agg(
-        F.min("_first").alias("first_seq"),
-        *[F.first(F.when(F.col("column_name") == c, F.col("_v.value")), ignorenulls=True).alias(c) for c in columns],
-    )
+    usual, hot = _usual_and_hot(df, key)
+    merged = _value_lists(usual, key, ord, columns)
+    if hot:
+        values = _long_values(dedupe_rows(hot, ord, "last"), key, ord, columns).groupBy(key, "column_name", "value").agg(F.min(ord).alias("_first"))
+        lists = values.groupBy(key, "column_name").agg(
+            F.min("_first").alias("_first"), F.array_sort(F.collect_list(F.struct("_first", "value"))).alias("_v")
+        )
+        merged = merged.unionByName(lists.groupBy(key).agg(
+            F.min("_first").alias("first_seq"),
+            *[F.first(F.when(F.col("column_name") == c, F.col("_v.value")), ignorenulls=True).alias(c) for c in columns],
+        ))
     loose = dedupe_rows(df.filter(F.col(key).isNull()), ord, "last").select(
         F.col(ord).alias("first_seq"), key, *[F.array(F.col(c).cast("string")).alias(c) for c in columns]
     )

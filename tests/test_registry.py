@@ -115,3 +115,13 @@ def test_merge_moves_each_row_once(spark, monkeypatch, hot_rows):
     assert widths == {c: max(len(v) for k, v in want.items() if k[1] == c) for c in ("site", "age")}
     if hot_rows > 60:
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_merged_records_do_not_move_cell_by_cell(spark):
+    """Two shuffles: of the rows with a subject, and of those without."""
+    from clinspark.operators import records
+
+    df = spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (3, None, "x")], "ord long, who string, site string")
+    merged = records.merged_arrays(df, "who", "ord", ["site"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted((r.first_seq, r.who, r.site) for r in merged.collect()) == [(1, "a", ["x", "y"]), (3, None, ["x"])]
