@@ -328,15 +328,46 @@ def resolve_concepts(cells: DataFrame, columns: DataFrame, project: str) -> Data
 
 
 def patients_per_node(facts: DataFrame, columns: DataFrame, project: str, disease: str | None) -> DataFrame:
-    """(path, level, n_patients) of every ontology node with a fact at or below it; each patient counts once a node."""
-    value = F.when(F.col("valtype_cd") == "T", F.col("tval_char"))
-    seen = facts.select("patient_num", "column_name", value.alias("value")).distinct()
+    """(path, level, n_patients) of every ontology node with a fact at or below it; each patient counts once a node.
+
+    Folders and columns are few. A patient's are gathered as bits, so that
+    patients with the same ones are counted together, and only values are
+    counted patient by patient.
+    """
+    spark = facts.sparkSession
     top = [F.lit(p) for p in dict.fromkeys([base_path(project, None), base_path(project, disease)])]
     above = F.concat(F.array(*top), folder_paths(F.col("category"), base_path(project, disease)), F.array("cpath"))
-    placed = seen.join(F.broadcast(columns.select("column_name", "cpath", above.alias("_above"))), "column_name")
-    paths = F.when(F.col("value").isNull(), F.col("_above")).otherwise(F.concat("_above", F.array(value_path())))
-    counted = placed.select("patient_num", F.explode(paths).alias("path")).groupBy("path").agg(F.countDistinct("patient_num").alias("n_patients"))
-    return counted.select("path", hlevel(F.col("path")).alias("level"), "n_patients")
+    placed = columns.select("column_name", "cpath", above.alias("above")).filter("above IS NOT NULL").collect()  # one row per extract column
+    upper = list(dict.fromkeys(path for row in placed for path in row.above))
+    place = {path: divmod(k, 63) for k, path in enumerate(upper)}
+    words = [f"_bits{k}" for k in range(len(upper) // 63 + 1)]
+
+    def bits(paths: Sequence[str]) -> list[int]:
+        return [sum(1 << bit for word, bit in {place[p] for p in paths} if word == k) for k in range(len(words))]
+
+    schema = ", ".join(["column_name string, cpath string", *[f"{w} long" for w in words]])
+    known = spark.createDataFrame([(row.column_name, row.cpath, *bits(row.above)) for row in placed], schema)
+    # A value below one column may have the path of another column or folder; it is then that node.
+    shared = [p for p in upper if any(p != row.cpath and p.startswith(row.cpath) for row in placed)]
+    value = F.when(F.col("valtype_cd") == "T", F.col("tval_char"))
+    cells = facts.select("patient_num", "column_name", value.alias("value")).join(F.broadcast(known), "column_name").withColumn("path", value_path())
+    for path in shared:
+        word, bit = place[path]
+        here = F.when(F.col("path") == path, F.lit(1 << bit)).otherwise(F.lit(0)).cast("long")
+        cells = cells.withColumn(words[word], F.col(words[word]).bitwiseOR(here))
+    if shared:
+        cells = cells.withColumn("path", F.when(~F.col("path").isin(shared), F.col("path")))
+    gathered = [F.bit_or(w).alias(w) for w in words]
+    seen = cells.groupBy("patient_num", "path").agg(*gathered)
+    patient = F.struct("patient_num", F.lit(None).cast("string").alias("path"), *words)
+    valued = F.struct(F.lit(None).cast("long").alias("patient_num"), "path", *[F.lit(0).cast("long").alias(w) for w in words])
+    each = seen.select(F.inline(F.when(F.col("path").isNull(), F.array(patient)).otherwise(F.array(patient, valued))))
+    counted = each.groupBy("patient_num", "path").agg(F.count(F.lit(1)).alias("n"), *gathered)
+    alike = counted.groupBy("path", *words).agg(F.sum(F.when(F.col("path").isNull(), F.lit(1)).otherwise(F.col("n"))).alias("n"))
+    nodes = F.array_compact(F.array(*[F.when(F.col(words[w]).bitwiseAND(F.lit(1 << bit)) != 0, F.lit(p)) for p, (w, bit) in place.items()]))
+    paths = F.when(F.col("path").isNull(), nodes).otherwise(F.array("path")) if upper else F.array("path")
+    total = alike.select("n", F.explode(paths).alias("path")).groupBy("path").agg(F.sum("n").alias("n_patients"))
+    return total.select("path", hlevel(F.col("path")).alias("level"), "n_patients")
 
 
 def observation_facts(cells: DataFrame, project: str, ord: str = "rec_seq", keep: Sequence[str] = ()) -> DataFrame:

@@ -130,3 +130,16 @@ def test_field_catalog_covers_every_described_column(spark, odd_dir):
         assert (r.position, r.type, r.phi) == (d.position, d.data_type, d.phi)
         assert r.namespace == ("key" if d.is_key else "study")
         assert (r.label, r.definition) == (mapping[d.position].label, mapping[d.position].description)
+
+
+def test_patients_count_once_where_a_value_has_the_path_of_a_column(spark):
+    """Column B lies in a folder named like column A, so A's value "b" is B's node."""
+    facts = spark.createDataFrame(
+        [(1, "A", "T", "b"), (1, "B", "T", "z"), (2, "B", "T", "z"), (3, "A", "T", "c"), (3, "A", "T", "c"), (4, "B", "N", "E")],
+        "patient_num long, column_name string, valtype_cd string, tval_char string",
+    )
+    base = "\\Public Studies\\DEMO\\"
+    columns = spark.createDataFrame([("A", "C", f"{base}C\\a\\"), ("B", "C+a", f"{base}C\\a\\b\\")], "column_name string, category string, cpath string")
+    counts = ops.patients_per_node(facts, columns, "DEMO", None)
+    assert "count(distinct" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {r.path.removeprefix(base): r.n_patients for r in counts.collect()} == {"": 4, "C\\": 4, "C\\a\\": 4, "C\\a\\b\\": 3, "C\\a\\b\\z\\": 2, "C\\a\\c\\": 1}
