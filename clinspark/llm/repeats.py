@@ -25,7 +25,8 @@ WINDOW_WORDS = 13
 #: Two sketch rows of 2^28 counters; the part that is shared with all tasks is a bit of each, 64 MB.
 SKETCH_BITS = 28
 SEGMENT_BITS = 20
-SLICE_BYTES = 12_000_000
+#: Text whose windows a task holds at once; these take many times its bytes.
+SLICE_BYTES = 6_000_000
 
 
 class Windows(NamedTuple):
@@ -43,16 +44,20 @@ def hash_windows(words: Words, size: int) -> Windows:
     pair = np.frombuffer(digests, dtype=np.uint64).reshape(-1, 2)
     factors = np.random.default_rng(13).integers(0, 2**63, (size, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     counts = np.maximum(np.diff(words.starts) - size + 1, 0)
-    text = np.repeat(np.arange(len(counts)), counts)
-    first = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts) + words.starts[text]
-    hashes = []
-    for side in range(2):
+    text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    first = np.arange(len(text), dtype=np.int32)
+    first += np.repeat((words.starts[:-1] - np.cumsum(counts) + counts).astype(np.int32), counts)
+
+    def hashed(side: int) -> np.ndarray:
         of_word = pair[:, side][words.codes]
         total = np.zeros(max(0, len(of_word) - size + 1), dtype=np.uint64)
+        term = np.empty_like(total)
         for k in range(size):
-            total += of_word[k : k + len(total)] * factors[k, side]
-        hashes.append(total[first])
-    return Windows(hashes[0], (hashes[1] >> np.uint64(32)).astype(np.uint32).view(np.int32), text, first)
+            total += np.multiply(of_word[k : k + len(total)], factors[k, side], out=term)
+        return total[first]
+
+    check = (hashed(1) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return Windows(hashed(0), check, text, first)
 
 
 def sketch_cells(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -195,7 +200,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, sketch_bits: int =
             words = split_words(text_column(part))
             windows = hash_windows(words, size)
             hashes = windows.hash.view(np.int64)
-            edges = np.searchsorted(windows.text, np.arange(part.num_rows + 1))
+            edges = np.searchsorted(windows.text, np.arange(part.num_rows + 1, dtype=np.int32))
             covered = np.zeros(len(words.codes) + 1, dtype=np.int64)
             for i, seen in enumerate(part.column(2)):
                 if seen.is_valid:

@@ -131,3 +131,19 @@ def test_empty_tables(spark):
     assert exact_dedup.mark_exact_duplicates(empty).count() == 0
     assert repeats.remove_repeats(empty, sketch_bits=10).count() == 0
     assert simhash.near_duplicates(empty).count() == 0
+
+
+def test_windows_take_little_memory():
+    """Hashing holds at most 50 bytes a word at once, on slices of a few megabytes."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from clinspark.llm.words import split_words
+
+    words = split_words(pa.array([" ".join(f"w{(k * k + j) % 5000}" for k in range(5000)) for j in range(60)]))
+    tracemalloc.start()
+    windows = repeats.hash_windows(words, 13)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(windows.hash) == 60 * 4988 and peak < 50 * len(words.codes)
