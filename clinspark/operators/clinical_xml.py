@@ -2,26 +2,32 @@
 
 Flattening needs namespace prefixes (``admin``, ``nte``, ``<disease>_nte``
 elements are skipped), which Spark's XML functions do not expose, so it is
-the one step that runs Python on the executors: a vectorised (Arrow) pandas
-UDF over batches of documents using the standard library's expat parser.
+the one step that runs Python on the executors: an Arrow UDF over batches of
+documents using the standard library's expat parser.
 Everything after it is built-in Spark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
 from xml.etree import ElementTree
 from xml.parsers import expat
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from clinspark.functions.columns import hl7_escape, non_empty_lines, stem
 from clinspark.operators.joins import broadcast_if_small
 
 FIELD_SCHEMA = "array<struct<pos:int,tag:string,value:string,cde:string,error:string>>"
+FIELD_TYPE = pa.list_(pa.struct([("pos", pa.int32()), *[(name, pa.string()) for name in ("tag", "value", "cde", "error")]]))
+METADATA_TYPE = pa.struct([("label", pa.string()), ("definition", pa.string())])
 PARSE_ERROR = "parse_error"
+#: Documents whose fields are Python objects at the same time; those of the rest of a batch are Arrow data.
+SLICE_ROWS = 100
 
 
 def flatten_document(xml: str, disease: str | None) -> list[dict]:
@@ -73,13 +79,22 @@ def flatten_document(xml: str, disease: str | None) -> list[dict]:
     return out
 
 
-def _flatten_batch(xml: pd.Series, disease: pd.Series) -> pd.Series:
-    return pd.Series([flatten_document(x, d) if x is not None else [] for x, d in zip(xml, disease)])
+def read_in_slices(read: Callable[..., Any], kind: pa.DataType, *columns: pa.Array) -> pa.Array:
+    """``read`` of each row of ``columns``, as Arrow data of type ``kind``."""
+    parts = [
+        pa.array([read(*row) for row in zip(*[c.slice(at, SLICE_ROWS).to_pylist() for c in columns], strict=True)], kind)
+        for at in range(0, len(columns[0]), SLICE_ROWS)
+    ]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
+def _flatten_batch(xml: pa.Array, disease: pa.Array) -> pa.Array:
+    return read_in_slices(lambda x, d: flatten_document(x, d) if x is not None else [], FIELD_TYPE, xml, disease)
 
 
 def _flatten_udf():
     # Built on use: the return type is parsed by the active session.
-    return pandas_udf(_flatten_batch, FIELD_SCHEMA)
+    return arrow_udf(_flatten_batch, FIELD_SCHEMA)
 
 
 def flatten_clinical_xml(cases: DataFrame, doc: str = "doc_id", xml: str = "xml", disease: str = "disease") -> DataFrame:
@@ -238,8 +253,8 @@ def element_metadata(xml: str | None) -> dict[str, str | None]:
     return {"label": fields.get("longName"), "definition": fields.get("preferredDefinition")}
 
 
-def _metadata_batch(xml: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([element_metadata(x) for x in xml], columns=["label", "definition"], dtype=object)
+def _metadata_batch(xml: pa.Array) -> pa.Array:
+    return read_in_slices(element_metadata, METADATA_TYPE, xml)
 
 
 def extract_element_metadata(stored: DataFrame, xml: str = "xml") -> DataFrame:
@@ -247,7 +262,7 @@ def extract_element_metadata(stored: DataFrame, xml: str = "xml") -> DataFrame:
 
     Documents that lack either, or are null or malformed, are dropped.
     """
-    read = pandas_udf(_metadata_batch, "label string, definition string")
+    read = arrow_udf(_metadata_batch, "label string, definition string")
     out = stored.withColumn("_m", read(F.col(xml))).select(*[c for c in stored.columns if c != xml], "_m.label", "_m.definition")
     return out.filter((F.col("label") != "") & (F.col("definition") != ""))
 

@@ -180,3 +180,19 @@ def test_hl7_messages_segment_by_segment(spark):
 def test_documents_are_parsed_once(spark, odd_dir, job):
     plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_fields_of_a_batch_are_not_all_python_objects_at_once():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from clinspark.operators import clinical_xml as cx
+
+    xml = "<r>" + "".join(f"<a{k} cde='{k}'>value {k}</a{k}>" for k in range(40)) + "</r>"
+    docs, diseases = pa.array([xml] * 3000), pa.array(["brca"] * 3000)
+    tracemalloc.start()
+    found = cx._flatten_batch(docs, diseases)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3000 and len(found[2999]) == 40 and peak < 10_000_000
