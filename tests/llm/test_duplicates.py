@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -147,3 +148,19 @@ def test_windows_take_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(windows.hash) == 60 * 4988 and peak < 50 * len(words.codes)
+
+
+def shuffle_files(spark):
+    """Size of every shuffle file that the session holds now."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {f.name: f.stat().st_size for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
+def test_few_bytes_are_shuffled_for_text_without_repeats(spark):
+    """The texts themselves move once. Their 300,000 windows, for which this sketch has 65,536 bits, do not."""
+    rng = random.Random(4)
+    rows = [(k, " ".join(f"w{rng.randrange(3000)}" for _ in range(1000))) for k in range(300)]
+    docs, before = spark.createDataFrame(rows, "doc_id long, text string"), shuffle_files(spark)
+    assert repeats.remove_repeats(docs, sketch_bits=16).filter("n_removed > 0").count() == 0
+    written = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    assert 0 < written < 1.5 * sum(len(text) for _, text in rows)
